@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from textyard.operators.words import words
+from textyard.plans.sql import RAW_WS_TOKENS, words_cte
 from textyard.sources.lines import LINE_KEY
 from textyard.sources.tables import read_table, state_location
 
@@ -113,3 +114,10 @@ def incremental_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFra
     lines = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line", "loaded_at"])
     store = state_location(spark, "incremental_word_count", data_dir)
     return merge_pending_days(spark, lines, store)
+
+
+INCREMENTAL_WORD_COUNT_UPSERT_SQL = f"""WITH lines AS (
+  SELECT file_id, byte_offset, arg_min(line, loaded_at) AS line, min(loaded_at) AS loaded_at
+  FROM text_lines GROUP BY file_id, byte_offset HAVING arg_min(line, loaded_at) IS NOT NULL
+), {words_cte(RAW_WS_TOKENS, True, keep='loaded_at')}
+SELECT word, count(*) AS n, max(loaded_at) AS last_loaded_at FROM words GROUP BY word"""

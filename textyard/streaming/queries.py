@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.operators.means import merge_means
+from textyard.plans.corpus import WORD_COUNT_SQL
+from textyard.plans.records import SALARY_RECORDS_CTE
+from textyard.plans.runs import READ_COUNT_FILES_SQL
 from textyard.sources.tables import read_table, state_location
 from textyard.streaming import jobs
 from textyard.streaming.io import appended_rows, latest_rows, table_stream
@@ -65,3 +68,15 @@ def windowed_line_count_watermark(spark: SparkSession, data_dir: str) -> DataFra
     files = read_table(spark, data_dir, "input_files", ["file_id", "uploaded_at"])
     jobs.windowed_line_count_stream(table_stream(spark, data_dir, "text_lines"), files, out, ck)
     return latest_rows(spark, out, ["window_start", "window_end"], jobs.WINDOW_COUNT_SCHEMA)
+
+
+# The final state of each stream equals a batch computation over the whole table.
+STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL
+
+STREAMING_LINE_COUNT_SQL = """SELECT file_id, count(DISTINCT byte_offset) AS n_lines, max(loaded_at) AS last_loaded_at
+FROM text_lines GROUP BY file_id"""
+
+STREAMING_SALARY_AVERAGE_SQL = f"""WITH {SALARY_RECORDS_CTE}
+SELECT file_id, avg(salary)::DOUBLE AS avg_salary, count(*) AS n_valid FROM records WHERE valid GROUP BY file_id"""
+
+STREAMING_COUNT_FILE_INGEST_SQL = READ_COUNT_FILES_SQL
