@@ -102,3 +102,10 @@ TOP_WORDS_FROM_RUNS_SQL = f"""WITH {PARSED_CTE}, {CURRENT_RUNS_CTE},
 t AS (SELECT a.word, CAST(sum(a.n) AS BIGINT) AS n FROM accepted a JOIN cur c ON a.run_id = c.run_id GROUP BY a.word)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, encode(word) ASC) AS INTEGER) AS rank, word, n
 FROM t ORDER BY n DESC, encode(word) ASC LIMIT 10"""
+
+REJECTED_COUNT_LINES_SQL = f"""WITH {PARSED_CTE}
+SELECT run_id, part, line FROM parsed WHERE NOT (m AND n0 IS NOT NULL)"""
+
+CURRENT_RUN_REJECTS_SQL = f"""WITH {PARSED_CTE}, {CURRENT_RUNS_CTE}
+SELECT c.output_path, p.run_id, p.part, p.line FROM parsed p JOIN cur c ON p.run_id = c.run_id
+WHERE NOT (p.m AND p.n0 IS NOT NULL)"""
