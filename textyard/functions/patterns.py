@@ -7,6 +7,7 @@ jobs alike.
 
 # Whitespace as the tokenizers see it: space, tab, LF, VT (U+000B), FF, CR.
 WS_CLASS = r" \t\n\x0B\f\r"
+WS_CHARS = " \t\n\x0b\x0c\r"
 
 # A whitespace token: a maximal run of characters that are not in WS_CLASS.
 WHITESPACE_TOKEN = r"[^ \t\n\x0B\f\r]+"
@@ -42,6 +43,12 @@ SENTENCE = r"[^.!?\x00-\x20][^.!?]*"
 # Characters U+0000-U+0020 at the end of a piece.
 TRAILING_CONTROL = r"[\x00-\x20]+\z"
 
+# The same set as plain characters, for character deletion with translate.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2008\u2009\u200a\u2028\u2029\u205f\u3000"
+)
+
 # Whitespace characters as counted by the whitespace job (the Java
 # Character.isWhitespace set): U+0009-U+000D, U+001C-U+0020, U+1680,
 # U+2000-U+2006, U+2008-U+200A, U+2028, U+2029, U+205F, U+3000.

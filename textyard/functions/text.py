@@ -19,8 +19,13 @@ def sentence_count(c: str | Column) -> Column:
 
 
 def whitespace_count(c: str | Column) -> Column:
-    """Number of whitespace characters (Java ``isWhitespace`` set) in one line."""
-    return F.regexp_count(_col(c), F.lit(P.WHITESPACE_CHAR)).cast("long")
+    """Number of whitespace characters (Java ``isWhitespace`` set) in one line.
+
+    Counted as the length lost when those characters are deleted, which needs
+    no regular expression and builds no array.
+    """
+    c = _col(c)
+    return (F.length(c) - F.length(F.translate(c, P.WHITESPACE_CHARS, ""))).cast("long")
 
 
 def ascii_letter_count(c: str | Column) -> Column:
@@ -30,7 +35,7 @@ def ascii_letter_count(c: str | Column) -> Column:
 
 def whitespace_token_chars(c: str | Column) -> Column:
     """Total length, in code points, of the whitespace tokens of one line."""
-    return F.length(F.regexp_replace(_col(c), "[" + P.WS_CLASS + "]+", "")).cast("long")
+    return F.length(F.translate(_col(c), P.WS_CHARS, "")).cast("long")
 
 
 def lower_first_char(c: str | Column) -> Column:

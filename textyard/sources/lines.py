@@ -19,27 +19,24 @@ LINE_KEY = ["file_id", "byte_offset"]
 def distinct_lines(text_lines: DataFrame, *measures: Column, keep_null: bool = False) -> DataFrame:
     """One row per ``(file_id, byte_offset)``.
 
-    Without ``measures`` the rows keep every column. With ``measures`` (named
-    Column expressions over ``line`` and the other columns), each line is first
-    reduced to the key plus those values, so the de-duplicating shuffle moves a
-    few numbers per line instead of its text. Copies of a line are identical,
-    so any copy gives the same values. NULL lines are dropped unless
-    ``keep_null``.
+    Copies of a delivered line are exact copies, so de-duplicating on all
+    kept columns gives one row per key. Those columns are grouping keys of a
+    hash aggregation (combined inside each task before the shuffle), which
+    avoids sorting the text as a ``first(line)`` aggregate would.
+
+    Without ``measures`` the rows keep the key and ``line``. With ``measures``
+    (named Column expressions over the line), each line is first reduced to
+    the key plus those values, so the shuffle moves a few numbers per line
+    instead of its text. NULL lines are dropped unless ``keep_null``.
     """
     df = text_lines if keep_null else text_lines.where(F.col("line").isNotNull())
-    if measures:
-        df = df.select(*LINE_KEY, *measures)
-    return df.dropDuplicates(LINE_KEY)
+    cols = [*LINE_KEY, *measures] if measures else [*LINE_KEY, "line"]
+    return df.select(*cols).distinct()
 
 
 def earliest_deliveries(text_lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, byte_offset)`` from its earliest delivery, NULL lines kept."""
-    first = F.min_by(F.struct("line", "loaded_at"), "loaded_at")
-    return (
-        text_lines.groupBy(*LINE_KEY)
-        .agg(first.alias("d"))
-        .select(*LINE_KEY, "d.line", "d.loaded_at")
-    )
+    """One row per ``(file_id, byte_offset)`` at its earliest delivery time, NULL lines kept."""
+    return text_lines.groupBy(*LINE_KEY, "line").agg(F.min("loaded_at").alias("loaded_at"))
 
 
 def document_lines(documents: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
