@@ -47,10 +47,15 @@ def top_distinct_counts(counts: DataFrame, n: int, word: str = "word", count: st
     """The ``n`` greatest distinct counts, each with the greatest word (byte order) holding it.
 
     Returns ``(word, count)`` ordered by count descending; other words that
-    share a count are not returned.
+    share a count are not returned. The ``n`` greatest distinct counts are
+    found first (a bounded top-n of numbers) and broadcast as at most ``n``
+    rows, so the per-count maximum word is taken only over words that hold
+    one of them rather than over the whole vocabulary.
     """
-    per_count = counts.groupBy(count).agg(F.max(word).alias(word))
-    return per_count.orderBy(F.desc(count)).limit(n).select(word, count)
+    top_counts = counts.select(count).distinct().orderBy(F.desc(count)).limit(n)
+    candidates = counts.join(F.broadcast(top_counts), count, "left_semi")
+    per_count = candidates.groupBy(count).agg(F.max(word).alias(word))
+    return per_count.orderBy(F.desc(count)).select(word, count)
 
 
 def top_k(
@@ -63,12 +68,17 @@ def top_k(
     """The first ``k`` rows per ``by`` group in ``order``, numbered ``rank`` from 1.
 
     Ties in ``order`` must be broken by the caller (for example by word) so
-    the result is deterministic. Spark plans this as a per-task group limit
+    the result is deterministic. Per group, Spark plans a per-task group limit
     before the shuffle, so each task sends at most ``k`` rows per group even
-    when one group holds most of the data.
+    when one group holds most of the data. Without groups, each task keeps its
+    own first ``k`` rows and only those are merged; the numbering then runs
+    over at most ``k`` rows.
     """
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+    first = df.orderBy(*order).limit(k)
+    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def first_by(df: DataFrame, order: Sequence[Column]) -> DataFrame:

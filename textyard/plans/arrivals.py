@@ -49,12 +49,13 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     per_line = distinct_lines(tl, F.octet_length("line").cast("long").alias("bytes"), keep_null=True)
     per_file = per_line.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.struct("byte_offset", "bytes")).alias("last"),
+        F.max("byte_offset").alias("last_offset"),
+        F.max_by("bytes", "byte_offset").alias("last_bytes"),
     )
     files = read_table(spark, data_dir, "input_files").where(F.col("kind") == "text")
     joined = files.select("file_id", "path", "size_bytes").join(per_file, "file_id", "left")
-    end_byte = F.when(F.col("last").isNull(), F.lit(0).cast("long")).otherwise(
-        F.col("last.byte_offset") + F.col("last.bytes") + F.lit(1)
+    end_byte = F.when(F.col("n_lines").isNull(), F.lit(0).cast("long")).otherwise(
+        F.col("last_offset") + F.col("last_bytes") + F.lit(1)
     )
     return joined.select(
         "file_id", "path", "size_bytes",
@@ -69,9 +70,10 @@ def hourly_line_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     per_line = tl.select(
         *LINE_KEY, "loaded_at", F.coalesce(token_count("line", "whitespace"), F.lit(0)).alias("w")
     )
-    first = per_line.groupBy(*LINE_KEY).agg(F.min_by(F.struct("loaded_at", "w"), "loaded_at").alias("d"))
-    return first.groupBy(F.date_trunc("hour", "d.loaded_at").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("d.w").cast("long").alias("n_words")
+    # Copies of a line hold the same text, so its token count is the same in every copy.
+    first = per_line.groupBy(*LINE_KEY).agg(F.min("loaded_at").alias("loaded_at"), F.max("w").alias("w"))
+    return first.groupBy(F.date_trunc("hour", "loaded_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("w").cast("long").alias("n_words")
     )
 
 

@@ -58,17 +58,18 @@ def stored_counts(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(os.path.join(store, "counts", f"v={last}"))
 
 
-def _delta(lines: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Word counts of lines not counted before, and the keys of those lines."""
-    first = lines.groupBy(*LINE_KEY).agg(
-        F.min_by("line", "loaded_at").alias("line"), F.min("loaded_at").alias("loaded_at")
-    )
+def _new_lines(lines: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Lines at their first delivery that no earlier commit counted."""
+    first = lines.groupBy(*LINE_KEY, "line").agg(F.min("loaded_at").alias("loaded_at"))
     if seen is not None:
         first = first.join(seen, LINE_KEY, "left_anti")
-    first = first.where(F.col("line").isNotNull())
+    return first.where(F.col("line").isNotNull())
+
+
+def _word_delta(first: DataFrame) -> DataFrame:
+    """Word counts of the given lines, with the latest delivery time of a line holding each word."""
     tokens = words(first.select("line", "loaded_at"), "whitespace_raw", lowercase=True, by=["loaded_at"])
-    delta = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last_loaded_at"))
-    return delta, first.select(*LINE_KEY)
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last_loaded_at"))
 
 
 def merge_pending_days(
@@ -94,16 +95,17 @@ def merge_pending_days(
         seen = None
         if version:
             seen = spark.read.parquet(os.path.join(store, "lines")).where(F.col("v") <= version).select(*LINE_KEY)
-        delta, keys = _delta(batch, seen)
+        first = _new_lines(batch, seen).persist()
         current = stored_counts(spark, store)
         merged = (
-            current.unionByName(delta)
+            current.unionByName(_word_delta(first))
             .groupBy("word")
             .agg(F.sum("n").cast("long").alias("n"), F.max("last_loaded_at").alias("last_loaded_at"))
         )
         version += 1
         merged.write.mode("overwrite").parquet(os.path.join(store, "counts", f"v={version}"))
-        keys.write.mode("overwrite").parquet(os.path.join(store, "lines", f"v={version}"))
+        first.select(*LINE_KEY).write.mode("overwrite").parquet(os.path.join(store, "lines", f"v={version}"))
+        first.unpersist()
         entries = spark.createDataFrame([(d, version) for d in group], LOG_SCHEMA)
         entries.write.mode("append").parquet(os.path.join(store, "log"))
     return stored_counts(spark, store)

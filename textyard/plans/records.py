@@ -21,8 +21,10 @@ def salary_records(spark: SparkSession, data_dir: str, keep_null: bool = True) -
     sl = read_table(spark, data_dir, "salary_lines", ["file_id", "byte_offset", "line"])
     if not keep_null:
         sl = sl.where(F.col("line").isNotNull())
+    # Copies of a line are exact copies, so de-duplicating the parsed rows on
+    # all their columns (a hash aggregation) leaves one row per line.
     parsed = sl.select(*LINE_KEY, salary_fields("line").alias("f"))
-    return parsed.dropDuplicates(LINE_KEY).select(*LINE_KEY, "f.valid", "f.name", "f.salary")
+    return parsed.select(*LINE_KEY, "f.valid", "f.name", "f.salary").distinct()
 
 
 def salary_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
