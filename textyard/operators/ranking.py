@@ -47,15 +47,12 @@ def top_distinct_counts(counts: DataFrame, n: int, word: str = "word", count: st
     """The ``n`` greatest distinct counts, each with the greatest word (byte order) holding it.
 
     Returns ``(word, count)`` ordered by count descending; other words that
-    share a count are not returned. The ``n`` greatest distinct counts are
-    found first (a bounded top-n of numbers) and broadcast as at most ``n``
-    rows, so the per-count maximum word is taken only over words that hold
-    one of them rather than over the whole vocabulary.
+    share a count are not returned. One pass over the counts: each task
+    reduces its words to one row per distinct count before the shuffle, and
+    the final top-n runs over distinct counts only.
     """
-    top_counts = counts.select(count).distinct().orderBy(F.desc(count)).limit(n)
-    candidates = counts.join(F.broadcast(top_counts), count, "left_semi")
-    per_count = candidates.groupBy(count).agg(F.max(word).alias(word))
-    return per_count.orderBy(F.desc(count)).select(word, count)
+    per_count = counts.groupBy(count).agg(F.max(word).alias(word))
+    return per_count.orderBy(F.desc(count)).limit(n).select(word, count)
 
 
 def top_k(
