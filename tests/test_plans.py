@@ -6,6 +6,7 @@ import contextlib
 import io
 import os
 import re
+import tempfile
 
 import pytest
 
@@ -18,6 +19,15 @@ def sf():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def many_parts(spark):
+    """The sf0.001 line table rewritten as many part files, as a large input is stored."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = spark.read.parquet(os.path.join(data_root(), "sf0.001", "text_lines.parquet"))
+    src.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(os.path.join(out, "text_lines.parquet"))
+    return out
+
+
 def plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -50,14 +60,14 @@ def test_filter_reaches_scan(spark, sf):
     assert "PushedFilters: [IsNotNull(line)]" in text
 
 
-def test_partial_aggregation_before_shuffle(spark, sf):
-    text = plan(corpus.word_count(spark, sf))
+def test_partial_aggregation_before_shuffle(spark, many_parts):
+    text = plan(corpus.word_count(spark, many_parts))
     assert "partial_count" in text
     assert text.index("partial_count") < text.rindex("Exchange")
 
 
-def test_line_measure_shrinks_dedupe_shuffle(spark, sf):
-    text = plan(corpus.sentence_count(spark, sf))
+def test_line_measure_shrinks_dedupe_shuffle(spark, many_parts):
+    text = plan(corpus.sentence_count(spark, many_parts))
     # The de-duplicating shuffle carries the key and one number per line, not the text.
     blocks = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning", text)
     assert len(blocks) == 1
@@ -72,3 +82,15 @@ def test_global_extreme_broadcasts_one_row(spark, sf):
 def test_per_file_top_k_limits_before_shuffle(spark, sf):
     text = plan(files.top_words_per_file(spark, sf))
     assert "WindowGroupLimit" in text
+
+
+def test_small_scan_is_spread_once(spark, sf):
+    # One row group gives one scan task: the lines are hashed on their key
+    # once, and the de-duplication reuses that partitioning.
+    text = plan(corpus.word_count(spark, sf))
+    assert text.count("REPARTITION_BY_NUM") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(file_id", text)) + text.count("hashpartitioning(file_id") >= 1
+
+
+def test_large_scan_is_not_respread(spark, many_parts):
+    assert "REPARTITION_BY_NUM" not in plan(corpus.word_count(spark, many_parts))

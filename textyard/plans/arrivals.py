@@ -19,7 +19,7 @@ from textyard.operators.words import positioned_words, sentence_pieces
 from textyard.plans.corpus import text_lines
 from textyard.plans.sql import LINES_CTE, RAW_WS_TOKENS, WS_TOKENS, fill, words_cte
 from textyard.sources.lines import LINE_KEY, distinct_lines, earliest_deliveries
-from textyard.sources.tables import read_table
+from textyard.sources.tables import read_table, spread
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -66,7 +66,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_line_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and whitespace tokens delivered per UTC hour, each line at its earliest delivery."""
-    tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line", "loaded_at"])
+    tl = spread(read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line", "loaded_at"]), *LINE_KEY)
     per_line = tl.select(
         *LINE_KEY, "loaded_at", F.coalesce(token_count("line", "whitespace"), F.lit(0)).alias("w")
     )

@@ -28,13 +28,13 @@ from textyard.plans.sql import (
     fill,
     words_cte,
 )
-from textyard.sources.lines import distinct_lines
-from textyard.sources.tables import read_table
+from textyard.sources.lines import LINE_KEY, distinct_lines
+from textyard.sources.tables import read_table, spread
 
 
 def text_lines(spark: SparkSession, data_dir: str, *measures) -> DataFrame:
     """Distinct non-NULL input lines, optionally reduced to per-line ``measures``."""
-    tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line"])
+    tl = spread(read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line"]), *LINE_KEY)
     return distinct_lines(tl, *measures)
 
 

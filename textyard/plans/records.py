@@ -13,12 +13,12 @@ from textyard.functions.records import salary_fields
 from textyard.operators import approx, means
 from textyard.operators.profiles import join_groups
 from textyard.sources.lines import LINE_KEY
-from textyard.sources.tables import read_table
+from textyard.sources.tables import read_table, spread
 
 
 def salary_records(spark: SparkSession, data_dir: str, keep_null: bool = True) -> DataFrame:
     """``(file_id, byte_offset, valid, name, salary)``, one row per distinct record line."""
-    sl = read_table(spark, data_dir, "salary_lines", ["file_id", "byte_offset", "line"])
+    sl = spread(read_table(spark, data_dir, "salary_lines", ["file_id", "byte_offset", "line"]), *LINE_KEY)
     if not keep_null:
         sl = sl.where(F.col("line").isNotNull())
     # Copies of a line are exact copies, so de-duplicating the parsed rows on

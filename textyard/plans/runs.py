@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.operators import ranking, records, versions
-from textyard.sources.tables import read_table
+from textyard.sources.tables import read_table, spread
 
 
 def parsed_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct result lines with their parse: ``(run_id, part, line, valid, word, n)``."""
-    return records.parse_count_lines(read_table(spark, data_dir, "count_lines", ["run_id", "part", "line"]))
+    lines = read_table(spark, data_dir, "count_lines", ["run_id", "part", "line"])
+    return records.parse_count_lines(spread(lines, *records.COUNT_KEY))
 
 
 def read_count_files(spark: SparkSession, data_dir: str) -> DataFrame:

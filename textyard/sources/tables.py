@@ -19,20 +19,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A table stored as one large row group is read by one task; every
     expression evaluated before the first shuffle would then run on one core.
-    This adds a round-robin (or key-hash) exchange only in that case: a large
-    table with many row groups is left untouched, so nothing extra is shuffled
-    at scale.
+    This adds a hash exchange on ``keys`` (round-robin without keys) only in
+    that case: a large table with many row groups is left untouched, so
+    nothing extra is shuffled at scale. Hashing on the key a later
+    aggregation groups by lets that aggregation reuse the partitioning.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
