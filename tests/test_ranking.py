@@ -99,3 +99,25 @@ def test_byte_order_of_words(spark):
     # UTF-8 byte order: upper case before lower case, ASCII before accented letters.
     df = spark.createDataFrame([("é",), ("z",), ("Z",), ("a",)], "w string")
     assert [r.w for r in ranking.sort_by_key(df, "w").collect()] == ["Z", "a", "z", "é"]
+
+
+@pytest.mark.parametrize(
+    "op", [ranking.longest_word_occurrences, ranking.longest_words, ranking.shortest_words,
+           ranking.longest_lines, ranking.most_common_word_length],
+    ids=lambda f: f.__name__,
+)
+def test_grouped_ranking_equals_each_group_alone(spark, op):
+    lines = TIE_LINES + ["an extraordinarily long word", "x y", "", "Tie tie TIE"]
+    df = lines_df(spark, lines).withColumn("g", F.length("line") % 3)
+    grouped = rows(op(df, by=["g"]))
+    alone = []
+    for g in sorted({len(x) % 3 for x in lines}):
+        alone += [(g, *r) for r in rows(op(df.where(F.col("g") == g)))]
+    assert grouped == sorted(alone)
+
+
+def test_top_words_defaults(spark):
+    df = lines_df(spark, TIE_LINES)
+    assert [tuple(r) for r in ranking.top_words(df).collect()] == [("fig", 3), ("pear", 2), ("kiwi", 1)]
+    got = ranking.line_with_most_words(df).collect()
+    assert [tuple(r) for r in got] == [("kiwi fig ax", 3)]

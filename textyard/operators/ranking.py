@@ -20,6 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textyard.functions.tokens import token_count
+from textyard.operators.counts import word_count, word_length_histogram
+from textyard.operators.words import words
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -87,3 +91,53 @@ def sort_by_key(df: DataFrame, key: str, as_text: bool = False) -> DataFrame:
     """Order rows by ``key``; ``as_text`` orders a number by its decimal text (1, 10, 2)."""
     k = _col(key).cast("string") if as_text else _col(key)
     return df.orderBy(k)
+
+
+# --- rankings over a text column ---------------------------------------------------------------
+
+
+def _token_lengths(df: DataFrame, tokenizer: str, col: str, by: Sequence[str]) -> DataFrame:
+    return words(df, tokenizer, col, False, by).withColumn("length", F.length("word").cast("int"))
+
+
+def top_words(
+    df: DataFrame, n: int = 3, tokenizer: str = "whitespace_raw", lowercase: bool = False, col: str = "line"
+) -> DataFrame:
+    """``(word, n)``: the ``n`` greatest distinct word counts, the greatest word for each."""
+    return top_distinct_counts(word_count(df, tokenizer, lowercase, col), n)
+
+
+def longest_word_occurrences(
+    df: DataFrame, tokenizer: str = "alnum", col: str = "line", by: Sequence[str] = ()
+) -> DataFrame:
+    """``(by..., word)``: every occurrence of the longest tokens, duplicates and case kept."""
+    return extreme(_token_lengths(df, tokenizer, col, by), "length", "max", by).select(*by, "word")
+
+
+def longest_words(df: DataFrame, tokenizer: str = "no_punct", col: str = "line", by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., word, length)``: the distinct longest tokens, case-sensitive."""
+    return extreme(_token_lengths(df, tokenizer, col, by), "length", "max", by, distinct=True)
+
+
+def shortest_words(df: DataFrame, tokenizer: str = "delimited", col: str = "line", by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., word, length)``: the distinct shortest tokens, case-sensitive."""
+    return extreme(_token_lengths(df, tokenizer, col, by), "length", "min", by, distinct=True)
+
+
+def longest_lines(df: DataFrame, col: str = "line", by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., line, length)``: the distinct lines of greatest untrimmed length."""
+    lines = df.select(*by, F.col(col).alias("line"), F.length(col).cast("int").alias("length"))
+    return extreme(lines, "length", "max", by, distinct=True)
+
+
+def line_with_most_words(df: DataFrame, tokenizer: str = "delimited", col: str = "line") -> DataFrame:
+    """``(line, n_words)``: the line with the most tokens; the smallest text wins a tie."""
+    lines = df.select(F.col(col).alias("line"), token_count(col, tokenizer).cast("int").alias("n_words"))
+    return first_by(lines.where(F.col("n_words") > 0), [F.desc("n_words"), F.asc("line")])
+
+
+def most_common_word_length(
+    df: DataFrame, tokenizer: str = "delimited", col: str = "line", by: Sequence[str] = ()
+) -> DataFrame:
+    """``(by..., length, n)``: every most frequent token length with its count (ties kept)."""
+    return extreme(word_length_histogram(df, tokenizer, False, col, by), "n", "max", by)

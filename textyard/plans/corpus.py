@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from textyard.functions import text as T
 from textyard.functions.tokens import token_count
 from textyard.operators import counts, means, ranking
-from textyard.operators.words import words
 from textyard.plans.sql import (
     ALNUM_TOKENS,
     DELIM_TOKENS,
@@ -225,8 +224,7 @@ MERGE_MEAN_PARTIALS_SQL = AVERAGE_WORD_LENGTH_BY_INITIAL_SQL
 
 def top_words_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3 greatest distinct counts of case-sensitive raw tokens, greatest word per count."""
-    wc = counts.word_count(text_lines(spark, data_dir), lowercase=False)
-    return ranking.top_distinct_counts(wc, 3)
+    return ranking.top_words(text_lines(spark, data_dir), 3)
 
 
 TOP_WORDS_WHITESPACE_SQL = f"""WITH {LINES_CTE}, {words_cte(RAW_WS_TOKENS, False)},
@@ -236,8 +234,7 @@ SELECT max(word) AS word, n FROM wc GROUP BY n ORDER BY n DESC LIMIT 3"""
 
 def top_words_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 greatest distinct counts of lower-cased letter tokens, greatest word per count."""
-    wc = counts.word_count(text_lines(spark, data_dir), tokenizer="alpha_raw")
-    return ranking.top_distinct_counts(wc, 10)
+    return ranking.top_words(text_lines(spark, data_dir), 10, tokenizer="alpha_raw", lowercase=True)
 
 
 TOP_WORDS_ALPHA_SQL = f"""WITH {LINES_CTE}, {words_cte(RAW_LETTER_TOKENS, True)},
@@ -247,8 +244,7 @@ SELECT max(word) AS word, n FROM wc GROUP BY n ORDER BY n DESC LIMIT 10"""
 
 def longest_word_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of the longest alphanumeric tokens, duplicates kept."""
-    w = words(text_lines(spark, data_dir), "alnum").withColumn("length", F.length("word"))
-    return ranking.extreme(w, "length", "max").select("word")
+    return ranking.longest_word_occurrences(text_lines(spark, data_dir))
 
 
 LONGEST_WORD_OCCURRENCES_SQL = f"""WITH {LINES_CTE}, {words_cte(ALNUM_TOKENS, False)}
@@ -257,10 +253,7 @@ SELECT word FROM words WHERE length(word) = (SELECT max(length(word)) FROM words
 
 def longest_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct longest tokens after deleting ASCII punctuation."""
-    w = words(text_lines(spark, data_dir), "no_punct").select(
-        "word", F.length("word").cast("int").alias("length")
-    )
-    return ranking.extreme(w, "length", "max", distinct=True)
+    return ranking.longest_words(text_lines(spark, data_dir))
 
 
 LONGEST_WORDS_SQL = f"""WITH {LINES_CTE}, {words_cte(NO_PUNCT_TOKENS, False)}
@@ -270,10 +263,7 @@ WHERE length(word) = (SELECT max(length(word)) FROM words)"""
 
 def shortest_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct shortest delimited tokens, case-sensitive."""
-    w = words(text_lines(spark, data_dir), "delimited").select(
-        "word", F.length("word").cast("int").alias("length")
-    )
-    return ranking.extreme(w, "length", "min", distinct=True)
+    return ranking.shortest_words(text_lines(spark, data_dir))
 
 
 SHORTEST_WORDS_SQL = f"""WITH {LINES_CTE}, {words_cte(DELIM_TOKENS, False)}
@@ -283,8 +273,7 @@ WHERE length(word) = (SELECT min(length(word)) FROM words)"""
 
 def longest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines of the greatest untrimmed length."""
-    lines = text_lines(spark, data_dir).select("line", F.length("line").cast("int").alias("length"))
-    return ranking.extreme(lines, "length", "max", distinct=True)
+    return ranking.longest_lines(text_lines(spark, data_dir))
 
 
 LONGEST_LINES_SQL = f"""WITH {LINES_CTE}
@@ -294,8 +283,7 @@ WHERE length(line) = (SELECT max(length(line)) FROM lines)"""
 
 def line_with_most_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line with the most delimited tokens; the smallest text wins a tie."""
-    lines = text_lines(spark, data_dir).select("line", token_count("line", "delimited").cast("int").alias("n_words"))
-    return ranking.first_by(lines.where(F.col("n_words") > 0), [F.desc("n_words"), F.asc("line")])
+    return ranking.line_with_most_words(text_lines(spark, data_dir))
 
 
 LINE_WITH_MOST_WORDS_SQL = f"""WITH {LINES_CTE}
@@ -306,8 +294,7 @@ ORDER BY n_words DESC, line ASC LIMIT 1"""
 
 def most_common_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """All modal delimited-token lengths with their frequency (ties all kept)."""
-    hist = counts.word_length_histogram(text_lines(spark, data_dir), lowercase=False)
-    return ranking.extreme(hist, "n", "max")
+    return ranking.most_common_word_length(text_lines(spark, data_dir))
 
 
 MOST_COMMON_WORD_LENGTH_SQL = f"""WITH {LINES_CTE}, {words_cte(DELIM_TOKENS, False)},

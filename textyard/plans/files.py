@@ -45,8 +45,7 @@ def file_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_line_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct longest lines of each file version."""
-    lines = text_lines(spark, data_dir).select("file_id", "line", F.length("line").cast("int").alias("length"))
-    return ranking.extreme(lines, "length", "max", by=["file_id"], distinct=True)
+    return ranking.longest_lines(text_lines(spark, data_dir), by=["file_id"])
 
 
 def approx_distinct_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
