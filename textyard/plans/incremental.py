@@ -50,12 +50,13 @@ def merged_days(spark: SparkSession, store: str) -> DataFrame:
     return _read_or_empty(spark, os.path.join(store, "log"), LOG_SCHEMA)
 
 
-def stored_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The current word table (latest committed version); empty before the first commit."""
-    last = merged_days(spark, store).agg(F.max("version")).first()[0]
-    if last is None:
+def stored_counts(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
+    """The word table of commit ``version`` (default: the latest); empty before the first commit."""
+    if version is None:
+        version = merged_days(spark, store).agg(F.max("version")).first()[0]
+    if not version:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.parquet(os.path.join(store, "counts", f"v={last}"))
+    return spark.read.parquet(os.path.join(store, "counts", f"v={version}"))
 
 
 def _new_lines(lines: DataFrame, seen: DataFrame | None) -> DataFrame:
@@ -80,9 +81,9 @@ def merge_pending_days(
     ``days_per_commit`` days are merged per commit (their order is kept:
     earlier days commit first). Returns the current table.
     """
-    log = merged_days(spark, store)
-    done = {r.day for r in log.select("day").collect()}
-    version = log.agg(F.max("version")).first()[0] or 0
+    logged = merged_days(spark, store).collect()
+    done = {r.day for r in logged}
+    version = max((r.version for r in logged), default=0)
     day_col = F.to_date("loaded_at")
     all_days = [r.d for r in text_lines.select(day_col.alias("d")).distinct().orderBy("d").collect()]
     pending = [d for d in all_days if d is not None and d not in done]
@@ -96,7 +97,7 @@ def merge_pending_days(
         if version:
             seen = spark.read.parquet(os.path.join(store, "lines")).where(F.col("v") <= version).select(*LINE_KEY)
         first = _new_lines(batch, seen).persist()
-        current = stored_counts(spark, store)
+        current = stored_counts(spark, store, version)
         merged = (
             current.unionByName(_word_delta(first))
             .groupBy("word")
@@ -108,7 +109,7 @@ def merge_pending_days(
         first.unpersist()
         entries = spark.createDataFrame([(d, version) for d in group], LOG_SCHEMA)
         entries.write.mode("append").parquet(os.path.join(store, "log"))
-    return stored_counts(spark, store)
+    return stored_counts(spark, store, version)
 
 
 def incremental_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,13 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files taken per micro-batch when a table folder holds many part files.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def table_stream(
+    spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Stream table ``table`` of ``data_dir``: a ``<table>.parquet`` file, or a folder of part files.
 
     The path is given as a glob so that a single file and a folder are both
