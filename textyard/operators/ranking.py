@@ -130,10 +130,19 @@ def longest_lines(df: DataFrame, col: str = "line", by: Sequence[str] = ()) -> D
     return extreme(lines, "length", "max", by, distinct=True)
 
 
-def line_with_most_words(df: DataFrame, tokenizer: str = "delimited", col: str = "line") -> DataFrame:
-    """``(line, n_words)``: the line with the most tokens; the smallest text wins a tie."""
-    lines = df.select(F.col(col).alias("line"), token_count(col, tokenizer).cast("int").alias("n_words"))
-    return first_by(lines.where(F.col("n_words") > 0), [F.desc("n_words"), F.asc("line")])
+def line_with_most_words(
+    df: DataFrame, tokenizer: str = "delimited", col: str = "line", by: Sequence[str] = ()
+) -> DataFrame:
+    """``(by..., line, n_words)``: the line with the most tokens; the smallest text wins a tie.
+
+    Lines without tokens are never chosen. With ``by``, one line per group.
+    """
+    lines = df.select(*by, F.col(col).alias("line"), token_count(col, tokenizer).cast("int").alias("n_words"))
+    order = [F.desc("n_words"), F.asc("line")]
+    candidates = lines.where(F.col("n_words") > 0)
+    if by:
+        return top_k(candidates, 1, order, by).drop("rank")
+    return first_by(candidates, order)
 
 
 def most_common_word_length(
