@@ -121,6 +121,7 @@ for _name, _plan in {
     "word_count_by_lang": documents.word_count_by_lang,
     "letter_frequency_by_lang": documents.letter_frequency_by_lang,
     "top_words_documents": documents.top_words_documents,
+    "top_words_per_lang": documents.top_words_per_lang,
     "average_word_length_by_source": documents.average_word_length_by_source,
     "lang_text_profile": documents.lang_text_profile,
     "hourly_line_arrivals": arrivals.hourly_line_arrivals,

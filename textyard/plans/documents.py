@@ -48,6 +48,13 @@ def top_words_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select(F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
+def top_words_per_lang(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent non-empty lower-cased words of each language, ties by word."""
+    wc = counts.word_count(_lines_by(spark, data_dir, "lang"), by=["lang"]).where(F.col("word") != "")
+    top = ranking.top_k(wc, 10, [F.desc("n"), F.asc("word")], by=["lang"])
+    return top.select("lang", F.col("rank").cast("int").alias("rank"), "word", "n")
+
+
 def average_word_length_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean whitespace-token length per source; NULL for a source without tokens."""
     docs = _documents(spark, data_dir, ["doc_id", "source", "text"])
@@ -103,6 +110,11 @@ wc AS (SELECT word, count(*) AS n FROM words GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, encode(word)) AS INTEGER) AS rank, word, n
 FROM wc ORDER BY n DESC, encode(word) LIMIT 10"""
 
+TOP_WORDS_PER_LANG_SQL = f"""WITH {DOC_LINES_CTE}, {words_cte(RAW_WS_TOKENS, True, source='doc_lines', keep='lang')},
+wc AS (SELECT lang, word, count(*) AS n FROM words WHERE word <> '' GROUP BY lang, word),
+r AS (SELECT lang, word, n, row_number() OVER (PARTITION BY lang ORDER BY n DESC, encode(word)) AS rank FROM wc)
+SELECT lang, CAST(rank AS INTEGER) AS rank, word, n FROM r WHERE rank <= 10"""
+
 AVERAGE_WORD_LENGTH_BY_SOURCE_SQL = f"""WITH {DOC_LINES_CTE}, {words_cte(WS_TOKENS, False, source='doc_lines', keep='source')},
 a AS (SELECT source, avg(length(word))::DOUBLE AS avg_length FROM words GROUP BY source)
 SELECT s.source, a.avg_length FROM (SELECT DISTINCT source FROM documents) s
