@@ -58,11 +58,11 @@ class Tables:
 
 
 def _valid_salaries(spark: SparkSession, data: str) -> DataFrame:
-    return records.valid_and_rejected(records.salary_records(spark, data))[0]
+    return records.valid_and_rejected(records.salary_records(spark, data, keep_line=True))[0]
 
 
 def _rejected_salaries(spark: SparkSession, data: str) -> DataFrame:
-    return records.valid_and_rejected(records.salary_records(spark, data))[1]
+    return records.valid_and_rejected(records.salary_records(spark, data, keep_line=True))[1]
 
 
 JOBS: dict[str, KV | Tables] = {

@@ -16,15 +16,19 @@ from textyard.sources.lines import LINE_KEY
 from textyard.sources.tables import read_table, spread
 
 
-def salary_records(spark: SparkSession, data_dir: str, keep_null: bool = True) -> DataFrame:
-    """``(file_id, byte_offset, valid, name, salary)``, one row per distinct record line."""
+def salary_records(spark: SparkSession, data_dir: str, keep_null: bool = True, keep_line: bool = False) -> DataFrame:
+    """``(file_id, byte_offset, valid, name, salary)``, one row per distinct record line.
+
+    ``keep_line`` adds the raw ``line`` (for quarantine tables).
+    """
     sl = spread(read_table(spark, data_dir, "salary_lines", ["file_id", "byte_offset", "line"]), *LINE_KEY)
     if not keep_null:
         sl = sl.where(F.col("line").isNotNull())
     # Copies of a line are exact copies, so de-duplicating the parsed rows on
     # all their columns (a hash aggregation) leaves one row per line.
-    parsed = sl.select(*LINE_KEY, salary_fields("line").alias("f"))
-    return parsed.select(*LINE_KEY, "f.valid", "f.name", "f.salary").distinct()
+    parsed = sl.select(*LINE_KEY, "line", salary_fields("line").alias("f"))
+    extra = ["line"] if keep_line else []
+    return parsed.select(*LINE_KEY, *extra, "f.valid", "f.name", "f.salary").distinct()
 
 
 def salary_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +37,10 @@ def salary_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_and_rejected(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split validated records into the clean table and the quarantine table."""
+    """Split validated records (with ``line``) into the clean table and the quarantine table."""
     return (
         records.where("valid").select(*LINE_KEY, "name", "salary"),
-        records.where("NOT valid").select(*LINE_KEY),
+        records.where("NOT valid").select(*LINE_KEY, "line"),
     )
 
 
