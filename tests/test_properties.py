@@ -72,7 +72,7 @@ def sentences(s):
     return [p.strip("".join(chr(i) for i in range(33))) for p in pieces if any(ord(c) > 32 for c in p)]
 
 
-REFERENCE = {
+PYTHON_TOKENIZERS = {
     "whitespace": ws_tokens, "whitespace_raw": raw_ws_tokens, "delimited": delimited_tokens,
     "alpha_raw": alpha_raw, "alnum": alnum, "no_punct": no_punct,
 }
@@ -81,10 +81,10 @@ REFERENCE = {
 def test_tokenizers_match_python(spark):
     strings = _strings()
     df = lines_df(spark, strings)
-    cols = [tokenize("line", name).alias(name) for name in REFERENCE]
+    cols = [tokenize("line", name).alias(name) for name in PYTHON_TOKENIZERS]
     for s, row in zip(strings, df.select("line", *cols).collect()):
         assert row.line == s
-        for name, ref in REFERENCE.items():
+        for name, ref in PYTHON_TOKENIZERS.items():
             assert row[name] == ref(s), (name, s)
 
 

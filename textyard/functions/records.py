@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from textyard.functions import patterns as P
-from textyard.functions.tokens import _col
+from textyard.functions.tokens import as_column
 
 
 def strip_control(c: str | Column) -> Column:
     """Remove characters U+0000-U+0020 from both ends."""
-    return F.regexp_replace(_col(c), P.EDGE_CONTROL, "")
+    return F.regexp_replace(as_column(c), P.EDGE_CONTROL, "")
 
 
 def salary_fields(c: str | Column) -> Column:
@@ -33,7 +33,7 @@ def salary_fields(c: str | Column) -> Column:
     parts = F.split(body, ",", -1)
     raw_salary = strip_control(F.get(parts, 1))
     valid = F.coalesce(
-        _col(c).isNotNull()
+        as_column(c).isNotNull()
         & (F.length(stripped) > 0)
         & (F.size(parts) == 2)
         & raw_salary.rlike(P.FLOAT_LITERAL),
@@ -52,7 +52,7 @@ def count_line_fields(c: str | Column) -> Column:
     The word is everything before the last tab and may be empty or hold any
     character; the count is ``-?[0-9]{1,19}`` and must fit a BIGINT.
     """
-    c = _col(c)
+    c = as_column(c)
     matches = c.rlike(P.COUNT_LINE)
     n = F.when(matches, F.regexp_extract(c, P.COUNT_LINE, 2).try_cast("long"))
     valid = F.coalesce(n.isNotNull(), F.lit(False))

@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from textyard.functions import patterns as P
-from textyard.functions.tokens import _col
+from textyard.functions.tokens import as_column
 
 
 def sentence_count(c: str | Column) -> Column:
     """Number of sentence pieces in one line."""
-    return F.regexp_count(_col(c), F.lit(P.SENTENCE)).cast("long")
+    return F.regexp_count(as_column(c), F.lit(P.SENTENCE)).cast("long")
 
 
 def whitespace_count(c: str | Column) -> Column:
@@ -24,20 +24,20 @@ def whitespace_count(c: str | Column) -> Column:
     Counted as the length lost when those characters are deleted, which needs
     no regular expression and builds no array.
     """
-    c = _col(c)
+    c = as_column(c)
     return (F.length(c) - F.length(F.translate(c, P.WHITESPACE_CHARS, ""))).cast("long")
 
 
 def ascii_letter_count(c: str | Column) -> Column:
     """Number of ASCII letters in one line."""
-    return F.length(F.regexp_replace(_col(c), P.NOT_ASCII_LETTERS, ""))
+    return F.length(F.regexp_replace(as_column(c), P.NOT_ASCII_LETTERS, ""))
 
 
 def whitespace_token_chars(c: str | Column) -> Column:
     """Total length, in code points, of the whitespace tokens of one line."""
-    return F.length(F.translate(_col(c), P.WS_CHARS, "")).cast("long")
+    return F.length(F.translate(as_column(c), P.WS_CHARS, "")).cast("long")
 
 
 def lower_first_char(c: str | Column) -> Column:
     """Lower-case one character on its own and keep the first code point."""
-    return F.substring(F.lower(_col(c)), 1, 1)
+    return F.substring(F.lower(as_column(c)), 1, 1)

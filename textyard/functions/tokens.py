@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from textyard.functions import patterns as P
 
 
-def _col(c: str | Column) -> Column:
+def as_column(c: str | Column) -> Column:
+    """A column name or a Column, as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def extract_all(c: str | Column, pattern: str) -> Column:
     """All non-overlapping matches of ``pattern`` in ``c``, left to right."""
-    return F.regexp_extract_all(_col(c), F.lit(pattern), 0)
+    return F.regexp_extract_all(as_column(c), F.lit(pattern), 0)
 
 
 def whitespace_tokens(c: str | Column) -> Column:
@@ -40,7 +41,7 @@ def whitespace_tokens(c: str | Column) -> Column:
 
 
 def raw_whitespace_tokens(c: str | Column) -> Column:
-    c = _col(c)
+    c = as_column(c)
     tokens = whitespace_tokens(c)
     return F.when(c.rlike(P.RAW_LEADING_EMPTY), F.array_prepend(tokens, F.lit(""))).otherwise(tokens)
 
@@ -54,16 +55,16 @@ def letter_tokens(c: str | Column) -> Column:
 
 
 def raw_letter_tokens(c: str | Column) -> Column:
-    c = _col(c)
+    c = as_column(c)
     return F.when(c.rlike(P.ASCII_LETTER), letter_tokens(c)).otherwise(F.array(F.lit("")))
 
 
 def alnum_tokens(c: str | Column) -> Column:
-    return whitespace_tokens(F.regexp_replace(_col(c), P.NOT_ALNUM_OR_WS, ""))
+    return whitespace_tokens(F.regexp_replace(as_column(c), P.NOT_ALNUM_OR_WS, ""))
 
 
 def no_punct_tokens(c: str | Column) -> Column:
-    return whitespace_tokens(F.regexp_replace(_col(c), P.ASCII_PUNCT, ""))
+    return whitespace_tokens(F.regexp_replace(as_column(c), P.ASCII_PUNCT, ""))
 
 
 TOKENIZERS = {
@@ -76,8 +77,8 @@ TOKENIZERS = {
     "no_punct": no_punct_tokens,
 }
 
-# Token patterns whose match count equals the token count, for counting
-# tokens per line without building an array.
+# Token patterns whose match count equals the token count, so a line's token
+# count is one regex match count with no explode.
 _COUNT_PATTERNS = {
     "whitespace": P.WHITESPACE_TOKEN,
     "delimited": P.DELIMITED_TOKEN,
@@ -96,7 +97,7 @@ def tokenize(c: str | Column, tokenizer: str) -> Column:
 def token_count(c: str | Column, tokenizer: str = "whitespace") -> Column:
     """Number of tokens in ``c``; a regex match count where one exists."""
     if tokenizer in _COUNT_PATTERNS:
-        return F.regexp_count(_col(c), F.lit(_COUNT_PATTERNS[tokenizer])).cast("long")
+        return F.regexp_count(as_column(c), F.lit(_COUNT_PATTERNS[tokenizer])).cast("long")
     return F.size(tokenize(c, tokenizer)).cast("long")
 
 
@@ -117,4 +118,4 @@ def sentences(c: str | Column) -> Column:
 
 def first_char(c: str | Column) -> Column:
     """First code point of ``c``."""
-    return F.substring(_col(c), 1, 1)
+    return F.substring(as_column(c), 1, 1)

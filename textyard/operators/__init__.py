@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: counts, means, rankings, profiles, records, versions, sketches."""

@@ -32,7 +32,7 @@ def salary_records(spark: SparkSession, data_dir: str, keep_null: bool = True, k
 
 
 def salary_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record line with its verdict; name and salary only for valid lines."""
+    """Every record line with whether it is valid; name and salary only for valid lines."""
     return salary_records(spark, data_dir)
 
 
