@@ -83,3 +83,12 @@ def test_salary_quantiles(spark, sf):
     assert [r.q for r in got] == [0.25, 0.5, 0.75, 0.9]
     for r in got:
         assert _rank_ok(vals, r.q, r.salary, 0.01)
+
+
+def test_distinct_of_nothing_is_zero(spark):
+    from textyard.operators import approx
+
+    empty = spark.createDataFrame([], "word string")
+    assert approx.approx_distinct(empty, "word").first()[0] == 0
+    few = spark.createDataFrame([("a",), ("b",), ("a",), ("",)], "word string")
+    assert approx.approx_distinct(few, "word").first()[0] == 3

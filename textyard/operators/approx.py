@@ -4,7 +4,10 @@ All three use mergeable sketches that Spark evaluates inside its aggregation
 framework: each task builds a fixed-size sketch, the sketches are shuffled
 (not the data) and merged.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``);
+* distinct counts: a HyperLogLog sketch (``hll_sketch_agg``), which stays a
+  short list while a group has few distinct values, so many small groups
+  (files) cost little memory; its binary sketches can also be stored and
+  merged later;
 * frequent items: a frequent-items sketch (``approx_top_k``);
 * quantiles: the Greenwald-Khanna summary behind ``percentile_approx``.
 """
@@ -16,9 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 1%, so an
-# estimate is within 5% of the exact count far beyond three standard errors.
-DISTINCT_RSD = 0.01
+# Log2 of the distinct-count sketch size: 2^14 buckets give a relative
+# standard error near 0.8%, so 5% is about six standard errors.
+DISTINCT_LG_K = 14
 
 # Items tracked by the frequent-items sketch. Its count error is at most
 # about 3.5 / (0.75 * map size) of all items, below 0.05% at this size.
@@ -28,9 +31,12 @@ TOP_ITEMS_TRACKED = 10000
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct(df: DataFrame, col: str, by: Sequence[str] = (), out: str = "n_distinct", rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(
+    df: DataFrame, col: str, by: Sequence[str] = (), out: str = "n_distinct", lg_k: int = DISTINCT_LG_K
+) -> DataFrame:
     """``(by..., out)``: estimated number of distinct values of ``col``; 0 for none."""
-    return df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).alias(out))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    return df.groupBy(*by).agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(out))
 
 
 def approx_top(df: DataFrame, col: str, k: int, items_tracked: int = TOP_ITEMS_TRACKED) -> DataFrame:
