@@ -34,9 +34,14 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct(
     df: DataFrame, col: str, by: Sequence[str] = (), out: str = "n_distinct", lg_k: int = DISTINCT_LG_K
 ) -> DataFrame:
-    """``(by..., out)``: estimated number of distinct values of ``col``; 0 for none."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
-    return df.groupBy(*by).agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(out))
+    """``(by..., out)``: estimated number of distinct values of ``col``; 0 for none.
+
+    The sketch ignores empty strings, so an empty value is counted exactly
+    alongside it.
+    """
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0))
+    has_empty = F.coalesce(F.max((F.col(col) == "").cast("int")), F.lit(0))
+    return df.groupBy(*by).agg((estimate + has_empty).cast("long").alias(out))
 
 
 def approx_top(df: DataFrame, col: str, k: int, items_tracked: int = TOP_ITEMS_TRACKED) -> DataFrame:
