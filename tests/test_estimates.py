@@ -13,9 +13,18 @@ from textyard.operators.words import words
 from textyard.plans import corpus, documents, estimates, files, records
 
 
-@pytest.fixture(scope="module")
-def sf():
-    return os.path.join(data_root(), "sf0.01")
+def _odd_dir():
+    root = data_root().rstrip("/")
+    inside = os.path.join(root, "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(root), "odd")
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request):
+    path = os.path.join(data_root(), "sf0.01") if request.param == "sf0.01" else _odd_dir()
+    if not os.path.isdir(path):
+        pytest.skip(f"no test tables in {path}")
+    return path
 
 
 def _within(estimate, exact, rel):
