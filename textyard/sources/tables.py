@@ -60,7 +60,11 @@ def state_location(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder under the checkpoint root for ``job`` over ``inputs``.
 
     The same job over the same inputs maps to the same folder, so a stopped
-    stream or incremental merge resumes where it left off.
+    stream or incremental merge resumes where it left off. The package version
+    is part of the path, so a release whose state layout differs starts afresh
+    instead of resuming an incompatible checkpoint.
     """
+    from textyard import __version__
+
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "textyard", job, digest)
+    return os.path.join(checkpoint_root(spark), "textyard", __version__, job, digest)
