@@ -9,6 +9,7 @@ from textyard.functions.records import count_line_fields, salary_fields
 from textyard.operators import means
 
 # Each pair is a record line and the salary it yields; None means the line is rejected.
+# The lines, malformed ones included, are made up for the test.
 SALARY_CASES = [
     ("a,10", 10.0), ("b, 20 ", 20.0), ("c,30,,", 30.0), (",50", 50.0), ("f,1e2", 100.0),
     ("g,7d", 7.0), ("h,-7", -7.0), ("p,0x1p3", 8.0), ("q,.5f", 0.5), ("r,+3.", 3.0),
@@ -51,6 +52,7 @@ def test_average_salary_of_nothing_is_null(spark):
     assert means.average_salary(recs).first()[0] is None
 
 
+# Result lines, well-formed and broken, made up for the test.
 COUNT_CASES = [
     ("the\t5", ("the", 5)), ("\t57", ("", 57)), ('"q\t3', ('"q', 3)), ("a\tb\t2", ("a\tb", 2)),
     ("big\t-1294967296", ("big", -1294967296)), ("max\t9223372036854775807", ("max", 9223372036854775807)),
