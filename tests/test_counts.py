@@ -117,3 +117,11 @@ def test_empty_input(spark):
 def test_only_empty_lines_have_empty_longest_line(spark):
     df = lines_df(spark, ["", ""]).select("line", F.length("line").cast("int").alias("length"))
     assert rows(ranking.extreme(df, "length", "max", distinct=True)) == [("", 0)]
+
+
+def test_generic_mean_partials(spark):
+    df = spark.createDataFrame(
+        [("x", 1, 1.0), ("x", 1, 2.0), ("x", 2, 6.0), ("y", 1, None)], "k string, batch int, v double"
+    )
+    partials = means.mean_partials(df, ["k", "batch"], "v")
+    assert rows(means.merge_means(partials, ["k"], out="mean")) == [("x", 3.0), ("y", None)]

@@ -64,3 +64,10 @@ def test_scalar_with_label(spark, scratch_dir):
     out = os.path.join(scratch_dir, "lines")
     write_kv(spark.createDataFrame([(42,)], "n_lines long"), out, F.lit("Total Lines"), "n_lines")
     assert [r.line for r in read_lines(spark, out).collect()] == ["Total Lines\t42"]
+
+
+def test_to_lines_keeps_other_columns(spark):
+    from textyard.sources import to_lines
+
+    df = spark.createDataFrame([(1, "en", "a\nb"), (2, None, "c\r\n")], "doc_id long, lang string, text string")
+    assert rows(to_lines(df)) == [(1, "en", 1, "a"), (1, "en", 2, "b"), (2, None, 1, "c")]

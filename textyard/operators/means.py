@@ -32,6 +32,11 @@ def average_word_length(df: DataFrame, col: str = "line", by: Sequence[str] = ()
     )
 
 
+def mean_partials(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``(keys..., total, n)``: sum and count of the non-NULL ``value`` per key, to merge later."""
+    return df.groupBy(*keys).agg(F.sum(value).alias("total"), F.count(value).alias("n"))
+
+
 def word_length_partials(
     df: DataFrame, keys: Sequence[str] = (), tokenizer: str = "whitespace", lowercase: bool = True, col: str = "line"
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sources and sinks: input tables, text files and ``key<TAB>value`` results."""
 
 from textyard.sources.files import kv_lines, read_counts, read_lines, write_kv
-from textyard.sources.lines import LINE_KEY, distinct_lines, document_lines, earliest_deliveries
+from textyard.sources.lines import LINE_KEY, distinct_lines, document_lines, earliest_deliveries, to_lines
 from textyard.sources.tables import checkpoint_root, read_table, spread, state_location, table_path
 
 __all__ = [
@@ -17,5 +17,6 @@ __all__ = [
     "spread",
     "state_location",
     "table_path",
+    "to_lines",
     "write_kv",
 ]

@@ -39,16 +39,23 @@ def earliest_deliveries(text_lines: DataFrame) -> DataFrame:
     return text_lines.groupBy(*LINE_KEY, "line").agg(F.min("loaded_at").alias("loaded_at"))
 
 
-def document_lines(documents: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Split each document's text into lines as a text-file reader would.
+def to_lines(df: DataFrame, col: str = "text", keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Split the text in ``col`` into lines as a text-file reader would.
 
     Lines end at CR LF, a lone CR or a lone LF; a terminator at the very end
     adds no line, blank lines in between are lines, and NULL or empty text
-    gives none. Returns ``keep`` columns plus ``line_no`` (1-based) and ``line``.
+    gives none. Returns the ``keep`` columns (default: every other column)
+    plus ``line_no`` (1-based) and ``line``.
     """
-    body = F.regexp_replace(F.col(text), P.FINAL_EOL, "")
+    keep = tuple(c for c in df.columns if c != col) if keep is None else keep
+    body = F.regexp_replace(F.col(col), P.FINAL_EOL, "")
     return (
-        documents.where(F.col(text).isNotNull() & (F.length(text) > 0))
+        df.where(F.col(col).isNotNull() & (F.length(col) > 0))
         .select(*keep, F.posexplode(F.split(body, P.EOL, -1)).alias("pos", "line"))
         .select(*keep, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     )
+
+
+def document_lines(documents: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keep`` columns plus ``line_no`` and ``line`` for every line of every document (see ``to_lines``)."""
+    return to_lines(documents, text, keep)
