@@ -114,3 +114,16 @@ def test_stream_result_equals_batch(spark, scratch_dir):
         _arrive(spark, landing, f"f{i}", [row])
     jobs.word_count_stream(_stream(spark, landing), out, ck)
     assert rows(latest_rows(spark, out, ["word"])) == rows(counts.word_count(lines_df(spark, text)))
+
+
+def test_late_line_alerts(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    out, ck = jobs.paths(scratch_dir, "alerts", "checkpoint")
+    files = spark.createDataFrame([(1, "/a.txt", T0), (2, "/b.txt", T0)], "file_id long, path string, uploaded_at timestamp")
+    _arrive(spark, landing, "a", [(1, 0, "on time", T0 + dt.timedelta(hours=2)), (2, 0, "late", T0 + dt.timedelta(days=2))])
+    jobs.late_line_alert_stream(_stream(spark, landing), files, out, ck)
+    _arrive(spark, landing, "b", [(2, 0, "late", T0 + dt.timedelta(days=2)),  # the same line again
+                                  (1, 9, "just late", T0 + dt.timedelta(days=2, seconds=1))])
+    jobs.late_line_alert_stream(_stream(spark, landing), files, out, ck)
+    got = rows(appended_rows(spark, out).select("file_id", "byte_offset", "path", "delay_seconds"))
+    assert got == [(1, 9, "/a.txt", 172801), (2, 0, "/b.txt", 172800)]

@@ -114,6 +114,9 @@ for _name, _plan in {
     "top_words_from_runs": runs.top_words_from_runs,
     "current_corpus_word_count": arrivals.current_corpus_word_count,
     "word_count_by_file": files.word_count_by_file,
+    "character_frequency_by_file": files.character_frequency_by_file,
+    "words_per_run_diff": runs.words_per_run_diff,
+    "streaming_late_line_alerts": streams.streaming_late_line_alerts,
     "top_words_per_file": files.top_words_per_file,
     "file_text_profile": files.file_text_profile,
     "longest_line_per_file": files.longest_line_per_file,

@@ -48,6 +48,11 @@ def longest_line_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.longest_lines(text_lines(spark, data_dir), by=["file_id"])
 
 
+def character_frequency_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-sensitive frequency of every character but the space, per file version."""
+    return counts.character_frequency(text_lines(spark, data_dir), by=["file_id"])
+
+
 def approx_distinct_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct lower-cased ASCII-letter words per file version."""
     w = words(text_lines(spark, data_dir), "alpha_raw", lowercase=True, by=["file_id"])
@@ -81,3 +86,7 @@ LONGEST_LINE_PER_FILE_SQL = f"""WITH {LINES_CTE},
 m AS (SELECT file_id, max(length(line)) AS L FROM lines GROUP BY file_id)
 SELECT DISTINCT l.file_id, l.line, CAST(length(l.line) AS INTEGER) AS length
 FROM lines l JOIN m ON l.file_id = m.file_id AND length(l.line) = m.L"""
+
+CHARACTER_FREQUENCY_BY_FILE_SQL = f"""WITH {LINES_CTE}
+SELECT file_id, ch, count(*) AS n FROM (SELECT file_id, unnest(regexp_extract_all(line, '[^ ]')) AS ch FROM lines)
+GROUP BY file_id, ch"""

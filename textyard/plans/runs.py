@@ -54,6 +54,32 @@ def current_run_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_run_lines(spark, data_dir).where("NOT valid").select("output_path", "run_id", "part", "line")
 
 
+def words_per_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose count changed between the two latest successful word-count runs of each folder.
+
+    One row per output folder with at least two successful runs and per word
+    whose count differs between them (a word missing from one run counts as
+    absent there): ``(output_path, word, n_previous, n_latest, change)``.
+    """
+    runs = read_table(spark, data_dir, "job_runs")
+    ok = runs.where((F.col("job_name") == "wordcount") & (F.col("status") == "SUCCEEDED"))
+    recent = ranking.top_k(ok, 2, [F.desc("submitted_at"), F.desc("run_id")], by=["output_path"])
+    pairs = recent.groupBy("output_path").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("run_id"))).alias("latest_run"),
+        F.max(F.when(F.col("rank") == 2, F.col("run_id"))).alias("previous_run"),
+    ).where(F.col("previous_run").isNotNull())
+    per_run = read_count_files(spark, data_dir).groupBy("run_id", "word").agg(F.sum("n").alias("n"))
+    latest = per_run.join(pairs.select("output_path", F.col("latest_run").alias("run_id")), "run_id")
+    previous = per_run.join(pairs.select("output_path", F.col("previous_run").alias("run_id")), "run_id")
+    both = latest.select("output_path", "word", F.col("n").alias("n_latest")).join(
+        previous.select("output_path", "word", F.col("n").alias("n_previous")), ["output_path", "word"], "full"
+    )
+    change = F.coalesce("n_latest", F.lit(0)) - F.coalesce("n_previous", F.lit(0))
+    return both.where(~F.col("n_latest").eqNullSafe(F.col("n_previous"))).select(
+        "output_path", "word", "n_previous", "n_latest", change.cast("long").alias("change")
+    )
+
+
 def merged_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One total per word over the current runs, and how many runs list it."""
     return records.merge_run_counts(current_run_counts(spark, data_dir))
@@ -110,3 +136,19 @@ SELECT run_id, part, line FROM parsed WHERE NOT (m AND n0 IS NOT NULL)"""
 CURRENT_RUN_REJECTS_SQL = f"""WITH {PARSED_CTE}, {CURRENT_RUNS_CTE}
 SELECT c.output_path, p.run_id, p.part, p.line FROM parsed p JOIN cur c ON p.run_id = c.run_id
 WHERE NOT (p.m AND p.n0 IS NOT NULL)"""
+
+WORDS_PER_RUN_DIFF_SQL = f"""WITH {PARSED_CTE},
+ranked AS (
+  SELECT output_path, run_id,
+         row_number() OVER (PARTITION BY output_path ORDER BY submitted_at DESC, run_id DESC) AS rk
+  FROM job_runs WHERE job_name = 'wordcount' AND status = 'SUCCEEDED'
+), pairs AS (
+  SELECT output_path, max(run_id) FILTER (WHERE rk = 1) AS latest_run, max(run_id) FILTER (WHERE rk = 2) AS previous_run
+  FROM ranked GROUP BY output_path HAVING max(run_id) FILTER (WHERE rk = 2) IS NOT NULL
+), per_run AS (SELECT run_id, word, CAST(sum(n) AS BIGINT) AS n FROM accepted GROUP BY run_id, word),
+l AS (SELECT p.output_path, r.word, r.n FROM per_run r JOIN pairs p ON r.run_id = p.latest_run),
+v AS (SELECT p.output_path, r.word, r.n FROM per_run r JOIN pairs p ON r.run_id = p.previous_run)
+SELECT coalesce(l.output_path, v.output_path) AS output_path, coalesce(l.word, v.word) AS word,
+       v.n AS n_previous, l.n AS n_latest, CAST(coalesce(l.n, 0) - coalesce(v.n, 0) AS BIGINT) AS change
+FROM l FULL OUTER JOIN v ON l.output_path = v.output_path AND l.word = v.word
+WHERE l.n IS DISTINCT FROM v.n"""

@@ -136,6 +136,33 @@ def windowed_line_count_stream(
     return run_available(running, checkpoint, batch_writer({out: lambda b: b}))
 
 
+LATE_LINE_SCHEMA = StructType(
+    [StructField("file_id", LongType()), StructField("byte_offset", LongType()), StructField("path", StringType()),
+     StructField("loaded_at", TimestampType()), StructField("delay_seconds", LongType())]
+)
+
+
+def late_line_alert_stream(
+    lines: DataFrame, files: DataFrame, out: str, checkpoint: str, late_after_seconds: int = 86_400,
+    delay: str = DEDUPE_DELAY,
+):
+    """Append an alert for every line first delivered more than ``late_after_seconds`` after its file's upload.
+
+    Re-delivered lines are dropped first, then each line is joined with its
+    file's upload time and path (a stream-static join with the upload
+    metadata); the job keeps no other state.
+    """
+    uploads = files.select("file_id", "path", "uploaded_at")
+    fresh = first_deliveries(lines, delay=delay).select(*LINE_KEY, "loaded_at")
+    delay_micros = F.unix_micros("loaded_at") - F.unix_micros("uploaded_at")
+    alerts = (
+        fresh.join(uploads, "file_id")
+        .where(delay_micros > F.lit(late_after_seconds * 1_000_000))
+        .select(*LINE_KEY, "path", "loaded_at", F.floor(delay_micros / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
+    )
+    return run_available(alerts, checkpoint, batch_writer({out: lambda b: b}), output_mode="append")
+
+
 def paths(root: str, *names: str) -> list[str]:
     """Output folders of one job under ``root``."""
     return [os.path.join(root, n) for n in names]

@@ -70,6 +70,14 @@ def windowed_line_count_watermark(spark: SparkSession, data_dir: str) -> DataFra
     return latest_rows(spark, out, ["window_start", "window_end"], jobs.WINDOW_COUNT_SCHEMA)
 
 
+def streaming_late_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for lines first delivered more than a day after their file was uploaded."""
+    out, ck = jobs.paths(_root(spark, "streaming_late_line_alerts", data_dir), "alerts", "checkpoint")
+    files = read_table(spark, data_dir, "input_files", ["file_id", "path", "uploaded_at"])
+    jobs.late_line_alert_stream(table_stream(spark, data_dir, "text_lines"), files, out, ck)
+    return appended_rows(spark, out, jobs.LATE_LINE_SCHEMA)
+
+
 # The final state of each stream equals a batch computation over the whole table.
 STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL
 
@@ -80,3 +88,11 @@ STREAMING_SALARY_AVERAGE_SQL = f"""WITH {SALARY_RECORDS_CTE}
 SELECT file_id, avg(salary)::DOUBLE AS avg_salary, count(*) AS n_valid FROM records WHERE valid GROUP BY file_id"""
 
 STREAMING_COUNT_FILE_INGEST_SQL = READ_COUNT_FILES_SQL
+
+STREAMING_LATE_LINE_ALERTS_SQL = """WITH first AS (
+  SELECT file_id, byte_offset, min(loaded_at) AS loaded_at FROM text_lines GROUP BY file_id, byte_offset
+)
+SELECT f.file_id, f.byte_offset, i.path, f.loaded_at,
+       CAST(floor((epoch_us(f.loaded_at) - epoch_us(i.uploaded_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM first f JOIN input_files i ON f.file_id = i.file_id
+WHERE epoch_us(f.loaded_at) - epoch_us(i.uploaded_at) > 86400000000"""
