@@ -125,3 +125,18 @@ def test_generic_mean_partials(spark):
     )
     partials = means.mean_partials(df, ["k", "batch"], "v")
     assert rows(means.merge_means(partials, ["k"], out="mean")) == [("x", 3.0), ("y", None)]
+
+
+def test_utc_hours_and_days_ignore_session_zone(spark):
+    import datetime as dt
+
+    from textyard.functions.text import utc_date, utc_hour
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(1767225600_500000,)], "us long").select(F.timestamp_micros("us").alias("t"))
+        got = df.select(F.unix_micros(utc_hour("t")).alias("h"), utc_date("t").alias("d")).first()
+        assert got.h == 1767225600_000000 and got.d == dt.date(2026, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

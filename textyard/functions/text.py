@@ -41,3 +41,18 @@ def whitespace_token_chars(c: str | Column) -> Column:
 def lower_first_char(c: str | Column) -> Column:
     """Lower-case one character on its own and keep the first code point."""
     return F.substring(F.lower(as_column(c)), 1, 1)
+
+
+HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 86_400_000_000
+
+
+def utc_hour(c: str | Column) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    micros = F.unix_micros(as_column(c))
+    return F.timestamp_micros(F.floor(micros / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_column(c)) / F.lit(DAY_MICROS)).cast("int"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textyard.functions.text import utc_hour
 from textyard.functions.tokens import token_count
 from textyard.operators import counts, versions
 from textyard.operators.words import positioned_words, sentence_pieces
@@ -72,7 +73,7 @@ def hourly_line_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Copies of a line hold the same text, so its token count is the same in every copy.
     first = per_line.groupBy(*LINE_KEY).agg(F.min("loaded_at").alias("loaded_at"), F.max("w").alias("w"))
-    return first.groupBy(F.date_trunc("hour", "loaded_at").alias("hour_start")).agg(
+    return first.groupBy(utc_hour("loaded_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("w").cast("long").alias("n_words")
     )
 

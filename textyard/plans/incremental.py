@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from textyard.functions.text import DAY_MICROS, utc_date
 from textyard.operators.words import words
 from textyard.plans.sql import RAW_WS_TOKENS, words_cte
 from textyard.sources.lines import LINE_KEY
@@ -84,14 +85,17 @@ def merge_pending_days(
     logged = merged_days(spark, store).collect()
     done = {r.day for r in logged}
     version = max((r.version for r in logged), default=0)
-    day_col = F.to_date("loaded_at")
+    day_col = utc_date("loaded_at")
     all_days = [r.d for r in text_lines.select(day_col.alias("d")).distinct().orderBy("d").collect()]
     pending = [d for d in all_days if d is not None and d not in done]
+    epoch = dt.date(1970, 1, 1)
     for start in range(0, len(pending), days_per_commit):
         group = pending[start : start + days_per_commit]
-        lo = dt.datetime.combine(group[0], dt.time())
-        hi = dt.datetime.combine(group[-1] + dt.timedelta(days=1), dt.time())
-        window = text_lines.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
+        # A range on the delivery time (UTC micros) lets the scan skip row groups outside the commit.
+        lo = (group[0] - epoch).days * DAY_MICROS
+        hi = ((group[-1] - epoch).days + 1) * DAY_MICROS
+        micros = F.unix_micros("loaded_at")
+        window = text_lines.where((micros >= F.lit(lo)) & (micros < F.lit(hi)))
         batch = window.where(day_col.isin(group))
         seen = None
         if version:
