@@ -103,7 +103,8 @@ def test_byte_order_of_words(spark):
 
 @pytest.mark.parametrize(
     "op", [ranking.longest_word_occurrences, ranking.longest_words, ranking.shortest_words,
-           ranking.longest_lines, ranking.most_common_word_length, ranking.line_with_most_words],
+           ranking.longest_lines, ranking.most_common_word_length, ranking.line_with_most_words,
+           ranking.top_words],
     ids=lambda f: f.__name__,
 )
 def test_grouped_ranking_equals_each_group_alone(spark, op):

@@ -47,15 +47,20 @@ def extreme(df: DataFrame, measure: str, fn: str = "max", by: Sequence[str] = ()
     return out.distinct() if distinct else out
 
 
-def top_distinct_counts(counts: DataFrame, n: int, word: str = "word", count: str = "n") -> DataFrame:
+def top_distinct_counts(
+    counts: DataFrame, n: int, word: str = "word", count: str = "n", by: Sequence[str] = ()
+) -> DataFrame:
     """The ``n`` greatest distinct counts, each with the greatest word (byte order) holding it.
 
-    Returns ``(word, count)`` ordered by count descending; other words that
-    share a count are not returned. One pass over the counts: each task
+    Returns ``(by..., word, count)`` ordered by count descending; other words
+    that share a count are not returned. One pass over the counts: each task
     reduces its words to one row per distinct count before the shuffle, and
-    the final top-n runs over distinct counts only.
+    the final top-n runs over distinct counts only (per ``by`` group).
     """
-    per_count = counts.groupBy(count).agg(F.max(word).alias(word))
+    per_count = counts.groupBy(*by, count).agg(F.max(word).alias(word))
+    if by:
+        top = top_k(per_count, n, [F.desc(count)], by)
+        return top.select(*by, word, count)
     return per_count.orderBy(F.desc(count)).limit(n).select(word, count)
 
 
@@ -101,10 +106,11 @@ def _token_lengths(df: DataFrame, tokenizer: str, col: str, by: Sequence[str]) -
 
 
 def top_words(
-    df: DataFrame, n: int = 3, tokenizer: str = "whitespace_raw", lowercase: bool = False, col: str = "line"
+    df: DataFrame, n: int = 3, tokenizer: str = "whitespace_raw", lowercase: bool = False, col: str = "line",
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """``(word, n)``: the ``n`` greatest distinct word counts, the greatest word for each."""
-    return top_distinct_counts(word_count(df, tokenizer, lowercase, col), n)
+    """``(by..., word, n)``: the ``n`` greatest distinct word counts, the greatest word for each."""
+    return top_distinct_counts(word_count(df, tokenizer, lowercase, col, by), n, by=by)
 
 
 def longest_word_occurrences(
