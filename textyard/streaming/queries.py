@@ -9,7 +9,6 @@ processes rows that arrived since.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
