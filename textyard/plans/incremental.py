@@ -4,7 +4,9 @@ Lines are taken in batches by UTC day of delivery. Each commit merges one or
 more pending days into the stored table and records them in a merge log:
 
 ``<store>/counts/v=<k>``   the word table after commit ``k`` (word, n, last_loaded_at)
-``<store>/lines/v=<k>``    keys of the lines counted by commit ``k``
+``<store>/ledger``         keys of the counted lines with the commit that counted them,
+                           bucketed by key so each commit's check reads buckets in place
+                           and shuffles only its own keys
 ``<store>/log``            one row per merged day with the commit that merged it
 
 A commit writes the new table version and its line keys first and its log
@@ -20,6 +22,7 @@ builds up across commits.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -39,6 +42,24 @@ COUNTS_SCHEMA = StructType(
 LOG_SCHEMA = StructType([StructField("day", DateType()), StructField("version", IntegerType())])
 
 
+LEDGER_BUCKETS = 64
+
+
+def ledger_table(spark: SparkSession, store: str) -> str:
+    """Declare (idempotently) the bucketed key ledger of ``store`` and return its table name.
+
+    The table lives at ``<store>/ledger``; declaring it again in a later
+    session finds the files already written there.
+    """
+    name = "textyard_ledger_" + hashlib.sha1(store.encode("utf-8")).hexdigest()[:12]
+    location = os.path.join(store, "ledger").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (file_id BIGINT, byte_offset BIGINT, v INT) USING parquet "
+        f"CLUSTERED BY (file_id, byte_offset) INTO {LEDGER_BUCKETS} BUCKETS LOCATION '{location}'"
+    )
+    return name
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -89,6 +110,7 @@ def merge_pending_days(
     all_days = [r.d for r in text_lines.select(day_col.alias("d")).distinct().orderBy("d").collect()]
     pending = [d for d in all_days if d is not None and d not in done]
     epoch = dt.date(1970, 1, 1)
+    ledger = ledger_table(spark, store)
     for start in range(0, len(pending), days_per_commit):
         group = pending[start : start + days_per_commit]
         # A range on the delivery time (UTC micros) lets the scan skip row groups outside the commit.
@@ -99,7 +121,7 @@ def merge_pending_days(
         batch = window.where(day_col.isin(group))
         seen = None
         if version:
-            seen = spark.read.parquet(os.path.join(store, "lines")).where(F.col("v") <= version).select(*LINE_KEY)
+            seen = spark.table(ledger).where(F.col("v") <= version).select(*LINE_KEY)
         first = _new_lines(batch, seen).persist()
         current = stored_counts(spark, store, version)
         merged = (
@@ -109,7 +131,7 @@ def merge_pending_days(
         )
         version += 1
         merged.write.mode("overwrite").parquet(os.path.join(store, "counts", f"v={version}"))
-        first.select(*LINE_KEY).write.mode("overwrite").parquet(os.path.join(store, "lines", f"v={version}"))
+        first.select(*LINE_KEY, F.lit(version).alias("v")).write.insertInto(ledger)
         first.unpersist()
         entries = spark.createDataFrame([(d, version) for d in group], LOG_SCHEMA)
         entries.write.mode("append").parquet(os.path.join(store, "log"))
