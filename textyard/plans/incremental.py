@@ -42,10 +42,12 @@ COUNTS_SCHEMA = StructType(
 LOG_SCHEMA = StructType([StructField("day", DateType()), StructField("version", IntegerType())])
 
 
-LEDGER_BUCKETS = 64
+# Buckets of the key ledger; fixed when a store is created. Size it so one
+# bucket of the full ledger (16 bytes per counted line) is a few hundred MB.
+LEDGER_BUCKETS = 16
 
 
-def ledger_table(spark: SparkSession, store: str) -> str:
+def ledger_table(spark: SparkSession, store: str, buckets: int = LEDGER_BUCKETS) -> str:
     """Declare (idempotently) the bucketed key ledger of ``store`` and return its table name.
 
     The table lives at ``<store>/ledger``; declaring it again in a later
@@ -55,7 +57,7 @@ def ledger_table(spark: SparkSession, store: str) -> str:
     location = os.path.join(store, "ledger").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (file_id BIGINT, byte_offset BIGINT, v INT) USING parquet "
-        f"CLUSTERED BY (file_id, byte_offset) INTO {LEDGER_BUCKETS} BUCKETS LOCATION '{location}'"
+        f"CLUSTERED BY (file_id, byte_offset) INTO {int(buckets)} BUCKETS LOCATION '{location}'"
     )
     return name
 
@@ -96,7 +98,8 @@ def _word_delta(first: DataFrame) -> DataFrame:
 
 
 def merge_pending_days(
-    spark: SparkSession, text_lines: DataFrame, store: str, days_per_commit: int = 31
+    spark: SparkSession, text_lines: DataFrame, store: str, days_per_commit: int = 31,
+    ledger_buckets: int = LEDGER_BUCKETS,
 ) -> DataFrame:
     """Merge every not-yet-merged day of ``text_lines`` into the table at ``store``.
 
@@ -110,7 +113,7 @@ def merge_pending_days(
     all_days = [r.d for r in text_lines.select(day_col.alias("d")).distinct().orderBy("d").collect()]
     pending = [d for d in all_days if d is not None and d not in done]
     epoch = dt.date(1970, 1, 1)
-    ledger = ledger_table(spark, store)
+    ledger = ledger_table(spark, store, ledger_buckets)
     for start in range(0, len(pending), days_per_commit):
         group = pending[start : start + days_per_commit]
         # A range on the delivery time (UTC micros) lets the scan skip row groups outside the commit.
@@ -131,7 +134,9 @@ def merge_pending_days(
         )
         version += 1
         merged.write.mode("overwrite").parquet(os.path.join(store, "counts", f"v={version}"))
-        first.select(*LINE_KEY, F.lit(version).alias("v")).write.insertInto(ledger)
+        # Hash the keys the way the table buckets them, so each bucket gets one file per commit.
+        keys = first.select(*LINE_KEY, F.lit(version).alias("v")).repartition(ledger_buckets, *LINE_KEY)
+        keys.write.insertInto(ledger)
         first.unpersist()
         entries = spark.createDataFrame([(d, version) for d in group], LOG_SCHEMA)
         entries.write.mode("append").parquet(os.path.join(store, "log"))
