@@ -71,3 +71,12 @@ def test_to_lines_keeps_other_columns(spark):
 
     df = spark.createDataFrame([(1, "en", "a\nb"), (2, None, "c\r\n")], "doc_id long, lang string, text string")
     assert rows(to_lines(df)) == [(1, "en", 1, "a"), (1, "en", 2, "b"), (2, None, 1, "c")]
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    from textyard.sources.tables import checkpoint_root, state_location
+
+    root = checkpoint_root(spark)
+    assert root
+    a = state_location(spark, "job", "/data/x")
+    assert a.startswith(root) and a == state_location(spark, "job", "/data/x") != state_location(spark, "job", "/data/y")

@@ -41,8 +41,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (the cluster-wide setting) or from the
-    folder set with ``SparkContext.setCheckpointDir``. Jobs that keep state
+    Taken from ``spark.checkpoint.dir`` (the cluster-wide setting), the
+    folder set with ``SparkContext.setCheckpointDir``, or else the default
+    streaming checkpoint root ``spark.sql.streaming.checkpointLocation``. Jobs that keep state
     between runs (streams, incremental merges) need a location every executor
     and every later run can reach, so there is no machine-local fallback.
     """
@@ -52,6 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir
+    stream_dir = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if stream_dir:
+        return stream_dir
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster "
         "(for example with SparkContext.setCheckpointDir)"
