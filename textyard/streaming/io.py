@@ -87,20 +87,34 @@ def run_available(
     checkpoint: str,
     sink: Callable[[DataFrame, int], None],
     output_mode: str = "update",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Process everything available now in micro-batches, then stop.
 
     The checkpoint makes the run resumable: a later call with the same
     checkpoint continues with the input that arrived since.
+
+    A new query keeps its state in ``state_partitions`` partitions (default:
+    the cluster's default parallelism) for the life of its checkpoint; the
+    session's shuffle setting is applied only while the query starts and is
+    restored afterwards. A resumed query keeps the count recorded in its
+    checkpoint.
     """
-    query = (
-        df.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    parts = state_partitions or df.sparkSession.sparkContext.defaultParallelism
+    conf.set("spark.sql.shuffle.partitions", str(int(parts)))
+    try:
+        query = (
+            df.writeStream.outputMode(output_mode)
+            .foreachBatch(sink)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
     return query
 
 
