@@ -21,7 +21,7 @@ from textyard.operators.counts import distinct_word_count
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Join two per-group results on ``by``, treating NULL group values as equal."""
     if not by:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how="left")
+        raise ValueError("join_groups needs at least one group column")
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in by], *[c for c in right.columns if c not in by])
     cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in by]
     joined = left.join(r, cond, how)
