@@ -40,7 +40,9 @@ def extreme(df: DataFrame, measure: str, fn: str = "max", by: Sequence[str] = ()
     agg = {"max": F.max, "min": F.min}[fn]
     best = df.groupBy(*by).agg(agg(measure).alias("_best"))
     if by:
-        cond = [df[c].eqNullSafe(best[c]) for c in by] + [df[measure] == best["_best"]]
+        # Group columns are renamed on the aggregate side so the self-join condition is unambiguous.
+        best = best.select(*[F.col(c).alias(f"_g_{c}") for c in by], "_best")
+        cond = [df[c].eqNullSafe(best[f"_g_{c}"]) for c in by] + [df[measure] == best["_best"]]
         out = df.join(best, cond, "left_semi")
     else:
         out = df.join(F.broadcast(best), df[measure] == best["_best"], "left_semi")
