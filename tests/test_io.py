@@ -80,3 +80,14 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert root
     a = state_location(spark, "job", "/data/x")
     assert a.startswith(root) and a == state_location(spark, "job", "/data/x") != state_location(spark, "job", "/data/y")
+
+
+def test_read_lines_skips_leading_bom_and_hidden_files(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "a.txt"), "wb") as fh:
+        fh.write(b"\xef\xbb\xbfhello\n\xef\xbb\xbfworld\n")
+    for hidden in ("_meta.txt", ".part.crc"):
+        with open(os.path.join(scratch_dir, hidden), "wb") as fh:
+            fh.write(b"not a line of the input\n")
+    got = [r.line for r in read_lines(spark, scratch_dir).collect()]
+    # Only the byte-order mark that opens the file is dropped; one inside it is content.
+    assert got == ["hello", "﻿world"]
