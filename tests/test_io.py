@@ -90,4 +90,4 @@ def test_read_lines_skips_leading_bom_and_hidden_files(spark, scratch_dir):
             fh.write(b"not a line of the input\n")
     got = [r.line for r in read_lines(spark, scratch_dir).collect()]
     # Only the byte-order mark that opens the file is dropped; one inside it is content.
-    assert got == ["hello", "﻿world"]
+    assert got == ["hello", "\ufeffworld"]
