@@ -34,8 +34,9 @@ def current_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of only the current (latest uploaded) version of each text file path."""
     current = versions.current_text_files(read_table(spark, data_dir, "input_files"))
     tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line"])
-    lines = distinct_lines(tl, keep_null=True)
-    return lines.join(current, "file_id").select("path", "file_id", "byte_offset", "line")
+    # Join before de-duplicating, so lines of older versions never reach the de-duplication shuffle.
+    lines = tl.join(current, "file_id").select("path", "file_id", "byte_offset", "line")
+    return lines.distinct()
 
 
 def current_corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
