@@ -41,7 +41,9 @@ def current_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies (lower-cased raw whitespace tokens) over current file versions only."""
-    lines = current_corpus_lines(spark, data_dir).where(F.col("line").isNotNull())
+    current = versions.current_text_files(read_table(spark, data_dir, "input_files")).select("file_id")
+    tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line"])
+    lines = distinct_lines(tl.join(current, "file_id", "left_semi"))
     return counts.word_count(lines)
 
 
