@@ -14,9 +14,15 @@ from textyard.operators import ranking, records, versions
 from textyard.sources.tables import read_table, spread
 
 
-def parsed_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct result lines with their parse: ``(run_id, part, line, valid, word, n)``."""
+def parsed_count_lines(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
+    """Distinct result lines with their parse: ``(run_id, part, line, valid, word, n)``.
+
+    With ``runs`` (a frame with ``run_id``), only those runs' lines are read
+    on, before the de-duplicating shuffle.
+    """
     lines = read_table(spark, data_dir, "count_lines", ["run_id", "part", "line"])
+    if runs is not None:
+        lines = lines.join(runs.select("run_id"), "run_id", "left_semi")
     return records.parse_count_lines(spread(lines, *records.COUNT_KEY))
 
 
@@ -41,7 +47,7 @@ def top_k_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed result lines of the latest successful word-count run of each output folder."""
     runs = versions.current_wordcount_runs(read_table(spark, data_dir, "job_runs"))
-    return parsed_count_lines(spark, data_dir).join(runs, "run_id")
+    return parsed_count_lines(spark, data_dir, runs).join(runs, "run_id")
 
 
 def current_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
