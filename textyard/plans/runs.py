@@ -74,7 +74,9 @@ def words_per_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("rank") == 1, F.col("run_id"))).alias("latest_run"),
         F.max(F.when(F.col("rank") == 2, F.col("run_id"))).alias("previous_run"),
     ).where(F.col("previous_run").isNotNull())
-    per_run = read_count_files(spark, data_dir).groupBy("run_id", "word").agg(F.sum("n").alias("n"))
+    both_runs = pairs.select(F.col("latest_run").alias("run_id")).union(pairs.select(F.col("previous_run").alias("run_id")))
+    accepted = records.accepted_counts(parsed_count_lines(spark, data_dir, both_runs))
+    per_run = accepted.groupBy("run_id", "word").agg(F.sum("n").alias("n"))
     latest = per_run.join(pairs.select("output_path", F.col("latest_run").alias("run_id")), "run_id")
     previous = per_run.join(pairs.select("output_path", F.col("previous_run").alias("run_id")), "run_id")
     both = latest.select("output_path", "word", F.col("n").alias("n_latest")).join(
