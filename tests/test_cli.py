@@ -56,3 +56,15 @@ def test_validation_writes_clean_and_quarantine_tables(spark, sf, scratch_dir):
     bad = spark.read.parquet(os.path.join(out, "quarantine"))
     total = JOBS["salary_record_validation"].outputs["records"](spark, sf).count()
     assert clean.count() == total and bad.count() > 0
+
+
+def test_main_lists_and_runs(spark, sf, scratch_dir, capsys):
+    from textyard.cli import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "word_count" in listed and "streaming_word_count" in listed
+    out = os.path.join(scratch_dir, "sentences")
+    assert main(["run", "sentence_count", "--data", sf, "--out", out]) == 0
+    (line,) = [r.line for r in read_lines(spark, out).collect()]
+    assert line.startswith("Total Sentences\t")
