@@ -127,3 +127,13 @@ def test_late_line_alerts(spark, scratch_dir):
     jobs.late_line_alert_stream(_stream(spark, landing), files, out, ck)
     got = rows(appended_rows(spark, out).select("file_id", "byte_offset", "path", "delay_seconds"))
     assert got == [(1, 9, "/a.txt", 172801), (2, 0, "/b.txt", 172800)]
+
+
+def test_registered_stream_resumes_with_same_result(spark):
+    from tests.conftest import data_root
+    from textyard.streaming import queries
+
+    sf = os.path.join(data_root(), "sf0.001")
+    first = rows(queries.streaming_line_count(spark, sf))
+    again = rows(queries.streaming_line_count(spark, sf))
+    assert first and first == again
