@@ -1,4 +1,4 @@
-"""Jobs over empty tables: counts are 0, means NULL, rankings and quantiles empty."""
+"""Whole-job edge cases: empty tables (counts 0, means NULL, rankings and quantiles empty) and row order."""
 
 from __future__ import annotations
 
@@ -43,3 +43,9 @@ def empty_dir(spark):
 )
 def test_empty_tables(spark, empty_dir, job, expected):
     assert [tuple(r) for r in job(spark, empty_dir).collect()] == expected
+
+
+def test_text_order_histogram_rows_are_ordered(spark):
+    rows = corpus.length_histogram_text_order(spark, os.path.join(data_root(), "sf0.001")).collect()
+    keys = [r.length_key for r in rows]
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8")) and "10" in keys and keys.index("10") < keys.index("2")
