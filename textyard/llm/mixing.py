@@ -11,6 +11,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_RATE = 2.0
 SEED = 17
+BROADCAST_SOURCES = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -68,7 +69,10 @@ def mix_sources(
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     targets = source_targets(docs.select("source", size.alias("size")), weights, share, max_rate)
-    targets = targets.withColumnRenamed("source", "of_source")
+    targets = targets.withColumnRenamed("source", "of_source").checkpoint()
+    if targets.count() <= BROADCAST_SOURCES:
+        # One short row per source; the texts then stay where they are read.
+        targets = F.broadcast(targets)
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
