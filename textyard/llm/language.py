@@ -22,6 +22,7 @@ _BUCKETS = 1 << 16
 _BATCH = 64
 _RIDGE = 1e-2
 _LETTER = re.compile(r"[^\W\d_]")
+_DRAWS = 1 << 40
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -123,11 +124,16 @@ def learn(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     evenly over the languages. Each is reduced to an 8 KB bitmap where it is
     read, so fitting takes the same memory for any corpus.
     """
-    draw = F.xxhash64("doc_id")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "lang", draw.alias("draw"))
+    # Only the lowest draws can be chosen; so a language with very many rows is thinned before it is ordered.
+    counts = labelled.groupBy("lang").count()
+    lowest = F.col("draw") * F.col("count") <= F.lit(float(_DRAWS)) * (2 * sample_rows + 100)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
     chosen = (
-        labelled.withColumn("turn", turn)
+        labelled.join(counts, "lang")
+        .where(lowest)
+        .withColumn("turn", turn)
         .where(F.col("turn") <= sample_rows)
         .orderBy("turn", "draw", "doc_id", "lang")
         .limit(sample_rows)
