@@ -117,11 +117,12 @@ def named_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Dat
     n_words = _count_words(F.col("text"))
     # The space keeps a name at the very start apart from the empty text before it.
     parts = F.split(F.concat(F.lit(" "), "text"), any_name, -1)
-    has = F.col("text").rlike(any_name)
+    has = F.col("has_name")
     places = sum((F.regexp_count("text", F.lit(p)) for p in named.values()), F.lit(0))
     labels = F.array_compact(F.array(*[F.when(F.col("text").rlike(p), F.lit(label)) for label, p in named.items()]))
-    return docs.select(
-        "*",
+    named_docs = docs.withColumn("has_name", F.coalesce(F.col("text").rlike(any_name), F.lit(False)))
+    return named_docs.select(
+        *docs.columns,
         F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"),
         F.when(has, places).otherwise(0).cast("long").alias("n_base"),
         F.when(has, _count_words(parts[0])).cast("long").alias("first_word"),
