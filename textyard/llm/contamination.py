@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textyard.llm.keys import join_documents, text_key
+from textyard.llm.keys import join_documents, row_columns, text_key, whole_row
 from textyard.sources.tables import read_table
 
 #: Word offsets that a seed compares. Whichever 3 of 15 words are replaced, one of the two fits somewhere.
@@ -175,8 +175,8 @@ def find_passages(
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the documents in which :func:`find_passages` found something."""
-    keyed = docs.withColumn("text_key", text_key())
-    return join_documents(keyed, passages, "left_anti").select(*docs.columns)
+    keyed = docs.select(whole_row(), "doc_id", text_key().alias("text_key"))
+    return join_documents(keyed, passages, "left_anti").select(*row_columns(docs))
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,16 @@ def text_key() -> Column:
     return F.xxhash64("text")
 
 
+def whole_row() -> Column:
+    """All columns as one, so that no column of the input can clash with those an operator works with."""
+    return F.struct("*").alias("row")
+
+
+def row_columns(df: DataFrame, *replaced: str) -> list[Column]:
+    """The columns of ``df`` out of :func:`whole_row`, but for those that the result has anew."""
+    return [F.col("row")[c].alias(c) for c in df.columns if c not in replaced]
+
+
 def join_documents(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on ``doc_id`` (NULL equals NULL) and ``text_key``; only the left side's keys stay."""
     other = right.withColumnsRenamed({"doc_id": "right_doc_id", "text_key": "right_text_key"})

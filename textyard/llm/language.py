@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textyard.llm.keys import row_columns, whole_row
 from textyard.sources.tables import read_table
 
 SAMPLE_ROWS = 2_000
@@ -127,11 +128,12 @@ def learn(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "lang", draw.alias("draw"))
     # Only the lowest draws can be chosen; so a language with very many rows is thinned before it is ordered.
-    counts = labelled.groupBy("lang").count()
+    # No more languages than rows fit into the sample, which bounds the counts that are sent to the rows.
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows)
     lowest = F.col("draw") * F.col("count") <= F.lit(float(_DRAWS)) * (2 * sample_rows + 100)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
     chosen = (
-        labelled.join(counts, "lang")
+        labelled.join(F.broadcast(counts), "lang")
         .where(lowest)
         .withColumn("turn", turn)
         .where(F.col("turn") <= sample_rows)
@@ -163,8 +165,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(texts: pd.Series) -> pd.DataFrame:
         return predict(texts.tolist(), shared.value)
 
-    found = docs.withColumn("found", score("text"))
-    return found.select(*[found[c] for c in docs.columns], "found.lang_pred", "found.score")
+    found = docs.select(whole_row(), score("text").alias("found"))
+    return found.select(*row_columns(docs, "lang_pred", "score"), "found.lang_pred", "found.score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

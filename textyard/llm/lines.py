@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textyard.llm.keys import NO_ID, join_documents, text_key
+from textyard.llm.keys import NO_ID, join_documents, row_columns, text_key, whole_row
 from textyard.sources.tables import read_table
 
 MIN_CHARS = 40
@@ -173,11 +173,13 @@ def kept_text(text: Column, keep: Column) -> Column:
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` with shared lines removed from ``text``, plus ``n_lines`` and ``n_dropped``."""
     bitmaps = line_keep_bitmaps(docs.select("doc_id", "text"), min_chars, min_docs).dropDuplicates(["doc_id", "text_key"])
-    text = F.when(F.col("n_dropped") > 0, kept_text(F.col("text"), F.col("keep"))).otherwise(F.col("text"))
+    keyed = docs.select(whole_row(), "doc_id", text_key().alias("text_key"))
+    whole = F.col("row")["text"]
+    text = F.when(F.col("n_dropped") > 0, kept_text(whole, F.col("keep"))).otherwise(whole)
     return (
-        join_documents(docs.withColumn("text_key", text_key()), bitmaps, "inner")
-        .withColumn("text", text)
-        .select(*docs.columns, "n_lines", "n_dropped")
+        join_documents(keyed, bitmaps, "inner")
+        .select(*row_columns(docs, "text", "n_lines", "n_dropped"), text.alias("text"), "n_lines", "n_dropped")
+        .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textyard.llm.keys import row_columns, whole_row
 from textyard.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -75,10 +76,11 @@ def mix_sources(
         targets = F.broadcast(targets)
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
-    return docs.join(targets, docs["source"].eqNullSafe(targets["of_source"])).select(
-        *[docs[c] for c in docs.columns], size.alias("size"), "source_size", "target", copies.alias("copies")
-    )
+    copies = (F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")).cast("int")
+    added = ("size", "source_size", "target", "copies")
+    keyed = docs.select(whole_row(), "source", size.alias("size"), draw.alias("draw"))
+    mixed = keyed.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("copies", copies)
+    return mixed.select(*row_columns(docs, *added), *added)
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

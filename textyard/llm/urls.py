@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textyard.llm.keys import row_columns, whole_row
 from textyard.sources.tables import read_table
 
 #: ``(action, host, path)`` of the crawl's rules.
@@ -47,7 +48,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = DEFAULT) -> Dat
 
     A rule fits its host and all subdomains if the path starts with the rule's
     path. The longest fitting rule wins; of equally long ones ``block`` wins,
-    then the first in code point order. Without a rule the verdict is
+    then the last in code point order. Without a rule the verdict is
     ``default``.
 
     Each URL is expanded into its host suffixes and path prefixes, of those
@@ -80,13 +81,13 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = DEFAULT) -> Dat
         .withColumn("digest", F.explode(F.transform(prefixes, lambda prefix: _digest(F.col("suffix"), prefix))))
         .withColumn("short", F.substring("digest", 1, PREFIX_BYTES))
     )
-    order = F.struct(F.length("rule"), F.col("action") == "block")
+    order = F.struct(F.length("rule"), F.col("action") == "block", "rule")
     fitting = expanded.join(keyed_rules, "short").where(F.col("digest") == F.col("rule_digest"))
-    best = fitting.groupBy(F.concat("host", F.lit("\n"), "path").alias("site")).agg(
-        F.max_by(F.struct("rule", "action"), order).alias("best")
-    )
-    return urls.join(best, F.concat(urls["host"], F.lit("\n"), urls["path"]) == best["site"], "left").select(
-        *[urls[c] for c in urls.columns],
+    site = F.concat("host", F.lit("\n"), "path")
+    best = fitting.groupBy(site.alias("best_site")).agg(F.max_by(F.struct("rule", "action"), order).alias("best"))
+    keyed = urls.select(whole_row(), site.alias("site"))
+    return keyed.join(best, F.col("site") == F.col("best_site"), "left").select(
+        *row_columns(urls, "rule", "verdict"),
         F.col("best.rule").alias("rule"),
         F.coalesce("best.action", F.lit(default)).alias("verdict"),
     )

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textyard.llm.keys import row_columns, whole_row
 from textyard.llm.urls import url_host
 from textyard.sources.tables import read_table
 
@@ -328,8 +329,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
         return wrappers.map(texts)
 
-    keyed = pages.withColumn("wrapper_host", url_host(F.col("url")))
-    wrappers = infer_wrappers(keyed.select(F.col("wrapper_host").alias("host"), "html"))
+    site = url_host(F.col("url"))
+    wrappers = infer_wrappers(pages.select(site.alias("host"), "html"))
     templates = (
         wrappers.where(F.col("pages") >= MIN_PAGES)
         .select("host", F.pandas_udf(constant, "array<long>")("wrapper").alias("template"))
@@ -343,8 +344,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extract(htmls: pd.Series, known: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, () if k is None else k) for h, k in zip(htmls, known)], dtype=object)
 
-    return keyed.join(templates, keyed["wrapper_host"] == templates["host"], "left").select(
-        *[keyed[c] for c in pages.columns], F.pandas_udf(extract, "string")(keyed["html"], "template").alias("text")
+    text = F.pandas_udf(extract, "string")(F.col("row")["html"], F.col("template"))
+    return (
+        pages.select(whole_row(), site.alias("site"))
+        .join(templates, F.col("site") == F.col("host"), "left")
+        .select(*row_columns(pages, "text"), text.alias("text"))
     )
 
 
