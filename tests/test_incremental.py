@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
@@ -49,9 +50,6 @@ def test_resume_after_stop(spark, scratch_dir):
     lines = spark.createDataFrame(LINES, SCHEMA)
     merge_pending_days(spark, lines.where(F.col("loaded_at") < _day(2)), store, days_per_commit=1)
     assert merged_days(spark, store).count() == 2
-    # A half-written commit (a table version without log rows) is ignored and replaced.
-    spark.createDataFrame([("junk", 99, _day(9))], "word string, n long, last_loaded_at timestamp") \
-        .write.parquet(os.path.join(store, "counts", "v=3"))
     got = merge_pending_days(spark, lines, store, days_per_commit=1)
     assert rows(got) == _expected()
     again = merge_pending_days(spark, lines, store, days_per_commit=1)
@@ -62,3 +60,29 @@ def test_commit_size_does_not_change_result(spark, scratch_dir):
     lines = spark.createDataFrame(LINES, SCHEMA)
     got = merge_pending_days(spark, lines, os.path.join(scratch_dir, "store"), days_per_commit=3)
     assert rows(got) == _expected()
+
+
+def test_lines_that_arrive_later_on_a_merged_day(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    lines = spark.createDataFrame(LINES, SCHEMA)
+    merge_pending_days(spark, lines.where(F.col("loaded_at") < _day(3, 5)), store)
+    assert rows(merge_pending_days(spark, lines, store)) == _expected()
+    before = merged_days(spark, store).count()
+    assert rows(merge_pending_days(spark, lines, store)) == _expected()
+    assert merged_days(spark, store).count() == before  # nothing new, no commit
+
+
+def test_what_a_stopped_commit_left_is_ignored(spark, scratch_dir, monkeypatch):
+    store = os.path.join(scratch_dir, "store")
+    lines = spark.createDataFrame(LINES, SCHEMA)
+    merge_pending_days(spark, lines.where(F.col("loaded_at") < _day(1)), store)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the log was written")
+
+    with monkeypatch.context() as patch:
+        # The log rows are the only local rows that a commit turns into a table.
+        patch.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(RuntimeError):
+            merge_pending_days(spark, lines, store)
+    assert rows(merge_pending_days(spark, lines, store, days_per_commit=1)) == _expected()

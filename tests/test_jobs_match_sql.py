@@ -50,29 +50,46 @@ def _sorted(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-@pytest.fixture(scope="module", params=_folders(), ids=lambda p: os.path.basename(p))
-def folder(request):
-    if not os.path.isdir(request.param):
-        pytest.skip(f"no test tables in {request.param}")
+def _connect(folder):
+    """DuckDB with the tables of ``folder``, each a file or a folder of part files."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(request.param, t)}.parquet')")
-    yield request.param, con
-    con.close()
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            parts = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{parts}')")
+    return con
 
 
-@pytest.mark.parametrize("job,sql", _jobs())
-def test_job_matches_sql(spark, folder, job, sql):
-    path, con = folder
-    got = _sorted(job(spark, path).collect())
-    want = _sorted(con.execute(sql).fetchall())
+def _assert_same(got, want):
+    got, want = _sorted(got), _sorted(want)
     assert len(got) == len(want)
-    mismatched = [(g, w) for g, w in zip(got, want) if g != w]
-    for g, w in mismatched:
+    for g, w in ((g, w) for g, w in zip(got, want) if g != w):
         assert len(g) == len(w)
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
                 assert a == pytest.approx(b, rel=1e-9)
             else:
                 assert a == b
+
+
+def assert_same_as_sql(df, sql, folder):
+    """The rows of ``df`` are those of ``sql`` over the tables in ``folder``."""
+    with _connect(folder) as con:
+        _assert_same(df.collect(), con.execute(sql).fetchall())
+
+
+@pytest.fixture(scope="module", params=_folders(), ids=lambda p: os.path.basename(p))
+def folder(request):
+    if not os.path.isdir(request.param):
+        pytest.skip(f"no test tables in {request.param}")
+    con = _connect(request.param)
+    yield request.param, con
+    con.close()
+
+
+@pytest.mark.parametrize("job,sql", _jobs())
+def test_job_matches_sql(spark, folder, job, sql):
+    path, con = folder
+    _assert_same(job(spark, path).collect(), con.execute(sql).fetchall())

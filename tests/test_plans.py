@@ -5,13 +5,15 @@ from __future__ import annotations
 import contextlib
 import io
 import os
-import re
 import tempfile
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from textyard.plans import arrivals, corpus, documents, files, records, runs
+from textyard.sources.lines import join_files
 
 
 @pytest.fixture(scope="module")
@@ -84,13 +86,38 @@ def test_per_file_top_k_limits_before_shuffle(spark, sf):
     assert "WindowGroupLimit" in text
 
 
-def test_small_scan_is_spread_once(spark, sf):
-    # One row group gives one scan task: the lines are hashed on their key
-    # once, and the de-duplication reuses that partitioning.
-    text = plan(corpus.word_count(spark, sf))
-    assert text.count("REPARTITION_BY_NUM") == 1
-    assert len(re.findall(r"Exchange hashpartitioning\(file_id", text)) + text.count("hashpartitioning(file_id") >= 1
-
-
-def test_large_scan_is_not_respread(spark, many_parts):
-    assert "REPARTITION_BY_NUM" not in plan(corpus.word_count(spark, many_parts))
+LAZY_JOBS = [corpus.word_count, runs.current_run_counts, runs.words_per_run_diff, arrivals.current_corpus_lines]
+
+
+@pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda f: f.__name__)
+def test_building_a_query_starts_no_shuffle(spark, sf, job):
+    context = spark.sparkContext
+    group = f"build {job.__name__}"
+    context.setJobGroup(group, group)
+    try:
+        job(spark, sf)
+        tracker = context.statusTracker()
+        stages = [len(tracker.getJobInfo(i).stageIds) for i in tracker.getJobIdsForGroup(group)]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # Reading a table's schema is a job of one stage.
+    assert all(n == 1 for n in stages)
+
+
+def test_lines_of_one_file_are_joined_in_many_tasks(spark):
+    # Made-up lines: one file holds nearly all of them.
+    lines = spark.range(5000).select(
+        F.when(F.col("id") < 4900, 1).otherwise(F.col("id")).alias("file_id"), (F.col("id") * 10).alias("byte_offset")
+    )
+    files = lines.select("file_id").distinct().withColumn("path", F.col("file_id").cast("string"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = join_files(lines, files, chunk_bytes=500).distinct()
+        per_task = joined.where("file_id = 1").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in per_task) == 4900
+    assert len(per_task) == 8 and max(r["count"] for r in per_task) < 1500

@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import lines_df, rows
+from tests.conftest import data_root, lines_df, rows
+from tests.test_jobs_match_sql import assert_same_as_sql
 from textyard.operators import counts
-from textyard.streaming import jobs
-from textyard.streaming.io import appended_rows, landing_stream, latest_rows
+from textyard.streaming import jobs, queries
+from textyard.streaming.io import appended_rows, landing_stream, latest_rows, table_stream
 
 LINE_SCHEMA = "file_id long, byte_offset long, line string, loaded_at timestamp"
 T0 = dt.datetime(2026, 3, 1, 8, 0, 0)
@@ -130,10 +132,56 @@ def test_late_line_alerts(spark, scratch_dir):
 
 
 def test_registered_stream_resumes_with_same_result(spark):
-    from tests.conftest import data_root
-    from textyard.streaming import queries
-
     sf = os.path.join(data_root(), "sf0.001")
     first = rows(queries.streaming_line_count(spark, sf))
     again = rows(queries.streaming_line_count(spark, sf))
     assert first and first == again
+
+
+TABLES = {
+    "streaming_word_count": "text_lines",
+    "streaming_line_count": "text_lines",
+    "streaming_salary_average": "salary_lines",
+    "streaming_count_file_ingest": "count_lines",
+    "streaming_late_line_alerts": "text_lines",
+}
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_any_file_order_and_a_restart_give_the_same_result(spark, scratch_dir, monkeypatch, name):
+    source, table = os.path.join(data_root(), "sf0.001"), TABLES[name]
+    time = "written_at" if table == "count_lines" else "loaded_at"
+    target = os.path.join(scratch_dir, f"{table}.parquet")
+    spark.read.parquet(os.path.join(source, "input_files.parquet")).write.parquet(
+        os.path.join(scratch_dir, "input_files.parquet")
+    )
+    rows_in = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
+    # The newest deliveries come first, one file per micro-batch.
+    parts = rows_in.repartitionByRange(4, F.desc(time))
+    monkeypatch.setattr(queries, "table_stream", lambda *args: table_stream(*args, max_files_per_trigger=1))
+    parts.where(F.spark_partition_id() < 2).write.parquet(target)
+    getattr(queries, name)(spark, scratch_dir)
+    parts.where(F.spark_partition_id() >= 2).write.mode("append").parquet(target)
+    got = getattr(queries, name)(spark, scratch_dir)
+    assert_same_as_sql(got, getattr(queries, f"{name.upper()}_SQL"), scratch_dir)
+
+
+def test_windowed_query_drops_lines_that_were_late_when_they_arrived(spark, scratch_dir):
+    day = dt.timedelta(days=1)
+    files = [(1, T0), (2, T0 + 30 * day), (3, T0 + 60 * day)]
+    spark.createDataFrame(files, "file_id long, uploaded_at timestamp").write.parquet(
+        os.path.join(scratch_dir, "input_files.parquet")
+    )
+    lines = [
+        (1, 0, "kept", T0),
+        (1, 5, "kept", T0 + day),
+        (1, 5, "kept", T0 + day),  # delivered twice
+        (2, 0, "kept", T0 + 30 * day),
+        (3, 0, "kept", T0 + 60 * day),
+        (1, 9, "late: file 2 was seen a month before", T0 + 61 * day),
+    ]
+    spark.createDataFrame(lines, LINE_SCHEMA).repartition(3).write.parquet(os.path.join(scratch_dir, "text_lines.parquet"))
+    want = [(T0, 2), (T0 + 30 * day, 1), (T0 + 60 * day, 1)]
+    for _ in range(2):  # a second run finds nothing new
+        got = queries.windowed_line_count_watermark(spark, scratch_dir)
+        assert rows(got.select("window_start", "n_lines")) == want

@@ -15,4 +15,4 @@ Layout:
 * ``streaming``  - Structured Streaming versions of the ingest and counting jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,10 +2,8 @@
 completeness, arrival rates and late lines.
 
 These read the delivered-lines table together with the upload metadata in
-``input_files``. Metadata joins are written as plain joins on ``file_id``;
-Spark broadcasts the metadata side when its measured size allows and
-otherwise uses a shuffle join, where adaptive execution splits the partition
-of a file that holds a large share of all lines.
+``input_files``. Those joins go by file and chunk of the file, so that a file
+that holds a large share of all lines is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,8 +17,8 @@ from textyard.operators import counts, versions
 from textyard.operators.words import positioned_words, sentence_pieces
 from textyard.plans.corpus import text_lines
 from textyard.plans.sql import LINES_CTE, RAW_WS_TOKENS, WS_TOKENS, fill, words_cte
-from textyard.sources.lines import LINE_KEY, distinct_lines, earliest_deliveries
-from textyard.sources.tables import read_table, spread
+from textyard.sources.lines import LINE_KEY, distinct_lines, earliest_deliveries, join_files
+from textyard.sources.tables import read_table
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -35,15 +33,15 @@ def current_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     current = versions.current_text_files(read_table(spark, data_dir, "input_files"))
     tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line"])
     # Join before de-duplicating, so lines of older versions never reach the de-duplication shuffle.
-    lines = tl.join(current, "file_id").select("path", "file_id", "byte_offset", "line")
-    return lines.distinct()
+    lines = join_files(tl, current).select("path", "file_id", "byte_offset", "line", "chunk")
+    return lines.distinct().drop("chunk")
 
 
 def current_corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies (lower-cased raw whitespace tokens) over current file versions only."""
     current = versions.current_text_files(read_table(spark, data_dir, "input_files")).select("file_id")
     tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line"])
-    lines = distinct_lines(tl.join(current, "file_id", "left_semi"))
+    lines = join_files(tl.where(F.col("line").isNotNull()), current).distinct()
     return counts.word_count(lines)
 
 
@@ -70,7 +68,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_line_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and whitespace tokens delivered per UTC hour, each line at its earliest delivery."""
-    tl = spread(read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line", "loaded_at"]), *LINE_KEY)
+    tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line", "loaded_at"])
     per_line = tl.select(
         *LINE_KEY, "loaded_at", F.coalesce(token_count("line", "whitespace"), F.lit(0)).alias("w")
     )
@@ -88,7 +86,7 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "input_files", ["file_id", "path", "uploaded_at"])
     delay = F.unix_micros("loaded_at") - F.unix_micros("uploaded_at")
     per_file = (
-        first.join(files, "file_id")
+        join_files(first, files)
         .select("file_id", "path", delay.alias("delay"))
         .groupBy("file_id", "path")
         .agg(F.count(F.when(F.col("delay") > DAY_MICROS, F.lit(1))).alias("n_late"), F.max("delay").alias("d"))

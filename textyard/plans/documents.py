@@ -14,11 +14,11 @@ from textyard.operators import approx, counts, means, profiles, ranking
 from textyard.operators.words import words
 from textyard.plans.sql import RAW_LETTER_TOKENS, RAW_WS_TOKENS, SENTENCE_COUNT, WS_TOKENS, fill, words_cte
 from textyard.sources import lines as L
-from textyard.sources.tables import read_table, spread
+from textyard.sources.tables import read_table
 
 
 def _documents(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents", columns), "doc_id")
+    return read_table(spark, data_dir, "documents", columns)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

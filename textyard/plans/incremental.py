@@ -1,19 +1,19 @@
 """A persistent word-count table kept current by merging newly loaded lines.
 
-Lines are taken in batches by UTC day of delivery. Each commit merges one or
-more pending days into the stored table and records them in a merge log:
+Lines are taken by UTC day of delivery. Each commit merges one or more days into
+the stored table:
 
-``<store>/counts/v=<k>``   the word table after commit ``k`` (word, n, last_loaded_at)
-``<store>/ledger``         keys of the counted lines with the commit that counted them,
-                           bucketed by key so each commit's check reads buckets in place
-                           and shuffles only its own keys
-``<store>/log``            one row per merged day with the commit that merged it
+``<store>/counts/<commit>``   the word table after the commit (word, n, last_loaded_at)
+``<store>/ledger-<buckets>``  keys of the counted lines with the commit that counted them,
+                              bucketed by key so each commit's check reads buckets in place
+                              and shuffles only its own keys
+``<store>/log``               one row per merged day with its commit
 
-A commit writes the new table version and its line keys first and its log
-rows last, so the log is the commit point: after a stop, the next run reads
-the log, ignores any half-written version, and resumes at the first unmerged
-day. A line delivered again on a later day is recognised by its key in the
-earlier commits' line keys and is not counted twice.
+Every attempt has a commit id of its own, and its log rows are written last. So
+what a stopped attempt left behind is never read: neither its table nor its line
+keys are in the log. Each run looks at the last merged day again, as lines may
+have arrived on it since. A line that an earlier commit counted is recognised by
+its key and not counted twice.
 
 Every version is read back from storage before the next merge, so no lineage
 builds up across commits.
@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,25 +40,30 @@ from textyard.sources.tables import read_table, state_location
 COUNTS_SCHEMA = StructType(
     [StructField("word", StringType()), StructField("n", LongType()), StructField("last_loaded_at", TimestampType())]
 )
-LOG_SCHEMA = StructType([StructField("day", DateType()), StructField("version", IntegerType())])
-
+LOG_SCHEMA = StructType(
+    [
+        StructField("day", DateType()),
+        StructField("version", IntegerType()),
+        StructField("commit", StringType()),
+        StructField("buckets", IntegerType()),
+    ]
+)
 
-# Buckets of the key ledger; fixed when a store is created. Size it so one
-# bucket of the full ledger (16 bytes per counted line) is a few hundred MB.
-LEDGER_BUCKETS = 16
+# A new store gets one ledger bucket for this many lines: 16 bytes each, and room to grow tenfold.
+LINES_PER_BUCKET = 2_000_000
 
 
-def ledger_table(spark: SparkSession, store: str, buckets: int = LEDGER_BUCKETS) -> str:
+def ledger_table(spark: SparkSession, store: str, buckets: int) -> str:
     """Declare (idempotently) the bucketed key ledger of ``store`` and return its table name.
 
-    The table lives at ``<store>/ledger``; declaring it again in a later
-    session finds the files already written there.
+    Declaring it again in a later session finds the files already written there.
     """
-    name = "textyard_ledger_" + hashlib.sha1(store.encode("utf-8")).hexdigest()[:12]
-    location = os.path.join(store, "ledger").replace("'", "\\'")
+    location = os.path.join(store, f"ledger-{buckets}")
+    name = "textyard_ledger_" + hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
+    quoted = location.replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (file_id BIGINT, byte_offset BIGINT, v INT) USING parquet "
-        f"CLUSTERED BY (file_id, byte_offset) INTO {int(buckets)} BUCKETS LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {name} (file_id BIGINT, byte_offset BIGINT, commit STRING) USING parquet "
+        f"CLUSTERED BY (file_id, byte_offset) INTO {int(buckets)} BUCKETS LOCATION '{quoted}'"
     )
     return name
 
@@ -70,17 +76,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def merged_days(spark: SparkSession, store: str) -> DataFrame:
-    """The merge log: ``(day, version)`` for every merged day."""
+    """The merge log: ``(day, version, commit, buckets)`` for every merged day."""
     return _read_or_empty(spark, os.path.join(store, "log"), LOG_SCHEMA)
 
 
-def stored_counts(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
-    """The word table of commit ``version`` (default: the latest); empty before the first commit."""
-    if version is None:
-        version = merged_days(spark, store).agg(F.max("version")).first()[0]
-    if not version:
+def stored_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The word table of the latest commit; empty before the first."""
+    latest = merged_days(spark, store).agg(F.max_by("commit", "version")).first()[0]
+    return _counts_of(spark, store, latest)
+
+
+def _counts_of(spark: SparkSession, store: str, commit: str | None) -> DataFrame:
+    if commit is None:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.parquet(os.path.join(store, "counts", f"v={version}"))
+    return spark.read.parquet(os.path.join(store, "counts", commit))
 
 
 def _new_lines(lines: DataFrame, seen: DataFrame | None) -> DataFrame:
@@ -99,48 +108,52 @@ def _word_delta(first: DataFrame) -> DataFrame:
 
 def merge_pending_days(
     spark: SparkSession, text_lines: DataFrame, store: str, days_per_commit: int = 31,
-    ledger_buckets: int = LEDGER_BUCKETS,
+    ledger_buckets: int | None = None,
 ) -> DataFrame:
-    """Merge every not-yet-merged day of ``text_lines`` into the table at ``store``.
+    """Merge the lines of ``text_lines`` delivered since the last run into the table at ``store``.
 
-    ``days_per_commit`` days are merged per commit (their order is kept:
-    earlier days commit first). Returns the current table.
+    ``days_per_commit`` days are merged per commit, earlier days first.
+    ``ledger_buckets`` holds for a new store; by default it follows from the
+    number of lines. Returns the current table.
     """
     logged = merged_days(spark, store).collect()
+    newest = max(logged, key=lambda r: r.version, default=None)
+    version, commit = (newest.version, newest.commit) if newest else (0, None)
+    buckets = newest.buckets if newest else ledger_buckets or 16 + text_lines.count() // LINES_PER_BUCKET
     done = {r.day for r in logged}
-    version = max((r.version for r in logged), default=0)
-    day_col = utc_date("loaded_at")
-    all_days = [r.d for r in text_lines.select(day_col.alias("d")).distinct().orderBy("d").collect()]
-    pending = [d for d in all_days if d is not None and d not in done]
+    last_day = max(done, default=None)
+    all_days = [r.d for r in text_lines.select(utc_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+    pending = [d for d in all_days if d is not None and (d not in done or d == last_day)]
     epoch = dt.date(1970, 1, 1)
-    ledger = ledger_table(spark, store, ledger_buckets)
+    ledger = ledger_table(spark, store, buckets)
     for start in range(0, len(pending), days_per_commit):
         group = pending[start : start + days_per_commit]
-        # A range on the delivery time (UTC micros) lets the scan skip row groups outside the commit.
-        lo = (group[0] - epoch).days * DAY_MICROS
-        hi = ((group[-1] - epoch).days + 1) * DAY_MICROS
-        micros = F.unix_micros("loaded_at")
-        window = text_lines.where((micros >= F.lit(lo)) & (micros < F.lit(hi)))
-        batch = window.where(day_col.isin(group))
+        # Bounds on the column itself reach the scan, which skips row groups outside of them.
+        lo, hi = (F.timestamp_micros(F.lit((d - epoch).days * DAY_MICROS)) for d in (group[0], group[-1] + dt.timedelta(1)))
+        batch = text_lines.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
         seen = None
-        if version:
-            seen = spark.table(ledger).where(F.col("v") <= version).select(*LINE_KEY)
-        first = _new_lines(batch, seen).persist()
-        current = stored_counts(spark, store, version)
+        if commit:
+            # One short id per commit.
+            commits = merged_days(spark, store).select("commit").distinct()
+            seen = spark.table(ledger).join(F.broadcast(commits), "commit", "left_semi").select(*LINE_KEY)
+        first = _new_lines(batch.where(utc_date("loaded_at").isin(group)), seen).persist()
+        if done.issuperset(group) and first.isEmpty():
+            first.unpersist()
+            continue
         merged = (
-            current.unionByName(_word_delta(first))
+            _counts_of(spark, store, commit).unionByName(_word_delta(first))
             .groupBy("word")
             .agg(F.sum("n").cast("long").alias("n"), F.max("last_loaded_at").alias("last_loaded_at"))
         )
-        version += 1
-        merged.write.mode("overwrite").parquet(os.path.join(store, "counts", f"v={version}"))
+        version, commit = version + 1, uuid.uuid4().hex
+        merged.write.parquet(os.path.join(store, "counts", commit))
         # Hash the keys the way the table buckets them, so each bucket gets one file per commit.
-        keys = first.select(*LINE_KEY, F.lit(version).alias("v")).repartition(ledger_buckets, *LINE_KEY)
+        keys = first.select(*LINE_KEY, F.lit(commit).alias("commit")).repartition(buckets, *LINE_KEY)
         keys.write.insertInto(ledger)
         first.unpersist()
-        entries = spark.createDataFrame([(d, version) for d in group], LOG_SCHEMA)
-        entries.write.mode("append").parquet(os.path.join(store, "log"))
-    return stored_counts(spark, store, version)
+        entries = spark.createDataFrame([(d, version, commit, buckets) for d in group], LOG_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(os.path.join(store, "log"))
+    return _counts_of(spark, store, commit)
 
 
 def incremental_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

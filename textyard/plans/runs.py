@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.operators import ranking, records, versions
-from textyard.sources.tables import read_table, spread
+from textyard.sources.tables import read_table
 
 
 def parsed_count_lines(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def parsed_count_lines(spark: SparkSession, data_dir: str, runs: DataFrame | Non
     lines = read_table(spark, data_dir, "count_lines", ["run_id", "part", "line"])
     if runs is not None:
         lines = lines.join(runs.select("run_id"), "run_id", "left_semi")
-    return records.parse_count_lines(spread(lines, *records.COUNT_KEY))
+    return records.parse_count_lines(lines)
 
 
 def read_count_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from textyard.sources.files import kv_lines, read_counts, read_lines, write_kv
 from textyard.sources.lines import LINE_KEY, distinct_lines, document_lines, earliest_deliveries, to_lines
-from textyard.sources.tables import checkpoint_root, read_table, spread, state_location, table_path
+from textyard.sources.tables import checkpoint_root, read_table, state_location, table_path
 
 __all__ = [
     "LINE_KEY",
@@ -14,7 +14,6 @@ __all__ = [
     "read_counts",
     "read_lines",
     "read_table",
-    "spread",
     "state_location",
     "table_path",
     "to_lines",

@@ -34,6 +34,23 @@ def distinct_lines(text_lines: DataFrame, *measures: Column, keep_null: bool = F
     return df.select(*cols).distinct()
 
 
+# Bytes of a file whose lines are joined in one place.
+CHUNK_BYTES = 32 << 20
+
+
+def join_files(text_lines: DataFrame, files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Lines with the columns of their file in ``files``, and the ``chunk`` of the file they lie in.
+
+    A file can hold a large share of all lines. The join is therefore on the
+    file and its chunk of ``chunk_bytes``, with the file's row repeated for
+    each chunk that has lines. Keep ``chunk`` among the keys of a following
+    aggregation to reuse the join's partitioning.
+    """
+    chunk = F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).alias("chunk")
+    chunks = text_lines.select("file_id", chunk).distinct().join(files, "file_id")
+    return text_lines.select("*", chunk).join(chunks, ["file_id", "chunk"])
+
+
 def earliest_deliveries(text_lines: DataFrame) -> DataFrame:
     """One row per ``(file_id, byte_offset)`` at its earliest delivery time, NULL lines kept."""
     return text_lines.groupBy(*LINE_KEY, "line").agg(F.min("loaded_at").alias("loaded_at"))

@@ -21,45 +21,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by one task; every
-    expression evaluated before the first shuffle would then run on one core.
-    This adds a hash exchange on ``keys`` (round-robin without keys) only in
-    that case: a large table with many row groups is left untouched, so
-    nothing extra is shuffled at scale. Hashing on the key a later
-    aggregation groups by lets that aggregation reuse the partitioning.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (the cluster-wide setting), the
-    folder set with ``SparkContext.setCheckpointDir``, or else the default
-    streaming checkpoint root ``spark.sql.streaming.checkpointLocation``. Jobs that keep state
-    between runs (streams, incremental merges) need a location every executor
-    and every later run can reach, so there is no machine-local fallback.
+    Taken from ``spark.checkpoint.dir`` or else from the default streaming
+    checkpoint root ``spark.sql.streaming.checkpointLocation``. Jobs that keep
+    state between runs need a location that every executor and every later
+    session finds again, so neither a machine-local folder nor the folder that
+    Spark makes anew for each context will do.
     """
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir
-    stream_dir = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if stream_dir:
-        return stream_dir
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by the cluster "
-        "(for example with SparkContext.setCheckpointDir)"
-    )
+    for root in (
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None),
+        spark.conf.get("spark.sql.streaming.checkpointLocation", None),
+    ):
+        if root:
+            return root
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
 
 def state_location(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -14,15 +14,17 @@ lose nor double rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 BATCH_COL = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def landing_stream(
@@ -41,6 +43,28 @@ def landing_stream(
     return reader.parquet(folder)
 
 
+def arrivals(table: DataFrame, time: str, landing: str, days: int) -> Iterator[str]:
+    """Write the rows of ``table`` into new folders under ``landing`` in the order of ``time``.
+
+    Yields after each folder of up to ``days`` days, so that the caller can
+    process it as one arrival. A later call goes on after the newest row that
+    has landed.
+    """
+    spark = table.sparkSession
+    at = F.unix_micros(time)
+    landed = _read_or_empty(spark, os.path.join(landing, "*"), table.schema).agg(F.max(at)).first()[0]
+    waiting = table if landed is None else table.where(F.col(time) > F.timestamp_micros(F.lit(landed)))
+    first, last = waiting.agg(F.min(at), F.max(at)).first()
+    width = days * 86_400_000_000
+    while first is not None and first <= last:
+        end = first - first % width + width
+        period = (F.col(time) >= F.timestamp_micros(F.lit(first))) & (F.col(time) < F.timestamp_micros(F.lit(end)))
+        folder = os.path.join(landing, str(first))
+        table.where(period).write.mode("overwrite").parquet(folder)
+        yield folder
+        first = end
+
+
 # Files taken per micro-batch when a table folder holds many part files.
 MAX_FILES_PER_TRIGGER = 1000
 
@@ -96,14 +120,16 @@ def run_available(
 
     A new query keeps its state in ``state_partitions`` partitions (default:
     the cluster's default parallelism) for the life of its checkpoint; the
-    session's shuffle setting is applied only while the query starts and is
-    restored afterwards. A resumed query keeps the count recorded in its
+    session's shuffle and state store settings are changed only while the query
+    starts and are restored afterwards. A resumed query keeps the count recorded in its
     checkpoint.
     """
     conf = df.sparkSession.conf
-    before = conf.get("spark.sql.shuffle.partitions")
     parts = state_partitions or df.sparkSession.sparkContext.defaultParallelism
-    conf.set("spark.sql.shuffle.partitions", str(int(parts)))
+    settings = {"spark.sql.shuffle.partitions": str(int(parts)), STATE_STORE: ROCKSDB}
+    before = {key: conf.get(key) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, value)
     try:
         query = (
             df.writeStream.outputMode(output_mode)
@@ -114,18 +140,23 @@ def run_available(
         )
         query.awaitTermination()
     finally:
-        conf.set("spark.sql.shuffle.partitions", before)
+        for key, value in before.items():
+            conf.set(key, value)
     return query
 
 
-def _read_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        if schema is None:
-            raise
-        # No micro-batch has written yet: the table is empty.
-        return spark.createDataFrame([], StructType(list(schema.fields)).add(BATCH_COL, "int"))
+        return spark.createDataFrame([], schema)
+
+
+def _read_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    if schema is None:
+        return spark.read.parquet(path)
+    # Before the first micro-batch has written, the table is empty.
+    return _read_or_empty(spark, path, StructType(list(schema.fields)).add(BATCH_COL, IntegerType()))
 
 
 def appended_rows(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -3,11 +3,9 @@
 Each job takes a streaming DataFrame of delivered rows (in arrival order),
 de-duplicates re-delivered rows, and keeps its result current in micro-batches.
 
-De-duplication uses an event-time watermark on the delivery time: copies of a
-row are exact copies, so they carry the same delivery time, and the
-de-duplication state only needs to remember keys for ``dedupe_delay`` behind
-the newest delivery seen. State therefore stays bounded however long the
-stream runs.
+De-duplication remembers the key of every row seen, so results do not depend on
+the order in which files are read or on how late a copy comes. That state grows
+by one key per row; it is kept in RocksDB, on the executors' disks.
 
 Results are published through change-log tables (see ``textyard.streaming.io``):
 aggregations run in update mode and each micro-batch writes the rows it
@@ -27,8 +25,6 @@ from textyard.operators import counts
 from textyard.streaming.io import batch_writer, run_available
 from textyard.sources.lines import LINE_KEY
 
-DEDUPE_DELAY = "1 day"
-
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
 LINE_COUNT_SCHEMA = StructType(
     [StructField("file_id", LongType()), StructField("n_lines", LongType()), StructField("last_loaded_at", TimestampType())]
@@ -46,35 +42,35 @@ COUNT_ROW_SCHEMA = StructType(
 )
 
 
-def first_deliveries(stream: DataFrame, keys=LINE_KEY, time: str = "loaded_at", delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop re-delivered rows: each key passes once, at its first delivery."""
-    return stream.withWatermark(time, delay).dropDuplicatesWithinWatermark(list(keys))
+def first_deliveries(stream: DataFrame, keys=LINE_KEY) -> DataFrame:
+    """Drop re-delivered rows: each key passes once, whatever the order and time of its copies."""
+    return stream.dropDuplicates(list(keys))
 
 
-def word_count_stream(lines: DataFrame, out: str, checkpoint: str, delay: str = DEDUPE_DELAY):
+def word_count_stream(lines: DataFrame, out: str, checkpoint: str):
     """Keep lower-cased raw whitespace token counts current; publish changed words per batch."""
-    fresh = first_deliveries(lines, delay=delay).where(F.col("line").isNotNull())
+    fresh = first_deliveries(lines).where(F.col("line").isNotNull())
     running = counts.word_count(fresh)
     return run_available(running, checkpoint, batch_writer({out: lambda b: b}))
 
 
-def line_count_stream(lines: DataFrame, out: str, checkpoint: str, delay: str = DEDUPE_DELAY):
+def line_count_stream(lines: DataFrame, out: str, checkpoint: str):
     """Keep per-file distinct line counts and latest delivery time current."""
-    fresh = first_deliveries(lines, delay=delay)
+    fresh = first_deliveries(lines)
     running = fresh.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.max("loaded_at").alias("last_loaded_at")
     )
     return run_available(running, checkpoint, batch_writer({out: lambda b: b}))
 
 
-def salary_stream(records: DataFrame, partials: str, quarantine: str, checkpoint: str, delay: str = DEDUPE_DELAY):
+def salary_stream(records: DataFrame, partials: str, quarantine: str, checkpoint: str):
     """Validate record lines as they arrive.
 
     Each micro-batch writes per-file ``(total, n)`` partials of its valid
     salaries and its invalid lines (with their position) to a quarantine
     table. Merging the partials gives the running mean of every file.
     """
-    fresh = first_deliveries(records, delay=delay).select(
+    fresh = first_deliveries(records).select(
         *LINE_KEY, "line", salary_fields("line").alias("f")
     )
 
@@ -92,10 +88,10 @@ def salary_stream(records: DataFrame, partials: str, quarantine: str, checkpoint
     return run_available(fresh, checkpoint, sink, output_mode="append")
 
 
-def count_file_stream(count_lines: DataFrame, accepted: str, rejected: str, checkpoint: str, delay: str = DEDUPE_DELAY):
+def count_file_stream(count_lines: DataFrame, accepted: str, rejected: str, checkpoint: str):
     """Parse word-count result lines as they are written; append accepted rows and quarantine the rest."""
     keys = ["run_id", "part", "line"]
-    fresh = first_deliveries(count_lines, keys=keys, time="written_at", delay=delay).select(
+    fresh = first_deliveries(count_lines, keys=keys).select(
         *keys, count_line_fields("line").alias("f")
     )
 
@@ -143,8 +139,7 @@ LATE_LINE_SCHEMA = StructType(
 
 
 def late_line_alert_stream(
-    lines: DataFrame, files: DataFrame, out: str, checkpoint: str, late_after_seconds: int = 86_400,
-    delay: str = DEDUPE_DELAY,
+    lines: DataFrame, files: DataFrame, out: str, checkpoint: str, late_after_seconds: int = 86_400
 ):
     """Append an alert for every line first delivered more than ``late_after_seconds`` after its file's upload.
 
@@ -153,7 +148,7 @@ def late_line_alert_stream(
     metadata); the job keeps no other state.
     """
     uploads = files.select("file_id", "path", "uploaded_at")
-    fresh = first_deliveries(lines, delay=delay).select(*LINE_KEY, "loaded_at")
+    fresh = first_deliveries(lines).select(*LINE_KEY, "loaded_at")
     delay_micros = F.unix_micros("loaded_at") - F.unix_micros("uploaded_at")
     alerts = (
         fresh.join(uploads, "file_id")

@@ -9,16 +9,20 @@ processes rows that arrived since.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textyard.operators.means import merge_means
 from textyard.plans.corpus import WORD_COUNT_SQL
 from textyard.plans.records import SALARY_RECORDS_CTE
 from textyard.plans.runs import READ_COUNT_FILES_SQL
+from textyard.sources.lines import LINE_KEY
 from textyard.sources.tables import read_table, state_location
 from textyard.streaming import jobs
-from textyard.streaming.io import appended_rows, latest_rows, table_stream
+from textyard.streaming.io import appended_rows, arrivals, landing_stream, latest_rows, table_stream
+
+DAYS_PER_ARRIVAL = 28
 
 
 def _root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -46,9 +50,8 @@ def streaming_salary_average(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     jobs.salary_stream(table_stream(spark, data_dir, "salary_lines"), partials, quarantine, ck)
     parts = appended_rows(spark, partials, jobs.SALARY_PARTIAL_SCHEMA)
-    means = merge_means(parts, ["file_id"], out="avg_salary")
-    n_valid = parts.groupBy("file_id").agg(F.sum("n").cast("long").alias("n_valid"))
-    return means.join(n_valid, "file_id").where(F.col("n_valid") > 0)
+    merged = parts.groupBy("file_id").agg(F.sum("total").alias("total"), F.sum("n").cast("long").alias("n_valid"))
+    return merged.where("n_valid > 0").select("file_id", (F.col("total") / F.col("n_valid")).alias("avg_salary"), "n_valid")
 
 
 def streaming_count_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +64,20 @@ def streaming_count_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def windowed_line_count_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly line counts by upload time, lines behind a one-day watermark dropped."""
-    out, ck = jobs.paths(_root(spark, "windowed_line_count", data_dir), "windows", "checkpoint")
+    """Hourly line counts by upload time, lines behind a one-day watermark dropped.
+
+    A table holds the deliveries of a long time, in no order. So its lines are
+    handed to the stream by delivery time, ``DAYS_PER_ARRIVAL`` days a
+    micro-batch, and a line is late if it was late then.
+    """
+    landing, out, ck = jobs.paths(
+        _root(spark, "windowed_line_count", data_dir), "landing", "windows", "checkpoint"
+    )
     files = read_table(spark, data_dir, "input_files", ["file_id", "uploaded_at"])
-    jobs.windowed_line_count_stream(table_stream(spark, data_dir, "text_lines"), files, out, ck)
+    lines = read_table(spark, data_dir, "text_lines", [*LINE_KEY, "loaded_at"])
+    for _ in arrivals(lines, "loaded_at", landing, DAYS_PER_ARRIVAL):
+        stream = landing_stream(spark, os.path.join(landing, "*"), lines.schema)
+        jobs.windowed_line_count_stream(stream, files, out, ck)
     return latest_rows(spark, out, ["window_start", "window_end"], jobs.WINDOW_COUNT_SCHEMA)
 
 
