@@ -54,7 +54,8 @@ def test_validation_writes_clean_and_quarantine_tables(spark, sf, scratch_dir):
     JOBS["salary_record_validation"].write(spark, sf, out, None)
     clean = spark.read.parquet(os.path.join(out, "records"))
     bad = spark.read.parquet(os.path.join(out, "quarantine"))
-    total = JOBS["salary_record_validation"].outputs["records"](spark, sf).count()
+    job = JOBS["salary_record_validation"]
+    total = job.outputs["records"](job.plan(spark, sf)).count()
     assert clean.count() == total and bad.count() > 0
 
 
@@ -68,3 +69,28 @@ def test_main_lists_and_runs(spark, sf, scratch_dir, capsys):
     assert main(["run", "sentence_count", "--data", sf, "--out", out]) == 0
     (line,) = [r.line for r in read_lines(spark, out).collect()]
     assert line.startswith("Total Sentences\t")
+
+
+def test_text_folder_is_counted_then_ranked(spark, scratch_dir):
+    from textyard.cli import main
+
+    text, counted, ranked, lines = (os.path.join(scratch_dir, x) for x in ("text", "counts", "top", "lines"))
+    os.makedirs(text)
+    for name, body in {"a.txt": "b a\nB\r\na b", "b.txt": "c\n\n", "_skipped": "d d d d"}.items():
+        with open(os.path.join(text, name), "w", encoding="utf-8", newline="") as file:
+            file.write(body)
+    assert main(["run", "word_count", "--text", text, "--out", counted]) == 0
+    assert main(["top", "--counts", counted, "--out", ranked]) == 0
+    assert [r.line for r in read_lines(spark, ranked).collect()] == ["b\t3", "a\t2", "\t1", "c\t1"]
+    assert main(["run", "line_count", "--text", os.path.join(text, "a.txt"), "--out", lines, "--label", "n"]) == 0
+    assert [r.line for r in read_lines(spark, lines).collect()] == ["n\t3"]
+
+
+def test_saved_partials_are_merged(spark, sf, scratch_dir):
+    from textyard.cli import main
+    from textyard.plans import corpus
+
+    saved, out = (os.path.join(scratch_dir, x) for x in ("saved", "means"))
+    assert main(["run", "word_length_partials", "--data", sf, "--out", saved]) == 0
+    assert main(["merge", "--partials", os.path.join(saved, "partials"), "--out", out]) == 0
+    assert read_lines(spark, out).count() == corpus.merge_mean_partials(spark, sf).count()

@@ -1,9 +1,14 @@
 """Command-line job runner.
 
     python -m textyard list
-    python -m textyard run JOB --data DIR --out DIR [--label TEXT]
-
-``--data`` is the folder holding the input tables (``<table>.parquet``).
+    python -m textyard run JOB (--data DIR | --text PATH) --out DIR [--label TEXT]
+    python -m textyard top --counts DIR --out DIR
+    python -m textyard merge --partials DIR... --out DIR
+
+``--data`` is the folder holding the input tables (``<table>.parquet``);
+``--text`` runs a job over text lines on plain text files instead. ``top`` ranks
+the words that an earlier ``word_count`` saved, ``merge`` combines the tables
+that ``word_length_partials`` saved.
 Statistic jobs write ``key<TAB>value`` text lines into ``--out``, which must
 not exist yet: the job fails before writing anything if it does. Table jobs
 write one Parquet table per output under ``--out`` (clean rows and, where a
@@ -16,12 +21,13 @@ import argparse
 import os
 import sys
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textyard.plans import arrivals, corpus, documents, estimates, files, incremental, records, runs
+from textyard.operators.records import accepted_counts, rejected_counts
+from textyard.plans import arrivals, corpus, documents, estimates, files, folders, incremental, records, runs
 from textyard.sources.files import write_kv
 from textyard.streaming import queries as streams
 
@@ -48,21 +54,29 @@ class KV:
 
 @dataclass(frozen=True)
 class Tables:
-    """A job writing one or more Parquet tables under the output folder."""
+    """A job writing one or more Parquet tables under the output folder.
+
+    Several tables are cut from one ``plan``, which runs once for all of them.
+    """
 
-    outputs: dict[str, Plan] = field(default_factory=dict)
+    plan: Plan
+    outputs: dict[str, Callable[[DataFrame], DataFrame]]
 
     def write(self, spark: SparkSession, data: str, out: str, label: str | None) -> None:
-        for name, plan in self.outputs.items():
-            plan(spark, data).write.mode("errorifexists").parquet(os.path.join(out, name))
+        result = self.plan(spark, data)
+        if len(self.outputs) > 1:
+            result = result.persist()
+        for name, cut in self.outputs.items():
+            cut(result).write.mode("errorifexists").parquet(os.path.join(out, name))
+        result.unpersist()
 
 
-def _valid_salaries(spark: SparkSession, data: str) -> DataFrame:
-    return records.valid_and_rejected(records.salary_records(spark, data, keep_line=True))[0]
+def _whole(df: DataFrame) -> DataFrame:
+    return df
 
 
-def _rejected_salaries(spark: SparkSession, data: str) -> DataFrame:
-    return records.valid_and_rejected(records.salary_records(spark, data, keep_line=True))[1]
+def _salary_records(spark: SparkSession, data: str) -> DataFrame:
+    return records.salary_records(spark, data, keep_line=True)
 
 
 JOBS: dict[str, KV | Tables] = {
@@ -94,13 +108,20 @@ JOBS: dict[str, KV | Tables] = {
     "length_histogram_text_order": KV(
         corpus.length_histogram_text_order, "length_key", "n", single_file=True, order_by=("length_key",)
     ),
-    "read_count_files": Tables({"counts": runs.read_count_files, "rejected": runs.rejected_count_lines}),
-    "current_run_counts": Tables({"counts": runs.current_run_counts, "rejected": runs.current_run_rejects}),
-    "word_length_partials": Tables({"partials": corpus.word_length_partials}),
-    "salary_record_validation": Tables({"records": _valid_salaries, "quarantine": _rejected_salaries}),
-    "line_tokens": Tables({"tokens": arrivals.line_tokens}),
-    "dedupe_delivered_lines": Tables({"lines": arrivals.dedupe_delivered_lines}),
-    "current_corpus_lines": Tables({"lines": arrivals.current_corpus_lines}),
+    "read_count_files": Tables(
+        runs.parsed_count_lines, {"counts": accepted_counts, "rejected": rejected_counts}
+    ),
+    "current_run_counts": Tables(
+        runs.current_run_lines, {"counts": runs.current_counts, "rejected": runs.current_rejects}
+    ),
+    "word_length_partials": Tables(corpus.word_length_partials, {"partials": _whole}),
+    "salary_record_validation": Tables(
+        _salary_records,
+        {"records": lambda df: records.valid_and_rejected(df)[0], "quarantine": lambda df: records.valid_and_rejected(df)[1]},
+    ),
+    "line_tokens": Tables(arrivals.line_tokens, {"tokens": _whole}),
+    "dedupe_delivered_lines": Tables(arrivals.dedupe_delivered_lines, {"lines": _whole}),
+    "current_corpus_lines": Tables(arrivals.current_corpus_lines, {"lines": _whole}),
 }
 
 # Jobs whose result is a table of its own; written as Parquet under the output folder.
@@ -143,7 +164,7 @@ for _name, _plan in {
     "streaming_count_file_ingest": streams.streaming_count_file_ingest,
     "windowed_line_count_watermark": streams.windowed_line_count_watermark,
 }.items():
-    JOBS[_name] = Tables({"result": _plan})
+    JOBS[_name] = Tables(_plan, {"result": _whole})
 
 
 def session(app: str = "textyard") -> SparkSession:
@@ -163,15 +184,32 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
-    run.add_argument("--data", required=True, help="folder holding the input tables")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder holding the input tables")
+    source.add_argument("--text", help="text file or folder, for jobs over text lines")
     run.add_argument("--out", required=True, help="new output folder")
     run.add_argument("--label", help="key printed beside a single-number result")
+    top = sub.add_parser("top", help="rank the words of a saved word count")
+    top.add_argument("--counts", required=True, help="output folder of an earlier word count")
+    top.add_argument("--out", required=True, help="new output folder")
+    merge = sub.add_parser("merge", help="mean word length per initial from saved partials")
+    merge.add_argument("--partials", required=True, nargs="+", help="partials tables of earlier runs")
+    merge.add_argument("--out", required=True, help="new output folder")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             print(name)
         return 0
-    JOBS[args.job].write(session(f"textyard {args.job}"), args.data, args.out, args.label)
+    if args.command == "top":
+        best = folders.top_saved_words(session("textyard top"), args.counts)
+        write_kv(best, args.out, "word", "n", single_file=True, order_by=[F.col("rank")])
+        return 0
+    if args.command == "merge":
+        write_kv(folders.merge_saved_partials(session("textyard merge"), *args.partials), args.out, "initial", "avg_length")
+        return 0
+    spark = session(f"textyard {args.job}")
+    data = args.data or folders.load_text(spark, args.text)
+    JOBS[args.job].write(spark, data, args.out, args.label)
     return 0
 
 

@@ -50,14 +50,24 @@ def current_run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_count_lines(spark, data_dir, runs).join(runs, "run_id")
 
 
+def current_counts(lines: DataFrame) -> DataFrame:
+    """The accepted ones of :func:`current_run_lines`."""
+    return lines.where("valid").select("output_path", "run_id", "word", "n")
+
+
+def current_rejects(lines: DataFrame) -> DataFrame:
+    """The rejected ones of :func:`current_run_lines`."""
+    return lines.where("NOT valid").select("output_path", "run_id", "part", "line")
+
+
 def current_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(output_path, run_id, word, n)`` of the current run of each output folder."""
-    return current_run_lines(spark, data_dir).where("valid").select("output_path", "run_id", "word", "n")
+    return current_counts(current_run_lines(spark, data_dir))
 
 
 def current_run_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of the current runs: rejected lines with run, part and raw text."""
-    return current_run_lines(spark, data_dir).where("NOT valid").select("output_path", "run_id", "part", "line")
+    return current_rejects(current_run_lines(spark, data_dir))
 
 
 def words_per_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
