@@ -4,11 +4,13 @@
     python -m textyard run JOB (--data DIR | --text PATH) --out DIR [--label TEXT]
     python -m textyard top --counts DIR --out DIR
     python -m textyard merge --partials DIR... --out DIR
+    python -m textyard refresh --data DIR --table DIR
 
 ``--data`` is the folder holding the input tables (``<table>.parquet``);
 ``--text`` runs a job over text lines on plain text files instead. ``top`` ranks
 the words that an earlier ``word_count`` saved, ``merge`` combines the tables
-that ``word_length_partials`` saved.
+that ``word_length_partials`` saved, and ``refresh`` keeps the lines of the
+current file versions as a table.
 Statistic jobs write ``key<TAB>value`` text lines into ``--out``, which must
 not exist yet: the job fails before writing anything if it does. Table jobs
 write one Parquet table per output under ``--out`` (clean rows and, where a
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.operators.records import accepted_counts, rejected_counts
-from textyard.plans import arrivals, corpus, documents, estimates, files, folders, incremental, records, runs
+from textyard.plans import arrivals, corpus, current, documents, estimates, files, folders, incremental, records, runs
 from textyard.sources.files import write_kv
 from textyard.streaming import queries as streams
 
@@ -115,6 +117,8 @@ JOBS: dict[str, KV | Tables] = {
         runs.current_run_lines, {"counts": runs.current_counts, "rejected": runs.current_rejects}
     ),
     "word_length_partials": Tables(corpus.word_length_partials, {"partials": _whole}),
+    "current_salaries": Tables(records.current_salaries, {"salaries": _whole}),
+    "stale_outputs": Tables(runs.stale_outputs, {"outputs": _whole}),
     "salary_record_validation": Tables(
         _salary_records,
         {"records": lambda df: records.valid_and_rejected(df)[0], "quarantine": lambda df: records.valid_and_rejected(df)[1]},
@@ -195,6 +199,9 @@ def main(argv: list[str] | None = None) -> int:
     merge = sub.add_parser("merge", help="mean word length per initial from saved partials")
     merge.add_argument("--partials", required=True, nargs="+", help="partials tables of earlier runs")
     merge.add_argument("--out", required=True, help="new output folder")
+    refresh = sub.add_parser("refresh", help="bring a stored table of the current corpus up to date")
+    refresh.add_argument("--data", required=True, help="folder holding the input tables")
+    refresh.add_argument("--table", required=True, help="folder of the stored table, new or existing")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
@@ -207,6 +214,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "merge":
         write_kv(folders.merge_saved_partials(session("textyard merge"), *args.partials), args.out, "initial", "avg_length")
         return 0
+    if args.command == "refresh":
+        current.refresh_current_corpus(session("textyard refresh"), args.data, args.table)
+        return 0
     spark = session(f"textyard {args.job}")
     data = args.data or folders.load_text(spark, args.text)
     JOBS[args.job].write(spark, data, args.out, args.label)

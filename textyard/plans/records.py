@@ -6,13 +6,13 @@ Each line is validated where it is read; the de-duplicating shuffle on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textyard.functions.records import salary_fields
+from textyard.functions.records import salary_fields, strip_control
 from textyard.operators import approx, means
 from textyard.operators.profiles import join_groups
-from textyard.sources.lines import LINE_KEY
+from textyard.sources.lines import LINE_KEY, distinct_lines, join_files
 from textyard.sources.tables import read_table
 
 
@@ -111,3 +111,37 @@ SELECT r.file_id, f.path, avg(CASE WHEN valid THEN salary END)::DOUBLE AS avg_sa
        count(*) FILTER (WHERE valid) AS n_valid, count(*) FILTER (WHERE NOT valid) AS n_rejected
 FROM records r LEFT JOIN input_files f ON r.file_id = f.file_id
 GROUP BY r.file_id, f.path"""
+
+
+def current_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest valid salary of each name, the one recorded before it, and the number of its records.
+
+    Records are ordered by their file's upload, then by file and position. Only
+    the last two of a name are ever sorted, however many it has.
+    """
+    lines = read_table(spark, data_dir, "salary_lines", ["file_id", "byte_offset", "line"])
+    files = read_table(spark, data_dir, "input_files", ["file_id", "uploaded_at"])
+    named = (
+        join_files(distinct_lines(lines), files)
+        .select("file_id", "byte_offset", "uploaded_at", salary_fields("line").alias("f"))
+        .where("f.valid")
+        .select("file_id", "byte_offset", "uploaded_at", strip_control("f.name").alias("name"), "f.salary")
+        .where(F.col("name") != "")
+    )
+    newest = Window.partitionBy("name").orderBy(F.desc("uploaded_at"), F.desc("file_id"), F.desc("byte_offset"))
+    last_two = named.withColumn("age", F.row_number().over(newest)).where("age <= 2")
+    latest = last_two.groupBy("name").agg(
+        F.max(F.when(F.col("age") == 1, F.col("salary"))).alias("salary"),
+        F.max(F.when(F.col("age") == 2, F.col("salary"))).alias("previous_salary"),
+    )
+    return latest.join(named.groupBy("name").agg(F.count("*").alias("n_records")), "name")
+
+
+CURRENT_SALARIES_SQL = f"""WITH {SALARY_RECORDS_CTE}, named AS (
+  SELECT r.file_id, byte_offset, uploaded_at, salary, {_STRIP.format(x='name')} AS name
+  FROM records r JOIN input_files USING (file_id) WHERE valid
+), ranked AS (
+  SELECT name, salary, lag(salary) OVER w AS previous_salary, row_number() OVER w AS i, count(*) OVER (PARTITION BY name) AS n
+  FROM named WHERE name <> '' WINDOW w AS (PARTITION BY name ORDER BY uploaded_at, file_id, byte_offset)
+)
+SELECT name, salary, previous_salary, n AS n_records FROM ranked WHERE i = n"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.operators import ranking, records, versions
+from textyard.sources.lines import join_files
 from textyard.sources.tables import read_table
 
 
@@ -170,3 +171,50 @@ SELECT coalesce(l.output_path, v.output_path) AS output_path, coalesce(l.word, v
        v.n AS n_previous, l.n AS n_latest, CAST(coalesce(l.n, 0) - coalesce(v.n, 0) AS BIGINT) AS change
 FROM l FULL OUTER JOIN v ON l.output_path = v.output_path AND l.word = v.word
 WHERE l.n IS DISTINCT FROM v.n"""
+
+
+def stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output folders whose input gained lines after their latest successful run.
+
+    A run's input is every current file at or below its ``input_path``. Files
+    are matched by their parent folders, so paths are joined on equality.
+    """
+    runs = read_table(spark, data_dir, "job_runs").where(F.col("status") == "SUCCEEDED")
+    latest = versions.latest_per_key(runs, "output_path", "submitted_at", "run_id").select("run_id")
+    latest = runs.join(latest, "run_id").select("output_path", "run_id", "input_path", "submitted_at")
+    files = versions.latest_per_key(read_table(spark, data_dir, "input_files"), "path", "uploaded_at", "file_id")
+    parts = F.split("path", "/")
+    folders = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    inputs = files.select("file_id", F.explode(folders).alias("input_path")).join(latest, "input_path")
+    first_needed = inputs.groupBy("file_id").agg(F.min("submitted_at").alias("since"))
+
+    def new_lines(table: str) -> DataFrame:
+        lines = read_table(spark, data_dir, table, ["file_id", "byte_offset", "loaded_at"])
+        late = join_files(lines, first_needed).where("loaded_at > since")
+        # Copies of a line are exact, so they have one loading time.
+        per_line = late.select("file_id", "byte_offset", "chunk", "loaded_at").distinct()
+        return per_line.groupBy("file_id", "loaded_at").agg(F.count("*").alias("n"))
+
+    found = new_lines("text_lines").unionAll(new_lines("salary_lines")).join(inputs, "file_id")
+    per_file = found.where("loaded_at > submitted_at").groupBy("output_path", "run_id", "file_id").agg(
+        F.sum("n").alias("n"), F.max("loaded_at").alias("last")
+    )
+    return per_file.groupBy("output_path", "run_id").agg(
+        F.sum("n").alias("n_new_lines"), F.count("*").alias("n_files"), F.max("last").alias("last_loaded_at")
+    )
+
+
+STALE_OUTPUTS_SQL = """WITH latest AS (
+  SELECT output_path, arg_max(struct_pack(run_id, input_path, submitted_at), struct_pack(submitted_at, run_id)) AS r
+  FROM job_runs WHERE status = 'SUCCEEDED' GROUP BY output_path
+), files AS (
+  SELECT path, arg_max(file_id, struct_pack(uploaded_at, file_id)) AS file_id FROM input_files GROUP BY path
+), new_lines AS (
+  SELECT DISTINCT 't' AS kind, file_id, byte_offset, loaded_at FROM text_lines
+  UNION ALL SELECT DISTINCT 's', file_id, byte_offset, loaded_at FROM salary_lines
+)
+SELECT output_path, r.run_id AS run_id, count(*) AS n_new_lines, count(DISTINCT n.file_id) AS n_files,
+       max(loaded_at) AS last_loaded_at
+FROM latest JOIN files ON path = r.input_path OR starts_with(path, r.input_path || '/')
+JOIN new_lines n ON n.file_id = files.file_id AND n.loaded_at > r.submitted_at
+GROUP BY output_path, r.run_id"""

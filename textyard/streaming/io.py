@@ -14,6 +14,7 @@ lose nor double rows.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,8 @@ def arrivals(table: DataFrame, time: str, landing: str, days: int) -> Iterator[s
     while first is not None and first <= last:
         end = first - first % width + width
         period = (F.col(time) >= F.timestamp_micros(F.lit(first))) & (F.col(time) < F.timestamp_micros(F.lit(end)))
-        folder = os.path.join(landing, str(first))
-        table.where(period).write.mode("overwrite").parquet(folder)
+        folder = os.path.join(landing, f"{first}-{uuid.uuid4().hex}")
+        table.where(period).write.parquet(folder)
         yield folder
         first = end
 
