@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.llm.components import connected_components
-from textyard.llm.keys import row_columns, whole_row
+from textyard.llm.keys import row_columns, text_key, whole_row
 from textyard.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -123,9 +123,9 @@ def near_duplicates(
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id represents its component; exact repeats of a row leave one."""
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    keyed = docs.select(whole_row(), "doc_id", "text")
+    keyed = docs.select(whole_row(), "doc_id", text_key().alias("text_key"))
     found = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return found.dropDuplicates(["doc_id", "text"]).select(*row_columns(docs))
+    return found.dropDuplicates(["doc_id", "text_key"]).select(*row_columns(docs))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
