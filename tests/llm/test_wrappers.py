@@ -13,11 +13,11 @@ ARTICLE = """<html><head><title>No</title><style>p{}</style><script>x="</p><arti
 
 
 def test_article_without_what_surrounds_it():
-    assert main_text(ARTICLE) == "A & B\nFirst boldly on now\nSecond <p> one\nx\ny"
+    assert main_text(ARTICLE) == "A & B\n\nFirst boldly on now\n\nSecond <p> one\n\nx\n\ny"
     for empty in (None, "", "<p>", "<nav>Menu</nav>", "<!-- never closed <p>x"):
         assert main_text(empty) == ""
     assert main_text('plain <a title="a > b">text</a> &eacute; <b') == "plain text é <b"
-    assert len(main_text("<article>" + "<p>word</p>" * 50_000)) == 50_000 * 5 - 1
+    assert len(main_text("<article>" + "<p>word</p>" * 50_000)) == 50_000 * 6 - 2
     assert main_text("<div>" * 3_000 + "deep") == "deep"
 
 
@@ -41,7 +41,7 @@ def test_template_texts_of_a_host_are_left_out(spark):
     pages = spark.createDataFrame(rows, "url string, html string, id int, host string").repartition(5)
     found = extract_text(pages)
     assert found.columns == [*pages.columns, "text"]
-    want = {i: f"Story {i}\nmore {i}" for i in range(40)} | {-1: "Our Site\nStory x\nmore x", -2: "", -3: ""}
+    want = {i: f"Story {i}\n\nmore {i}" for i in range(40)} | {-1: "Our Site\n\nStory x\n\nmore x", -2: "", -3: ""}
     # The empty page of the host makes its every text optional, so it is left out here.
     got = {r.id: r.text for r in extract_text(pages.where("id != -3")).collect()}
     assert got == {i: t for i, t in want.items() if i != -3}

@@ -294,7 +294,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str | None, template: Iterable[int] = ()) -> str:
-    """The article of a page, one line per text block.
+    """The article of a page, its text blocks set apart by empty lines.
 
     Without an article or main element, it is what stands outside of menus,
     headers, footers, sidebars, notices, adverts, forms and comments, minus
@@ -311,7 +311,7 @@ def main_text(html: str | None, template: Iterable[int] = ()) -> str:
             and not (b.linked and b.path and b.path[-1].startswith("li"))
             and not (known and xxhash.xxh3_64_intdigest(b.text) >> 1 in known)
         ]
-    return "\n".join(texts)
+    return "\n\n".join(texts)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
