@@ -10,10 +10,10 @@ import duckdb
 import pytest
 
 from tests.conftest import data_root
-from textyard.plans import arrivals, corpus, documents, files, incremental, records, runs
+from textyard.plans import arrivals, corpus, documents, files, history, incremental, records, runs
 from textyard.streaming import queries as streams
 
-MODULES = [corpus, records, runs, arrivals, files, documents, incremental, streams]
+MODULES = [corpus, records, runs, arrivals, files, documents, history, incremental, streams]
 TABLES = ["text_lines", "salary_lines", "count_lines", "job_runs", "input_files", "documents"]
 
 

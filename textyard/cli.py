@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.operators.records import accepted_counts, rejected_counts
-from textyard.plans import arrivals, corpus, current, documents, estimates, files, folders, incremental, records, runs
+from textyard.plans import arrivals, corpus, current, documents, estimates, files, folders, history, incremental, records, runs
 from textyard.sources.files import write_kv
 from textyard.streaming import queries as streams
 
@@ -38,7 +38,11 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 @dataclass(frozen=True)
 class KV:
-    """A statistic written as ``key<TAB>value`` lines."""
+    """A statistic written as ``key<TAB>value`` lines.
+
+    With a ``quarantine`` of the input that was left out, the lines go to
+    ``counts`` and that table to ``quarantine`` under the output folder.
+    """
 
     plan: Plan
     key: str | None
@@ -46,12 +50,16 @@ class KV:
     label: str | None = None
     single_file: bool = False
     order_by: tuple[str, ...] = ()
+    quarantine: Plan | None = None
 
     def write(self, spark: SparkSession, data: str, out: str, label: str | None) -> None:
         df = self.plan(spark, data)
         key: str | Column = F.lit(label or self.label) if self.key is None else self.key
         order = [F.col(c) for c in self.order_by] or None
-        write_kv(df, out, key, self.value, single_file=self.single_file, order_by=order)
+        folder = os.path.join(out, "counts") if self.quarantine else out
+        write_kv(df, folder, key, self.value, single_file=self.single_file, order_by=order)
+        if self.quarantine:
+            self.quarantine(spark, data).write.parquet(os.path.join(out, "quarantine"))
 
 
 @dataclass(frozen=True)
@@ -110,6 +118,9 @@ JOBS: dict[str, KV | Tables] = {
     "length_histogram_text_order": KV(
         corpus.length_histogram_text_order, "length_key", "n", single_file=True, order_by=("length_key",)
     ),
+    "publish_verified_word_counts": KV(
+        arrivals.publish_verified_word_counts, "word", "n", quarantine=arrivals.broken_versions
+    ),
     "read_count_files": Tables(
         runs.parsed_count_lines, {"counts": accepted_counts, "rejected": rejected_counts}
     ),
@@ -140,6 +151,11 @@ for _name, _plan in {
     "current_corpus_word_count": arrivals.current_corpus_word_count,
     "word_count_by_file": files.word_count_by_file,
     "character_frequency_by_file": files.character_frequency_by_file,
+    "word_count_run_audit": runs.word_count_run_audit,
+    "word_relevance_by_file": arrivals.word_relevance_by_file,
+    "file_version_changes": history.file_version_changes,
+    "corpus_size_history": history.corpus_size_history,
+    "word_length_trend": history.word_length_trend,
     "words_per_run_diff": runs.words_per_run_diff,
     "streaming_late_line_alerts": streams.streaming_late_line_alerts,
     "top_words_per_file": files.top_words_per_file,

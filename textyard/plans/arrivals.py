@@ -16,7 +16,7 @@ from textyard.functions.tokens import token_count
 from textyard.operators import counts, versions
 from textyard.operators.words import positioned_words, sentence_pieces
 from textyard.plans.corpus import text_lines
-from textyard.plans.sql import LINES_CTE, RAW_WS_TOKENS, WS_TOKENS, fill, words_cte
+from textyard.plans.sql import LINES_CTE, NO_PUNCT_TOKENS, RAW_WS_TOKENS, WS_TOKENS, fill, words_cte
 from textyard.sources.lines import LINE_KEY, distinct_lines, earliest_deliveries, join_files
 from textyard.sources.tables import read_table
 
@@ -66,6 +66,46 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("complete", F.col("end_byte") == F.col("size_bytes"))
 
 
+def broken_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of text file versions whose load broke off: ``(path, file_id, size_bytes, end)``."""
+    broken = load_reconciliation(spark, data_dir).where("NOT complete")
+    return broken.select("path", "file_id", "size_bytes", F.col("end_byte").alias("end"))
+
+
+def publish_verified_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts over the newest version of each text file that is not known to be broken.
+
+    ``n_files`` is the number of files that hold the word. A path of which every
+    version is broken adds nothing.
+    """
+    broken = broken_versions(spark, data_dir).select("file_id")
+    sound = read_table(spark, data_dir, "input_files").join(broken, "file_id", "left_anti")
+    chosen = versions.current_text_files(sound).select("file_id")
+    tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line"])
+    lines = join_files(tl.where(F.col("line").isNotNull()), chosen).distinct()
+    per_file = counts.word_count(lines, by=["file_id"])
+    return per_file.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("n_files"))
+
+
+def word_relevance_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How typical each word is of each current text file: term frequency times inverse file frequency.
+
+    Words are compared without punctuation and case. A word that every file
+    holds scores 0.
+    """
+    current = versions.current_text_files(read_table(spark, data_dir, "input_files")).select("file_id")
+    tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line"])
+    lines = join_files(tl.where(F.col("line").isNotNull()), current).distinct()
+    per_file = counts.word_count(lines, "no_punct", by=["file_id"])
+    sizes = per_file.groupBy("file_id").agg(F.sum("n").alias("size"))
+    spread = per_file.groupBy("word").agg(F.count("*").alias("n_files"))
+    files = sizes.agg(F.count("*")).scalar()
+    score = F.col("n") / F.col("size") * F.ln(files / F.col("n_files"))
+    return per_file.join(sizes, "file_id").join(spread, "word").select(
+        "file_id", "word", "n", "n_files", score.alias("score")
+    )
+
+
 def hourly_line_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and whitespace tokens delivered per UTC hour, each line at its earliest delivery."""
     tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line", "loaded_at"])
@@ -145,6 +185,27 @@ FROM input_files f LEFT JOIN per_file p ON f.file_id = p.file_id
 LEFT JOIN last_line ll ON f.file_id = ll.file_id
 WHERE f.kind = 'text'"""
 
+PUBLISH_VERIFIED_WORD_COUNTS_SQL = f"""WITH r AS ({LOAD_RECONCILIATION_SQL}),
+cur AS (
+  SELECT path, arg_max(file_id, (uploaded_at, file_id)) AS file_id FROM input_files
+  WHERE kind = 'text' AND file_id NOT IN (SELECT file_id FROM r WHERE NOT complete) GROUP BY path
+), lines AS (
+  SELECT file_id, byte_offset, any_value(line) AS line FROM text_lines
+  WHERE line IS NOT NULL AND file_id IN (SELECT file_id FROM cur) GROUP BY 1, 2
+), {words_cte(RAW_WS_TOKENS, True, keep='file_id')}
+SELECT word, count(*) AS n, count(DISTINCT file_id) AS n_files FROM words GROUP BY word"""
+
+WORD_RELEVANCE_BY_FILE_SQL = f"""WITH {CURRENT_FILES_CTE},
+lines AS (
+  SELECT file_id, byte_offset, any_value(line) AS line FROM text_lines
+  WHERE line IS NOT NULL AND file_id IN (SELECT file_id FROM cur) GROUP BY 1, 2
+), {words_cte(NO_PUNCT_TOKENS, True, keep='file_id')},
+w AS (SELECT file_id, word, count(*) AS n FROM words GROUP BY 1, 2)
+SELECT file_id, word, n, count(*) OVER (PARTITION BY word) AS n_files,
+       n / sum(n) OVER (PARTITION BY file_id)
+         * ln((SELECT count(DISTINCT file_id) FROM w) / count(*) OVER (PARTITION BY word)) AS score
+FROM w"""
+
 HOURLY_LINE_ARRIVALS_SQL = f"""WITH {FIRST_DELIVERY_CTE}
 SELECT date_trunc('hour', loaded_at) AS hour_start, count(*) AS n_lines,
        CAST(coalesce(sum(len({fill(WS_TOKENS, 'line')})), 0) AS BIGINT) AS n_words

@@ -99,6 +99,37 @@ def words_per_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def word_count_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults in the output of every word-count run, whatever its status.
+
+    Per run: part files without a line, distinct words, rejected lines, counts
+    below zero and words on more than one line. A run without output has zeros.
+    """
+    runs = read_table(spark, data_dir, "job_runs", ["run_id", "job_name", "status", "reducers"])
+    runs = runs.where("job_name = 'wordcount'").drop("job_name")
+    ids = runs.select("run_id").distinct()
+    per_word = parsed_count_lines(spark, data_dir, ids).groupBy("run_id", "valid", "word").agg(
+        F.count("*").alias("lines"), F.count(F.when(F.col("n") < 0, 1)).alias("negative")
+    )
+    found = per_word.groupBy("run_id").agg(
+        F.count(F.when(F.col("valid"), 1)).alias("n_words"),
+        F.sum(F.when(~F.col("valid"), F.col("lines"))).alias("n_rejected"),
+        F.sum("negative").alias("n_negative"),
+        F.count(F.when(F.col("valid") & (F.col("lines") > 1), 1)).alias("n_repeated"),
+    )
+    number = F.regexp_extract("part", r"^part-r-(\d{5,9})$", 1).try_cast("int")
+    parts = read_table(spark, data_dir, "count_lines", ["run_id", "part"]).distinct().join(runs, "run_id")
+    expected = (number < F.col("reducers")) & (F.col("part") == F.format_string("part-r-%05d", number))
+    present = parts.where(expected).groupBy("run_id").agg(F.count_distinct("part").alias("present"))
+    missing = F.coalesce("reducers", F.lit(0)) - F.coalesce("present", F.lit(0))
+    return runs.join(present, "run_id", "left").join(found, "run_id", "left").select(
+        "run_id",
+        "status",
+        missing.cast("long").alias("n_missing_parts"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_words", "n_rejected", "n_negative", "n_repeated")],
+    )
+
+
 def merged_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One total per word over the current runs, and how many runs list it."""
     return records.merge_run_counts(current_run_counts(spark, data_dir))
@@ -140,6 +171,22 @@ SELECT run_id, CAST(rank AS INTEGER) AS rank, word, n FROM ranked WHERE rank <=
 CURRENT_RUN_COUNTS_SQL = f"""WITH {PARSED_CTE}, {CURRENT_RUNS_CTE}
 SELECT c.output_path, a.run_id, a.word, a.n FROM accepted a JOIN cur c ON a.run_id = c.run_id"""
 
+WORD_COUNT_RUN_AUDIT_SQL = f"""WITH {PARSED_CTE},
+runs AS (SELECT run_id, status, reducers FROM job_runs WHERE job_name = 'wordcount'),
+wanted AS (
+  SELECT run_id, 'part-r-' || CASE WHEN i < 100000 THEN lpad(CAST(i AS VARCHAR), 5, '0') ELSE CAST(i AS VARCHAR) END AS part
+  FROM (SELECT run_id, unnest(generate_series(0, reducers - 1)) AS i FROM runs)
+), missing AS (
+  SELECT run_id, count(*) AS n FROM wanted ANTI JOIN count_lines USING (run_id, part) GROUP BY run_id
+), words AS (SELECT run_id, word, count(*) AS k FROM accepted GROUP BY run_id, word),
+w AS (SELECT run_id, count(*) AS n_words, count(*) FILTER (WHERE k > 1) AS n_repeated FROM words GROUP BY run_id),
+neg AS (SELECT run_id, count(*) AS n FROM accepted WHERE n < 0 GROUP BY run_id),
+rej AS (SELECT run_id, count(*) AS n FROM parsed WHERE (m AND n0 IS NOT NULL) IS NOT TRUE GROUP BY run_id)
+SELECT r.run_id, r.status, coalesce(missing.n, 0) AS n_missing_parts, coalesce(w.n_words, 0) AS n_words,
+       coalesce(rej.n, 0) AS n_rejected, coalesce(neg.n, 0) AS n_negative, coalesce(w.n_repeated, 0) AS n_repeated
+FROM runs r LEFT JOIN missing ON missing.run_id = r.run_id LEFT JOIN w ON w.run_id = r.run_id
+LEFT JOIN neg ON neg.run_id = r.run_id LEFT JOIN rej ON rej.run_id = r.run_id"""
+
 MERGED_WORD_TOTALS_SQL = f"""WITH {PARSED_CTE}, {CURRENT_RUNS_CTE}
 SELECT a.word, CAST(sum(a.n) AS BIGINT) AS n, count(DISTINCT a.run_id) AS runs
 FROM accepted a JOIN cur c ON a.run_id = c.run_id GROUP BY a.word"""
