@@ -16,7 +16,7 @@ from tests.conftest import data_root, lines_df, rows
 from tests.test_jobs_match_sql import assert_same_as_sql
 from textyard.operators import counts
 from textyard.streaming import jobs, queries
-from textyard.streaming.io import appended_rows, landing_stream, latest_rows, table_stream
+from textyard.streaming.io import appended_rows, fold_batches, landing_stream, latest_rows, table_stream
 
 LINE_SCHEMA = "file_id long, byte_offset long, line string, loaded_at timestamp"
 T0 = dt.datetime(2026, 3, 1, 8, 0, 0)
@@ -53,6 +53,18 @@ def test_word_count_survives_restart_and_redelivery(spark, scratch_dir):
     assert rows(latest_rows(spark, out, ["word"])) == [("", 1), ("cat", 3), ("dog", 1), ("the", 2)]
 
 
+def test_folded_batches_are_not_read_again(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "counts")
+    for batch, (word, n) in enumerate([("a", 1), ("b", 1), ("a", 2), ("c", 1)]):
+        spark.createDataFrame([(word, n)], "word string, n long").write.parquet(f"{out}/batch_id={batch}")
+        fold_batches(spark, out, ["word"], every=3)
+    assert rows(latest_rows(spark, out, ["word"])) == [("a", 2), ("b", 1), ("c", 1)]
+    # A row slipped into a folded batch would show if that batch were still read.
+    spark.createDataFrame([("unread", 1)], "word string, n long").write.mode("append").parquet(f"{out}/batch_id=0")
+    spark.createDataFrame([("b", 5)], "word string, n long").write.parquet(f"{out}/batch_id=4")
+    assert rows(latest_rows(spark, out, ["word"])) == [("a", 2), ("b", 5), ("c", 1)]
+
+
 def test_line_count_stream(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     out, ck = jobs.paths(scratch_dir, "counts", "checkpoint")

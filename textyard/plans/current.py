@@ -10,31 +10,23 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.operators.versions import current_text_files
 from textyard.sources.lines import LINE_KEY, join_files
-from textyard.sources.tables import read_table
+from textyard.sources.tables import read_or_empty, read_table
 
 BUCKETS = 256
 _LOG = "bucket int, version string, refresh int"
 _LINES = "path string, file_id long, byte_offset long, line string, n_lines long, version string, bucket int"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _stored(spark: SparkSession, table: str) -> DataFrame:
-    log = _read(spark, os.path.join(table, "log"), _LOG)
+    log = read_or_empty(spark, os.path.join(table, "log"), _LOG)
     valid = log.groupBy("bucket").agg(F.max_by("version", "refresh").alias("version"))
     # One short row per bucket.
-    return _read(spark, os.path.join(table, "lines"), _LINES).join(F.broadcast(valid), ["bucket", "version"], "left_semi")
+    return read_or_empty(spark, os.path.join(table, "lines"), _LINES).join(F.broadcast(valid), ["bucket", "version"], "left_semi")
 
 
 def read_current_corpus(spark: SparkSession, table: str) -> DataFrame:
@@ -65,7 +57,7 @@ def refresh_current_corpus(spark: SparkSession, data_dir: str, table: str, bucke
     version = uuid.uuid4().hex
     both = text.select(*columns).unionByName(heads.select(*columns)).withColumn("version", F.lit(version))
     both.write.mode("append").partitionBy("version", "bucket").parquet(os.path.join(table, "lines"))
-    last = _read(spark, os.path.join(table, "log"), _LOG).agg(F.max("refresh")).first()[0] or 0
+    last = read_or_empty(spark, os.path.join(table, "log"), _LOG).agg(F.max("refresh")).first()[0] or 0
     entries = spark.createDataFrame([(b, version, last + 1) for b in written], _LOG)
     entries.coalesce(1).write.mode("append").parquet(os.path.join(table, "log"))
     return written

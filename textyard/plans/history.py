@@ -7,7 +7,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from textyard.functions.tokens import token_count
 from textyard.operators.means import word_length_partials
 from textyard.plans.sql import LINES_CTE, WS_TOKENS, fill, words_cte
 from textyard.sources.lines import LINE_KEY, distinct_lines, join_files
-from textyard.sources.tables import read_table, state_location
+from textyard.sources.tables import read_or_empty, read_table, state_location
 
 
 def _by_upload() -> WindowSpec:
@@ -114,18 +113,11 @@ _PARTIALS = "month date, initial string, total long, n long, run string"
 _LOG = "month date, run string, seq long"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def stored_word_lengths(spark: SparkSession, store: str) -> DataFrame:
     """``(month, initial, total, n)``: the stored sums and counts of token lengths."""
-    log = _read(spark, os.path.join(store, "log"), _LOG)
+    log = read_or_empty(spark, os.path.join(store, "log"), _LOG)
     valid = log.groupBy("month").agg(F.max_by("run", "seq").alias("run"))
-    partials = _read(spark, os.path.join(store, "partials"), _PARTIALS)
+    partials = read_or_empty(spark, os.path.join(store, "partials"), _PARTIALS)
     # One short row per month.
     return partials.join(F.broadcast(valid), ["month", "run"], "left_semi").drop("run")
 
@@ -137,7 +129,7 @@ def store_word_lengths(spark: SparkSession, text_lines: DataFrame, store: str) -
     text of earlier months is not read. A month counts once it is in the log,
     which is written last, so a stopped run leaves nothing that is read.
     """
-    log = _read(spark, os.path.join(store, "log"), _LOG)
+    log = read_or_empty(spark, os.path.join(store, "log"), _LOG)
     newest, seq = log.agg(F.max("month"), F.coalesce(F.max("seq"), F.lit(0))).first()
     lines = text_lines.where("line IS NOT NULL AND loaded_at IS NOT NULL")
     if newest is not None:
@@ -147,7 +139,7 @@ def store_word_lengths(spark: SparkSession, text_lines: DataFrame, store: str) -
     run = uuid.uuid4().hex
     partials = word_length_partials(distinct_lines(lines, month, F.col("line")), ["month"])
     partials.withColumn("run", F.lit(run)).write.mode("append").parquet(os.path.join(store, "partials"))
-    written = _read(spark, os.path.join(store, "partials"), _PARTIALS).where(F.col("run") == run)
+    written = read_or_empty(spark, os.path.join(store, "partials"), _PARTIALS).where(F.col("run") == run)
     entries = written.select("month", "run").distinct().withColumn("seq", F.lit(seq + 1).cast("long"))
     entries.coalesce(1).write.mode("append").parquet(os.path.join(store, "log"))
 

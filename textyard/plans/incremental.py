@@ -26,7 +26,6 @@ import hashlib
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -35,7 +34,7 @@ from textyard.functions.text import DAY_MICROS, utc_date
 from textyard.operators.words import words
 from textyard.plans.sql import RAW_WS_TOKENS, words_cte
 from textyard.sources.lines import LINE_KEY
-from textyard.sources.tables import read_table, state_location
+from textyard.sources.tables import read_or_empty, read_table, state_location
 
 COUNTS_SCHEMA = StructType(
     [StructField("word", StringType()), StructField("n", LongType()), StructField("last_loaded_at", TimestampType())]
@@ -68,16 +67,9 @@ def ledger_table(spark: SparkSession, store: str, buckets: int) -> str:
     return name
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def merged_days(spark: SparkSession, store: str) -> DataFrame:
     """The merge log: ``(day, version, commit, buckets)`` for every merged day."""
-    return _read_or_empty(spark, os.path.join(store, "log"), LOG_SCHEMA)
+    return read_or_empty(spark, os.path.join(store, "log"), LOG_SCHEMA)
 
 
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:

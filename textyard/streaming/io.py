@@ -18,11 +18,12 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructType
 
+from textyard.sources.tables import read_or_empty
+
 BATCH_COL = "batch_id"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,7 +54,7 @@ def arrivals(table: DataFrame, time: str, landing: str, days: int) -> Iterator[s
     """
     spark = table.sparkSession
     at = F.unix_micros(time)
-    landed = _read_or_empty(spark, os.path.join(landing, "*"), table.schema).agg(F.max(at)).first()[0]
+    landed = read_or_empty(spark, os.path.join(landing, "*"), table.schema).agg(F.max(at)).first()[0]
     waiting = table if landed is None else table.where(F.col(time) > F.timestamp_micros(F.lit(landed)))
     first, last = waiting.agg(F.min(at), F.max(at)).first()
     width = days * 86_400_000_000
@@ -146,29 +147,60 @@ def run_available(
     return query
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _read_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     if schema is None:
         return spark.read.parquet(path)
     # Before the first micro-batch has written, the table is empty.
-    return _read_or_empty(spark, path, StructType(list(schema.fields)).add(BATCH_COL, IntegerType()))
+    return read_or_empty(spark, path, StructType(list(schema.fields)).add(BATCH_COL, IntegerType()))
 
 
 def appended_rows(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All rows of an append-style batch table, without the batch column."""
-    df = _read_batches(spark, path, schema)
-    return df.drop(BATCH_COL)
+    return _read_batches(spark, path, schema).drop(BATCH_COL)
+
+
+# Micro-batches after which a change log is folded into a base table.
+BATCHES_PER_BASE = 50
+_BASES = "batch_id int, folder string"
+
+
+def _change_log(spark: SparkSession, path: str, schema: StructType | None) -> tuple[DataFrame, int]:
+    """The newest base with the batches written since, and the last batch in that base (-1 without one)."""
+    batches = _read_batches(spark, path, schema)
+    bases = read_or_empty(spark, f"{path}-bases", _BASES)
+    newest = bases.agg(F.max(F.struct(BATCH_COL, "folder")).alias("b")).select("b.*").first()
+    if newest.folder is None:
+        return batches, -1
+    base = spark.read.schema(batches.schema).parquet(newest.folder)
+    return base.unionByName(batches.where(F.col(BATCH_COL) > newest.batch_id)), newest.batch_id
 
 
 def latest_rows(spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Current state of a change-log table: per ``key``, the row from the latest batch."""
-    df = _read_batches(spark, path, schema)
-    values = [c for c in df.columns if c not in key and c != BATCH_COL]
+    return _latest(_change_log(spark, path, schema)[0], key).drop(BATCH_COL)
+
+
+def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in key and c != BATCH_COL]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row")
-    return df.groupBy(*key).agg(latest).select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return rows.groupBy(*key).agg(latest, F.max(BATCH_COL).alias(BATCH_COL)).select(
+        *key, *[F.col(f"_row.{c}").alias(c) for c in values], BATCH_COL
+    )
+
+
+def fold_batches(
+    spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None, every: int = BATCHES_PER_BASE
+) -> None:
+    """Write the current state of a change log as its base, if ``every`` batches came since the last one.
+
+    Call it between runs of the stream, when all batches are complete. Readers
+    then skip the folded batches. A base counts once it is listed, which is
+    done last.
+    """
+    rows, folded = _change_log(spark, path, schema)
+    newest = rows.agg(F.max(BATCH_COL)).first()[0]
+    if newest is None or newest - folded < every:
+        return
+    folder = f"{path}-base-{uuid.uuid4().hex}"
+    _latest(rows, key).write.parquet(folder)
+    spark.createDataFrame([(newest, folder)], _BASES).coalesce(1).write.mode("append").parquet(f"{path}-bases")

@@ -47,6 +47,22 @@ def first_deliveries(stream: DataFrame, keys=LINE_KEY) -> DataFrame:
     return stream.dropDuplicates(list(keys))
 
 
+# Parts over which the lines of one file are spread when a stream is joined with file metadata.
+FILE_PARTS = 16
+
+
+def with_file(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Streamed lines with the columns of their file in the static table ``files``.
+
+    A file can hold a large share of all lines, and a stream's joins are not
+    split while they run. So lines are joined by file and part, and the short
+    rows of ``files`` are repeated for each part.
+    """
+    part = F.pmod(F.xxhash64("byte_offset"), F.lit(FILE_PARTS)).cast("int").alias("part")
+    parts = files.select("*", F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))).alias("part"))
+    return lines.select("*", part).join(parts, ["file_id", "part"]).drop("part")
+
+
 def word_count_stream(lines: DataFrame, out: str, checkpoint: str):
     """Keep lower-cased raw whitespace token counts current; publish changed words per batch."""
     fresh = first_deliveries(lines).where(F.col("line").isNotNull())
@@ -121,7 +137,7 @@ def windowed_line_count_stream(
     Counts are published in update mode.
     """
     uploads = files.select("file_id", "uploaded_at")
-    timed = lines.select(*LINE_KEY).join(uploads, "file_id")
+    timed = with_file(lines.select(*LINE_KEY), uploads)
     running = (
         timed.withWatermark("uploaded_at", watermark)
         .dropDuplicatesWithinWatermark(LINE_KEY)
@@ -151,7 +167,7 @@ def late_line_alert_stream(
     fresh = first_deliveries(lines).select(*LINE_KEY, "loaded_at")
     delay_micros = F.unix_micros("loaded_at") - F.unix_micros("uploaded_at")
     alerts = (
-        fresh.join(uploads, "file_id")
+        with_file(fresh, uploads)
         .where(delay_micros > F.lit(late_after_seconds * 1_000_000))
         .select(*LINE_KEY, "path", "loaded_at", F.floor(delay_micros / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
     )

@@ -20,7 +20,7 @@ from textyard.plans.runs import READ_COUNT_FILES_SQL
 from textyard.sources.lines import LINE_KEY
 from textyard.sources.tables import read_table, state_location
 from textyard.streaming import jobs
-from textyard.streaming.io import appended_rows, arrivals, landing_stream, latest_rows, table_stream
+from textyard.streaming.io import appended_rows, arrivals, fold_batches, landing_stream, latest_rows, table_stream
 
 DAYS_PER_ARRIVAL = 28
 
@@ -33,6 +33,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies kept current as text lines arrive."""
     out, ck = jobs.paths(_root(spark, "streaming_word_count", data_dir), "counts", "checkpoint")
     jobs.word_count_stream(table_stream(spark, data_dir, "text_lines"), out, ck)
+    fold_batches(spark, out, ["word"], jobs.WORD_COUNT_SCHEMA)
     return latest_rows(spark, out, ["word"], jobs.WORD_COUNT_SCHEMA)
 
 
@@ -40,6 +41,7 @@ def streaming_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines and latest delivery per file, kept current as lines arrive."""
     out, ck = jobs.paths(_root(spark, "streaming_line_count", data_dir), "counts", "checkpoint")
     jobs.line_count_stream(table_stream(spark, data_dir, "text_lines"), out, ck)
+    fold_batches(spark, out, ["file_id"], jobs.LINE_COUNT_SCHEMA)
     return latest_rows(spark, out, ["file_id"], jobs.LINE_COUNT_SCHEMA)
 
 
@@ -78,6 +80,7 @@ def windowed_line_count_watermark(spark: SparkSession, data_dir: str) -> DataFra
     for _ in arrivals(lines, "loaded_at", landing, DAYS_PER_ARRIVAL):
         stream = landing_stream(spark, os.path.join(landing, "*"), lines.schema)
         jobs.windowed_line_count_stream(stream, files, out, ck)
+    fold_batches(spark, out, ["window_start", "window_end"], jobs.WINDOW_COUNT_SCHEMA)
     return latest_rows(spark, out, ["window_start", "window_end"], jobs.WINDOW_COUNT_SCHEMA)
 
 
