@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from textyard.llm.wrappers import align, extract_text, main_text, page_items, pattern, template_texts
+from textyard.llm.wrappers import align, article_slots, extract_text, main_text, page_items, pattern, template_texts
 
 ARTICLE = """<html><head><title>No</title><style>p{}</style><script>x="</p><article>no</article>"</script></head><body>
 <nav><a href=/>Menu</a><article class="post"><header><h1>A &amp; B</h1></header>
@@ -34,6 +34,15 @@ def test_wrapper_of_aligned_pages_has_slots_options_and_repetitions():
     assert template_texts(wrapper) == [page_items("<div class=top>Site")[0].text]
 
 
+def test_the_wrapper_of_a_site_tells_where_its_articles_are():
+    pages = ["<p>Welcome</p><main><h1>One</h1><p>a</main>", "<p>Hello</p><main><h1>Two</h1><p>b<p>c</main>"]
+    slots = article_slots(align(*map(page_items, pages)))
+    assert [main_text(p, slots) for p in pages] == ["One\n\na", "Two\n\nb\n\nc"]
+    # A page that fills no slot of its site is read on its own.
+    assert main_text("<nav>Menu</nav><p>No article here", slots) == "No article here"
+    assert main_text("<h1>x</h1><ul><li><a>y</a></ul>", article_slots(page_items("<h1>a</h1>"))) == "x"
+
+
 def test_template_texts_of_a_host_are_left_out(spark):
     page = "<div>Our Site</div><div><p>Story {0}</p><p>more {0}</p></div>"
     rows = [(f"http://h.com/{i}", page.format(i), i, "x") for i in range(40)]

@@ -151,6 +151,20 @@ def role(path: tuple[str, ...]) -> str:
     return "aside" if beside else place
 
 
+@lru_cache(1 << 14)
+def shape(path: tuple[str, ...], linked: bool) -> str:
+    """What the slots of a wrapper are aligned by: the innermost elements, after their role unless that is ``open``."""
+    place = role(path)
+    if place == "open" and linked and path and path[-1].startswith("li"):
+        place = "aside"
+    inner = ">".join(path[-4:])
+    return inner if place == "open" else f"{place}:{inner}"
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
 class Item(NamedTuple):
     """A step of a wrapper: a text slot, or a group of steps; ``text`` is its digest while all pages agree."""
 
@@ -216,9 +230,11 @@ def align(wrapper: list[Item], page: list[Item]) -> list[Item]:
 
 def page_items(html: str | None) -> list[Item]:
     """A page as a wrapper that fits just this page."""
-    return fold(
-        [Item(">".join(b.path[-4:]), xxhash.xxh3_64_intdigest(b.text) >> 1, False, False, ()) for b in blocks(html)]
-    )
+    return _page_items(blocks(html))
+
+
+def _page_items(found: list[Block]) -> list[Item]:
+    return fold([Item(shape(b.path, b.linked), _digest(b.text), False, False, ()) for b in found])
 
 
 def pattern(wrapper: Iterable[Item]) -> str:
@@ -231,6 +247,26 @@ def pattern(wrapper: Iterable[Item]) -> str:
     return " ".join(map(step, wrapper))
 
 
+def article_slots(wrapper: Iterable[Item]) -> set[int]:
+    """Digests of the shapes of the slots that hold the article.
+
+    These are the slots inside an article or main element. A site without such
+    elements has its articles in the slots outside of menus, headers, footers,
+    sidebars, notices, adverts, forms, comments and lists of links.
+    """
+
+    def shapes(items: Iterable[Item]) -> Iterator[str]:
+        for item in items:
+            if item.group:
+                yield from shapes(item.group)
+            else:
+                yield item.shape
+
+    found = set(shapes(wrapper))
+    marked = {x for x in found if x.startswith("main:")}
+    return {_digest(x) for x in marked or found if not x.startswith("aside:")}
+
+
 def template_texts(wrapper: Iterable[Item]) -> list[int]:
     """Digests of the texts that every page of the wrapper has."""
     return [x.text for x in wrapper if x.text is not None and not x.optional]
@@ -293,61 +329,58 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     ).groupBy("host").applyInPandas(_merge_wrappers, ddl)
 
 
-def main_text(html: str | None, template: Iterable[int] = ()) -> str:
+def main_text(html: str | None, slots: Iterable[int] = (), template: Iterable[int] = ()) -> str:
     """The article of a page, its text blocks set apart by empty lines.
 
-    Without an article or main element, it is what stands outside of menus,
-    headers, footers, sidebars, notices, adverts, forms and comments, minus
-    lists of links and the texts in ``template``.
+    ``slots`` are the :func:`article_slots` of the site's wrapper. A page that
+    fills none of them is read by the wrapper that fits just this page. Texts in
+    ``template`` are left out unless they stand inside an article element.
     """
-    found = [(role(b.path), b) for b in blocks(html)]
-    texts = [b.text for place, b in found if place == "main"]
-    if not texts:
-        known = set(template)
-        texts = [
-            b.text
-            for place, b in found
-            if place == "open"
-            and not (b.linked and b.path and b.path[-1].startswith("li"))
-            and not (known and xxhash.xxh3_64_intdigest(b.text) >> 1 in known)
-        ]
-    return "\n\n".join(texts)
+    found = [(shape(b.path, b.linked), b) for b in blocks(html)]
+
+    def filled(wanted: set[int]) -> list[tuple[str, Block]]:
+        return [(x, b) for x, b in found if _digest(x) in wanted]
+
+    held = filled(set(slots)) or filled(article_slots(_page_items([b for _, b in found])))
+    known = set(template)
+    return "\n\n".join([b.text for x, b in held if x.startswith("main:") or not known or _digest(b.text) not in known])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages(url, html, ...)`` with ``text``, the main text of the whole page.
 
-    NULL and empty pages, and pages without an article, have an empty text.
-    URLs without a host share one wrapper. A host's texts count as template
-    only if at least ``MIN_PAGES`` pages were aligned and some text differs.
+    The wrapper of a page's host tells which text slots hold the article, and
+    which texts belong to the site. NULL and empty pages, and pages without an
+    article, have an empty text. URLs without a host share one wrapper. A host's
+    texts count as template only if at least ``MIN_PAGES`` pages were aligned
+    and some text differs.
     """
 
-    def constant(wrappers: pd.Series) -> pd.Series:
-        def texts(wrapper: str) -> list[int]:
+    @F.pandas_udf("slots array<long>, template array<long>")
+    def learned(wrappers: pd.Series, aligned: pd.Series) -> pd.DataFrame:
+        def read(wrapper: str, pages: int) -> tuple[list[int], list[int]]:
             items = _unpack(wrapper)
-            return template_texts(items) if any(x.text is None for x in items) else []
+            differs = pages >= MIN_PAGES and any(x.text is None for x in items)
+            return sorted(article_slots(items)), template_texts(items) if differs else []
 
-        return wrappers.map(texts)
+        return pd.DataFrame([read(*x) for x in zip(wrappers, aligned)], columns=["slots", "template"])
 
     site = url_host(F.col("url"))
     wrappers = infer_wrappers(pages.select(site.alias("host"), "html"))
-    templates = (
-        wrappers.where(F.col("pages") >= MIN_PAGES)
-        .select("host", F.pandas_udf(constant, "array<long>")("wrapper").alias("template"))
-        .where(F.size("template") > 0)
-        .checkpoint()
-    )
-    size = templates.agg(F.sum(F.length("host") + 8 * F.size("template"))).first()[0] or 0
+    sites = wrappers.select("host", learned("wrapper", "pages").alias("site_wrapper")).checkpoint()
+    held = F.size("site_wrapper.slots") + F.size("site_wrapper.template")
+    size = sites.agg(F.sum(F.length("host") + 8 * held)).first()[0] or 0
     if size <= BROADCAST_BYTES:
-        templates = F.broadcast(templates)
+        sites = F.broadcast(sites)
 
-    def extract(htmls: pd.Series, known: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, () if k is None else k) for h, k in zip(htmls, known)], dtype=object)
+    @F.pandas_udf("string")
+    def extract(htmls: pd.Series, slots: pd.Series, templates: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*x) for x in zip(htmls, slots, templates)], dtype=object)
 
-    text = F.pandas_udf(extract, "string")(F.col("row")["html"], F.col("template"))
+    text = extract(F.col("row")["html"], F.col("site_wrapper.slots"), F.col("site_wrapper.template"))
     return (
         pages.select(whole_row(), site.alias("site"))
-        .join(templates, F.col("site") == F.col("host"), "left")
+        .join(sites, F.col("site") == F.col("host"), "left")
         .select(*row_columns(pages, "text"), text.alias("text"))
     )
 
