@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.llm.contamination import find_passages, without_passages
@@ -22,30 +22,52 @@ from textyard.llm.simhash import near_duplicates, one_per_group
 from textyard.sources.tables import checkpoint_root, read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text, and all other columns as one, so that none can clash with those that an operator adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame, **replaced: Column) -> DataFrame:
+    """The columns of ``docs`` out of :func:`_packed`, some of them ``replaced``."""
+    own = {c: F.col(c) if c in ("doc_id", "text") else F.col("others")[c] for c in docs.columns}
+    return packed.select(*[replaced.get(c, column).alias(c) for c, column in own.items()])
+
+
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told; ``lang`` becomes the predicted one."""
-    told = identify(docs, learn(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return told.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drop documents in which no language can be told; ``lang`` becomes the predicted one.
+
+    NULL, empty and letterless texts go, and so does every text if no document has a ``lang`` to learn from.
+    """
+    told = identify(_packed(docs), learn(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    return _unpacked(told, docs, lang=F.col("lang_pred"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that many documents share, and documents of which nothing is left."""
-    left = drop_shared_lines(docs).where(~((F.col("n_dropped") > 0) & (F.trim("text") == "")))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Drop lines that many documents share, and documents that lose lines and have only white space left.
+
+    ``n_chars`` follows the text. NULL and empty texts stay as they are.
+    """
+    left = drop_shared_lines(_packed(docs)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return _unpacked(left, docs, n_chars=n_chars)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates; texts without words are one group."""
     return one_per_group(docs, near_duplicates(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; NULL and empty texts hold none."""
     return without_passages(docs, find_passages(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and thin documents until the sources have their target weights."""
+    """Repeat and thin documents until the sources have their target weights.
+
+    Adds ``size``, ``source_size``, ``target``, ``copies`` and ``copy``, in place of columns of those names.
+    """
     return repeat_documents(mix_sources(docs))
 
 
