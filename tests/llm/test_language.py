@@ -30,6 +30,18 @@ def test_learned_languages_and_texts_without_letters(spark, make_docs):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_rows_without_an_id_are_learned_from_like_others(spark, make_docs):
+    rng = random.Random(2)
+    sounds = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ech"]}
+    nameless = [(None, _text(rng, sounds[lang]), lang, "s") for lang in ["aa", "bb"] * 60]
+    copies = [(None, _text(rng, sounds["aa"]), "aa", "s")] * 100 + [(7, "", "bb", "s")] * 100
+    named = [(i, _text(rng, sounds[lang]), lang, "s") for i, lang in enumerate(["aa", "bb"] * 60)]
+    for rows in (nameless, nameless + copies + named):
+        model = learn(make_docs(rows), sample_rows=40)
+        assert model.languages == ("aa", "bb")
+        assert all(r.lang_pred == r.lang for r in identify(make_docs(named), model).collect())
+
+
 def test_without_labels_nothing_is_told(spark, make_docs):
     docs = make_docs([(1, "some words", None, "s")])
     assert [r.lang_pred for r in identify(docs, learn(docs)).collect()] == ["und"]

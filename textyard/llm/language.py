@@ -121,33 +121,36 @@ def _bitmaps(texts: pd.Series) -> pd.Series:
 def learn(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit a model on labelled rows of ``docs(doc_id, text, lang)`` that are not held out.
 
-    At most ``sample_rows`` rows are used, chosen by a hash of their id and
-    evenly over the languages. Each is reduced to an 8 KB bitmap where it is
-    read, so fitting takes the same memory for any corpus.
+    At most ``sample_rows`` rows with letters are used, chosen by a hash of id
+    and text and evenly over the languages. Rows without an id count like any
+    other, and copies of a row count once. Each is reduced to an 8 KB bitmap
+    where it is read, so fitting takes the same memory for any corpus.
     """
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
-    labelled = docs.where(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "lang", draw.alias("draw"))
+    labelled = docs.where(F.col("lang").isNotNull() & ~held_out() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("document")
+    )
+    draw = F.pmod("document", F.lit(_DRAWS))
     # Only the lowest draws can be chosen; so a language with very many rows is thinned before it is ordered.
     # No more languages than rows fit into the sample, which bounds the counts that are sent to the rows.
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows)
-    lowest = F.col("draw") * F.col("count") <= F.lit(float(_DRAWS)) * (2 * sample_rows + 100)
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    distinct = F.approx_count_distinct("document").alias("count")
+    counts = labelled.groupBy("lang").agg(distinct).orderBy(F.desc("count"), "lang").limit(sample_rows)
+    lowest = draw * F.col("count") <= F.lit(float(_DRAWS)) * (2 * sample_rows + 100)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "document"))
     chosen = (
         labelled.join(F.broadcast(counts), "lang")
         .where(lowest)
+        .select("lang", "document")
+        .distinct()
         .withColumn("turn", turn)
         .where(F.col("turn") <= sample_rows)
-        .orderBy("turn", "draw", "doc_id", "lang")
+        .orderBy("turn", draw, "document", "lang")
         .limit(sample_rows)
-        .select("doc_id", "lang", "turn")
     )
     sample = (
-        docs.select("doc_id", "text", "lang")
-        .join(F.broadcast(chosen), ["doc_id", "lang"])
-        .where(F.col("text").rlike(r"\p{L}"))
-        .select("turn", "doc_id", "lang", F.pandas_udf(_bitmaps, "binary")("text").alias("bitmap"))
-        .orderBy("turn", "doc_id", "lang", "bitmap")
-        .limit(sample_rows)
+        labelled.join(F.broadcast(chosen), ["lang", "document"])
+        .dropDuplicates(["lang", "document"])
+        .select("turn", "document", "lang", F.pandas_udf(_bitmaps, "binary")("text").alias("bitmap"))
+        .orderBy("turn", "document", "lang")
     )
     rows = sample.select("bitmap", "lang").toPandas()
     return fit(rows["bitmap"].tolist(), rows["lang"].tolist())
