@@ -32,3 +32,21 @@ def test_best_scores_with_ties_and_odd_vectors(spark):
         got = [tuple(r) for r in nearest(vectors, F.col("vec_id") % 7 == 0, 5, shard_rows).collect()]
         assert len(got) == len(set(got)) and set(got) == _plain(rows, 5)
     assert nearest(vectors.limit(0), F.col("vec_id") % 7 == 0).count() == 0
+
+
+def test_ids_stored_more_than_once_are_asked_and_listed_once(spark):
+    rng = random.Random(4)
+    rows = [(i, [float(rng.randint(-9, 9)) for _ in range(4)], "x") for i in range(60)]
+    rows += rows[:20] * 7  # stored eight times in all
+    rows += [(i, [float(rng.randint(-9, 9)) for _ in range(n)], "x") for i in range(30) for n in (2, 2, 4)]
+    best = {}
+    for q, a, _ in rows:
+        for i, b, _ in rows:
+            if q % 7 == 0 and i != q and len(a) == len(b):
+                score = int(sum(x * y for x, y in zip(a, b)))
+                best.setdefault(q, {})[i] = max(score, best.get(q, {}).get(i, score))
+    ranked = {q: sorted((-s, i) for i, s in of.items())[:5] for q, of in best.items()}
+    wanted = sorted((q, rank, i, -s) for q, of in ranked.items() for rank, (s, i) in enumerate(of, 1))
+    for shard_rows in (16_384, 10):
+        got = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 7 == 0, 5, shard_rows).collect()
+        assert sorted(map(tuple, got)) == wanted

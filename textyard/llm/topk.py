@@ -31,14 +31,23 @@ def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     n = scores.shape[1]
     if k >= n:
         return np.divmod(np.arange(scores.size), n)
-    least = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
+    least = np.partition(scores, n - k, axis=1)[:, n - k : n - k + 1]
     above, level = scores > least, scores == least
     room = k - above.sum(1, keepdims=True)
     return np.nonzero(above | level & (np.cumsum(level, axis=1) <= room))
 
 
+def _once(query: np.ndarray, vec: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best of all hits between the same two ids."""
+    order = np.lexsort((-score, vec, query))
+    query, vec, score = query[order], vec[order], score[order]
+    first = np.ones(len(query), bool)
+    first[1:] = (query[1:] != query[:-1]) | (vec[1:] != vec[:-1])
+    return query[first], vec[first], score[first]
+
+
 def _score_tile(top: int):
-    """Top ``top`` rows of one shard for each query of one block."""
+    """Top ``top`` ids of one shard for each query of one block."""
 
     def run(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
@@ -46,6 +55,8 @@ def _score_tile(top: int):
         shard = shard.sort_by("vec_id")
         ids, queries = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
         rows, asked = _matrix(shard["vector"]), _matrix(block["asked"])
+        ids, starts = np.unique(ids, return_index=True)
+        own = np.minimum(np.searchsorted(ids, queries), len(ids) - 1)
         if rows.shape[1] and np.abs(rows).max() * np.abs(asked).max() * rows.shape[1] >= _EXACT:
             whole = np.frompyfunc(int, 1, 1)
             rows, asked = whole(rows), whole(asked)
@@ -54,12 +65,16 @@ def _score_tile(top: int):
             scores = asked[lo : lo + _CHUNK] @ rows.T
             if scores.dtype == object:
                 scores = np.clip(scores, -(2**63) + 1, 2**63 - 1).astype(np.int64)
-            # A query's own row may be among them, so one more is taken.
-            r, c = _best(scores, top + 1)
+            if len(ids) < len(rows):
+                scores = np.maximum.reduceat(scores, starts, axis=1)
+            mine = np.flatnonzero(ids[own[lo : lo + _CHUNK]] == queries[lo : lo + _CHUNK])
+            scores[mine, own[lo + mine]] = -(2**63)
+            r, c = _best(scores, top)
             found.append((queries[lo + r], ids[c], scores[r, c].astype(np.int64)))
         query, vec, score = map(np.concatenate, zip(*found))
         other = query != vec
-        return pa.table([query[other], vec[other], score[other]], schema=_HITS)
+        hits = query[other], vec[other], score[other]
+        return pa.table(_once(*hits) if len(np.unique(queries)) < len(queries) else hits, schema=_HITS)
 
     return run
 
@@ -69,7 +84,8 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = TOP, shard_rows: in
 
     ``vectors(vec_id, vector)`` holds integral components; rows where
     ``is_query`` is true are scored against all rows but those of their own id.
-    Ties go to the smaller id. Vectors only meet others of their length; rows
+    Ties go to the smaller id. An id stored in several rows is asked and listed
+    once, with the best score of its rows. Vectors only meet others of their length; rows
     that are NULL or hold a NULL or non-finite component take no part. Scores
     beyond 64 bits stop at the limit.
 
@@ -79,15 +95,15 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = TOP, shard_rows: in
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite).select(
-        "vec_id", "vector", F.size("vector").alias("width"), F.xxhash64("vec_id", "vector").alias("deal")
+        "vec_id", "vector", F.size("vector").alias("width"), F.xxhash64("vec_id").alias("deal")
     )
-    count = usable.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
+    count = usable.agg(F.count("*"), F.count(F.when(is_query, 1)), F.min("width") < F.max("width")).first()
     shards, blocks = max(1, math.ceil(count[0] / shard_rows)), max(1, math.ceil(count[1] / BLOCK_ROWS))
     cell = ["width", "shard", "block"]
     rows = usable.withColumn("shard", F.pmod("deal", F.lit(shards)).cast("int")).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     )
-    asked = usable.where(is_query).select(
+    asked = usable.where(is_query).distinct().select(
         F.col("vec_id").alias("query_id"),
         F.col("vector").alias("asked"),
         "width",
@@ -102,6 +118,9 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = TOP, shard_rows: in
     best = rows.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInArrow(
         score, "query_id long, vec_id long, score long, part int"
     )
+    if count[2]:
+        # Rows of one id may differ in length, and so come from different tiles.
+        best = best.groupBy("query_id", "vec_id", "part").agg(F.max("score").alias("score"))
     order = [F.desc("score"), F.asc("vec_id")]
     while shards > 1:
         shards = math.ceil(shards / MERGE_WIDTH)
