@@ -21,6 +21,21 @@ def test_article_without_what_surrounds_it():
     assert main_text("<div>" * 3_000 + "deep") == "deep"
 
 
+def test_only_hidden_elements_are_hidden_and_layout_words_do_not_cover_the_article():
+    for shown in ('style="overflow:hidden"', "class=overflow-hidden", 'aria-hidden="false"', 'title="hidden"'):
+        assert main_text(f"<article><p>a</p><div {shown}>b</div></article>") == "a\n\nb"
+    for not_shown in ("hidden", 'hidden=""', "id=x hidden", 'aria-hidden="true"'):
+        assert main_text(f"<article><p>a</p><div {not_shown}>b</div></article>") == "a"
+    aside = "<div class=sidebar><p>Side</p></div>"
+    for inner in ("main", "article"):
+        page = f"<{inner}><p>Text</p>{aside}</{inner}>{aside}"
+        assert main_text(f'<body class="sidebar right">{page}</body>') == "Text"
+        for layout in ("right-sidebar", "content-sidebar-wrap"):
+            assert main_text(f'<body><div class="{layout}"><div class="{layout}">{page}</div></div></body>') == "Text"
+    assert main_text("<body class=sidebar><p>Text</p></body>") == "Text"
+    assert main_text("<article>Text</article><div class=sidebar><article>Teaser</article></div>") == "Text"
+
+
 def test_wrapper_of_aligned_pages_has_slots_options_and_repetitions():
     pages = [
         "<div class=top>Site</div><h1>One</h1><p>a<p>b<p>c",

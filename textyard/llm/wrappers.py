@@ -6,7 +6,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html import unescape
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ _TAG = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _BLOCKS = frozenset(
@@ -43,6 +44,7 @@ _BLOCKS = frozenset(
 )
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 _CLOSES |= {"th": _CLOSES["td"], "option": {"option"}}
+_IN_ARTICLE = ("main:", "covered:")
 _LISTS = frozenset("ul ol dl table select menu".split())
 
 # Elements and words of class, id and role that mark what is not the article.
@@ -50,11 +52,13 @@ _NEVER = frozenset("head noscript template iframe svg button select object video
 _AROUND = frozenset(
     "nav menu navbar navigation breadcrumb breadcrumbs header masthead form search login signup newsletter subscribe "
     "ad ads advert adverts advertisement advertising banner promo sponsor sponsored notice cookie cookies consent gdpr "
-    "popup modal overlay share sharing social hidden".split()
+    "popup modal overlay share sharing social [hidden]".split()
 )
 _BESIDE = frozenset(
     "aside sidebar footer comment comments disqus replies discussion related recommended complementary".split()
 )
+# Words of _BESIDE that also name the layout of what holds both the article and the rest.
+_LAYOUT = frozenset("aside sidebar footer complementary".split())
 _ABOUT_LAYOUT = frozenset("with has no without".split())
 
 
@@ -68,9 +72,10 @@ class Block(NamedTuple):
 
 @lru_cache(1 << 14)
 def _key(name: str, attributes: str) -> str:
-    """An element's name with the words of its class, id and role."""
+    """An element's name with the words of its class, id and role, and ``[hidden]`` if it is not shown."""
     names = " ".join(filter(None, (x for m in _NAMES.finditer(attributes) for x in m.groups())))
-    hidden = ["hidden"] * bool(re.search(r"\bhidden\b", attributes))
+    given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    hidden = ["[hidden]"] * ("hidden" in given or given.get("aria-hidden", "").lower() == "true")
     return " ".join([name, *(w.lower() for w in _PARTS.findall(names)), *hidden])
 
 
@@ -134,21 +139,48 @@ def blocks(html: str | None) -> list[Block]:
     return found
 
 
+class Place(NamedTuple):
+    """Where an element stands; ``layout`` is ``over`` below a layout word and ``lifted`` in an article below one."""
+
+    area: str = "open"
+    beside: bool = False
+    layout: str = ""
+
+
+@lru_cache(1 << 14)
+def _enter(place: Place, key: str) -> Place:
+    name, *words = key.split(" ")
+    if name in ("html", "body"):
+        # Their words describe the layout of the page.
+        return place
+    marks = {name, *words}
+    if _ABOUT_LAYOUT & set(words):
+        marks &= {name, "[hidden]"}
+    if name in _NEVER or name in _BESIDE or marks & (_BESIDE - _LAYOUT):
+        return place._replace(beside=True)
+    if marks & _LAYOUT:
+        return place._replace(beside=True) if place.layout == "lifted" else place._replace(layout="over")
+    if name == "main":
+        return place._replace(area="main", layout="")
+    if name == "article" or "main" in words and "role" not in words:
+        # An article ends a menu or form that was never closed.
+        return place._replace(area="main", layout=place.layout and "lifted")
+    if marks & _AROUND and not (name == "header" and place.area == "main"):
+        return place._replace(area="aside")
+    return place
+
+
 @lru_cache(1 << 14)
 def role(path: tuple[str, ...]) -> str:
-    """``main`` inside an article, ``aside`` in what surrounds or accompanies one, else ``open``."""
-    place, beside = "open", False
-    for key in path:
-        name, *words = key.split(" ")
-        marks = {name, *words} if not _ABOUT_LAYOUT & set(words) else {name}
-        if name in _NEVER or marks & _BESIDE:
-            beside = True
-        elif name in ("article", "main") or "main" in words and "role" not in words and name != "body":
-            # An article ends a menu or form that was never closed.
-            place = "main"
-        elif marks & _AROUND and not (name == "header" and place == "main"):
-            place = "aside"
-    return "aside" if beside else place
+    """``main`` inside an article, ``aside`` in what surrounds or accompanies one, else ``open``.
+
+    An article inside an element named after a sidebar or footer is ``covered``:
+    that element may be the sidebar, or the layout around the page's article.
+    """
+    place = reduce(_enter, path, Place())
+    if place.beside or place.layout == "over":
+        return "aside"
+    return "covered" if place.area == "main" and place.layout else place.area
 
 
 @lru_cache(1 << 14)
@@ -251,8 +283,9 @@ def article_slots(wrapper: Iterable[Item]) -> set[int]:
     """Digests of the shapes of the slots that hold the article.
 
     These are the slots inside an article or main element. A site without such
-    elements has its articles in the slots outside of menus, headers, footers,
-    sidebars, notices, adverts, forms, comments and lists of links.
+    elements, or with all of them ``covered``, has its articles in the slots
+    outside of menus, headers, footers, sidebars, notices, adverts, forms,
+    comments and lists of links.
     """
 
     def shapes(items: Iterable[Item]) -> Iterator[str]:
@@ -343,7 +376,7 @@ def main_text(html: str | None, slots: Iterable[int] = (), template: Iterable[in
 
     held = filled(set(slots)) or filled(article_slots(_page_items([b for _, b in found])))
     known = set(template)
-    return "\n\n".join([b.text for x, b in held if x.startswith("main:") or not known or _digest(b.text) not in known])
+    return "\n\n".join([b.text for x, b in held if x.startswith(_IN_ARTICLE) or not known or _digest(b.text) not in known])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
