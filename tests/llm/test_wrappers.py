@@ -71,3 +71,14 @@ def test_template_texts_of_a_host_are_left_out(spark):
     assert got == {i: t for i, t in want.items() if i != -3}
     assert found.where("id = -3").first().text == ""
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_article_text_that_all_pages_of_a_host_share_is_kept(spark):
+    copy = "<h1>One title</h1><p>The only paragraph of this article.</p><div>{} views</div>"
+    recipe = "<div>Our Site</div><h1>Cake {0}</h1><p>About cake {0}</p><h2>Steps</h2><p>Bake cake {0}</p>"
+    rows = [(f"http://copies.com/{i}", copy.format(i), i) for i in range(6)]
+    rows += [(f"http://cakes.com/{i}", recipe.format(i), 10 + i) for i in range(6)]
+    pages = spark.createDataFrame(rows, "url string, html string, id int").repartition(3)
+    want = {i: f"One title\n\nThe only paragraph of this article.\n\n{i} views" for i in range(6)}
+    want |= {10 + i: f"Cake {i}\n\nAbout cake {i}\n\nSteps\n\nBake cake {i}" for i in range(6)}
+    assert {r.id: r.text for r in extract_text(pages).collect()} == want

@@ -23,6 +23,7 @@ from textyard.sources.tables import read_table
 MIN_PAGES = 3
 LONGEST_GROUP = 6
 BROADCAST_BYTES = 32 << 20
+_LONGEST_BLOCKS = 32
 _HOSTS_HELD = 2_000
 _MERGE_WIDTH = 64
 _DEPTH = 60
@@ -35,6 +36,7 @@ _TAG = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_HEADING = re.compile(r"(?:^|[>:])h[1-6](?: [^>]*)?$")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _BLOCKS = frozenset(
@@ -301,8 +303,34 @@ def article_slots(wrapper: Iterable[Item]) -> set[int]:
 
 
 def template_texts(wrapper: Iterable[Item]) -> list[int]:
-    """Digests of the texts that every page of the wrapper has."""
-    return [x.text for x in wrapper if x.text is not None and not x.optional]
+    """Digests of the texts that every page of the wrapper has, but for headings amid the text of the articles."""
+    items = list(wrapper)
+    own = [i for i, x in enumerate(items) if x.text is None and not x.shape.startswith("aside:")]
+    amid = range(own[0], own[-1]) if own else ()
+    return [
+        x.text
+        for i, x in enumerate(items)
+        if x.text is not None and not x.optional and not (i in amid and _HEADING.search(x.shape))
+    ]
+
+
+def _longest(found: list[Block]) -> dict[int, int]:
+    """Digest and length of the longest texts of a page that may be its article."""
+    texts = {b.text for b in found if not shape(b.path, b.linked).startswith("aside:")}
+    return {_digest(x): len(x) for x in sorted(texts, key=lambda x: (-len(x), x))[:_LONGEST_BLOCKS]}
+
+
+def different(articles: Iterable[dict[int, int]]) -> list[dict[int, int]]:
+    """Up to ``MIN_PAGES`` articles of which no two have half of their text in common."""
+    kept: list[dict[int, int]] = []
+    for article in articles:
+        if len(kept) == MIN_PAGES:
+            break
+        size = sum(article.values())
+        common = (sum(n for x, n in article.items() if x in other) for other in kept)
+        if article and all(2 * n < max(size, sum(other.values())) for n, other in zip(common, kept)):
+            kept.append(article)
+    return kept
 
 
 def _pack(items: list[Item]) -> str:
@@ -316,24 +344,38 @@ def _unpack(text: str) -> list[Item]:
     return [item(*x) for x in json.loads(text)]
 
 
-_PARTIAL = pa.schema([("host", pa.string()), ("wrapper", pa.string()), ("pages", pa.int64())])
+_PARTIAL = pa.schema(
+    [("host", pa.string()), ("wrapper", pa.string()), ("pages", pa.int64()), ("articles", pa.string())]
+)
+_PARTIAL_DDL = "host string, wrapper string, pages long, articles string"
+
+
+def _pack_articles(articles: list[dict[int, int]]) -> str:
+    return json.dumps([list(x.items()) for x in articles], separators=(",", ":"))
+
+
+def _unpack_articles(text: str) -> list[dict[int, int]]:
+    return [dict(x) for x in json.loads(text)]
 
 
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One wrapper per host of a partition (more if the partition has very many hosts)."""
-    held: dict[str, tuple[list[Item], int]] = {}
+    held: dict[str, tuple[list[Item], int, list[dict[int, int]]]] = {}
 
     def give() -> pa.RecordBatch:
-        rows = [(host, _pack(wrapper), pages) for host, (wrapper, pages) in held.items()]
+        rows = [(host, _pack(x), pages, _pack_articles(articles)) for host, (x, pages, articles) in held.items()]
         held.clear()
-        columns = zip(*rows) if rows else [()] * 3
+        columns = zip(*rows) if rows else [()] * len(_PARTIAL)
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PARTIAL)], schema=_PARTIAL)
 
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            page = page_items(html.as_py())
-            wrapper, pages = held.get(host, (page, 0))
-            held[host] = align(wrapper, page), pages + 1
+            found = blocks(html.as_py())
+            page = _page_items(found)
+            wrapper, pages, articles = held.get(host, (page, 0, []))
+            if len(articles) < MIN_PAGES:
+                articles = different([*articles, _longest(found)])
+            held[host] = align(wrapper, page), pages + 1, articles
             if len(held) >= _HOSTS_HELD:
                 yield give()
     yield give()
@@ -344,22 +386,31 @@ def _merge_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
     wrapper, *others = map(_unpack, rows["wrapper"])
     for other in others:
         wrapper = align(wrapper, other)
-    return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": _pack(wrapper), "pages": int(rows["pages"].sum())})
+    articles = different(x for packed in rows["articles"] for x in _unpack_articles(packed))
+    return pd.DataFrame(
+        {
+            "host": rows["host"].iloc[:1],
+            "wrapper": _pack(wrapper),
+            "pages": int(rows["pages"].sum()),
+            "articles": _pack_articles(articles),
+        }
+    )
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper, pages)``: the template of every host, from all of its pages in ``pages(host, html)``.
+    """``(host, wrapper, pages, articles)``: the template of every host, from all of its pages in ``pages(host, html)``.
+
+    ``articles`` has the longest texts of up to ``MIN_PAGES`` :func:`different` pages.
 
     Wrappers are merged inside each partition first, then in groups of
     partitions, then per host; so a host with a large share of all pages costs
     a few rows per partition.
     """
-    partial = pages.select("host", "html").mapInArrow(_partial_wrappers, "host string, wrapper string, pages long")
-    ddl = "host string, wrapper string, pages long"
+    partial = pages.select("host", "html").mapInArrow(_partial_wrappers, _PARTIAL_DDL)
     part = F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_WIDTH))
     return partial.groupBy("host", part).applyInPandas(
-        lambda rows: _merge_wrappers(rows), ddl
-    ).groupBy("host").applyInPandas(_merge_wrappers, ddl)
+        lambda rows: _merge_wrappers(rows), _PARTIAL_DDL
+    ).groupBy("host").applyInPandas(_merge_wrappers, _PARTIAL_DDL)
 
 
 def main_text(html: str | None, slots: Iterable[int] = (), template: Iterable[int] = ()) -> str:
@@ -385,22 +436,22 @@ def extract_text(pages: DataFrame) -> DataFrame:
     The wrapper of a page's host tells which text slots hold the article, and
     which texts belong to the site. NULL and empty pages, and pages without an
     article, have an empty text. URLs without a host share one wrapper. A host's
-    texts count as template only if at least ``MIN_PAGES`` pages were aligned
-    and some text differs.
+    texts count as template only if at least ``MIN_PAGES`` of its pages have
+    different articles; copies of a page count once.
     """
 
     @F.pandas_udf("slots array<long>, template array<long>")
-    def learned(wrappers: pd.Series, aligned: pd.Series) -> pd.DataFrame:
-        def read(wrapper: str, pages: int) -> tuple[list[int], list[int]]:
+    def learned(wrappers: pd.Series, articles: pd.Series) -> pd.DataFrame:
+        def read(wrapper: str, known: str) -> tuple[list[int], list[int]]:
             items = _unpack(wrapper)
-            differs = pages >= MIN_PAGES and any(x.text is None for x in items)
+            differs = len(_unpack_articles(known)) >= MIN_PAGES
             return sorted(article_slots(items)), template_texts(items) if differs else []
 
-        return pd.DataFrame([read(*x) for x in zip(wrappers, aligned)], columns=["slots", "template"])
+        return pd.DataFrame([read(*x) for x in zip(wrappers, articles)], columns=["slots", "template"])
 
     site = url_host(F.col("url"))
     wrappers = infer_wrappers(pages.select(site.alias("host"), "html"))
-    sites = wrappers.select("host", learned("wrapper", "pages").alias("site_wrapper")).checkpoint()
+    sites = wrappers.select("host", learned("wrapper", "articles").alias("site_wrapper")).checkpoint()
     held = F.size("site_wrapper.slots") + F.size("site_wrapper.template")
     size = sites.agg(F.sum(F.length("host") + 8 * held)).first()[0] or 0
     if size <= BROADCAST_BYTES:
