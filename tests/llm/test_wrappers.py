@@ -36,6 +36,13 @@ def test_only_hidden_elements_are_hidden_and_layout_words_do_not_cover_the_artic
     assert main_text("<article>Text</article><div class=sidebar><article>Teaser</article></div>") == "Text"
 
 
+def test_deeply_nested_elements_are_closed_and_recognised():
+    deep = "<div>" * 200 + "<nav>Menu</nav>deep<aside>Side</aside>" + "</div>" * 200
+    assert main_text(f"<body><div><article><p>a</p>{deep}<p>b</p></article></div><p>c</p></body>") == "a\n\ndeep\n\nb"
+    assert main_text("<div>" * 200 + "no<article>yes</article>") == "yes"
+    assert main_text("<div>" * 20_000 + "<li>x</p>" * 20_000).count("x") == 20_000
+
+
 def test_wrapper_of_aligned_pages_has_slots_options_and_repetitions():
     pages = [
         "<div class=top>Site</div><h1>One</h1><p>a<p>b<p>c",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache, reduce
@@ -27,6 +28,7 @@ _LONGEST_BLOCKS = 32
 _HOSTS_HELD = 2_000
 _MERGE_WIDTH = 64
 _DEPTH = 60
+_INNERMOST = 4
 
 _ATTRIBUTES = r"""((?:[^>"']|"[^"]*"|'[^']*')*+)"""
 _TAG = re.compile(
@@ -85,7 +87,8 @@ def blocks(html: str | None) -> list[Block]:
     """Text blocks of a page in order, entities decoded and white space folded."""
     found: list[Block] = []
     names: list[str] = []
-    path: tuple[str, ...] = ()
+    paths: list[tuple[str, ...]] = [()]
+    n_open: Counter[str] = Counter()
     parts: list[str] = []
     in_link, plain, at = False, False, 0
     html = html or ""
@@ -93,7 +96,7 @@ def blocks(html: str | None) -> list[Block]:
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(path, text, not plain))
+            found.append(Block(paths[-1], text, not plain))
         parts.clear()
 
     for tag in _TAG.finditer(html):
@@ -118,21 +121,25 @@ def blocks(html: str | None) -> list[Block]:
         plain = in_link = False
         keep = len(names)
         if closing:
-            if name in names:
-                keep -= names[::-1].index(name) + 1
+            if n_open[name]:
+                keep -= 1
+                while names[keep] != name:
+                    keep -= 1
         elif name != "hr":
-            for i in range(keep - 1, -1, -1):
+            for i in range(keep - 1, max(keep - _DEPTH, 0) - 1, -1):
                 if names[i] == "p" or names[i] in _CLOSES.get(name, ()):
                     keep = i
                 elif names[i] in _LISTS or name not in _CLOSES:
                     break
         if keep < len(names):
-            del names[keep:]
-            path = path[:keep]
-        if not closing and name != "hr" and keep < _DEPTH:
+            n_open.subtract(names[keep:])
+            del names[keep:], paths[keep + 1 :]
+        if not closing and name != "hr":
             attributes = tag[5] or tag[8]
             names.append(name)
-            path = (*path, _key(name, attributes) if attributes else name)
+            n_open[name] += 1
+            path = (*paths[-1], _key(name, attributes) if attributes else name)
+            paths.append(path if len(path) <= _DEPTH else _shortened(path))
     if at < len(html):
         parts.append(html[at:])
         plain = plain or not in_link
@@ -172,6 +179,17 @@ def _enter(place: Place, key: str) -> Place:
     return place
 
 
+def _shortened(path: tuple[str, ...]) -> tuple[str, ...]:
+    """``path`` without elements far from its end that make no difference to its :func:`shape`."""
+    place, seen = Place(), {Place(): 0}
+    for i, key in enumerate(path[:-_INNERMOST], 1):
+        place = _enter(place, key)
+        if place in seen:
+            return path[: seen[place]] + path[i:]
+        seen[place] = i
+    return path
+
+
 @lru_cache(1 << 14)
 def role(path: tuple[str, ...]) -> str:
     """``main`` inside an article, ``aside`` in what surrounds or accompanies one, else ``open``.
@@ -191,7 +209,7 @@ def shape(path: tuple[str, ...], linked: bool) -> str:
     place = role(path)
     if place == "open" and linked and path and path[-1].startswith("li"):
         place = "aside"
-    inner = ">".join(path[-4:])
+    inner = ">".join(path[-_INNERMOST:])
     return inner if place == "open" else f"{place}:{inner}"
 
 
