@@ -7,7 +7,14 @@ import random
 
 import numpy as np
 
-from textyard.llm.contamination import MASKS, find_passages, similar_stretch, without_passages, word_hashes
+from textyard.llm.contamination import (
+    MASKS,
+    SeedIndex,
+    find_passages,
+    similar_stretch,
+    without_passages,
+    word_hashes,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -23,6 +30,29 @@ def test_a_seed_fits_whichever_three_of_fifteen_words_are_replaced():
         )
 
 
+def test_items_are_found_whichever_words_are_replaced_as_far_as_allowed():
+    rng = random.Random(9)
+    for n in range(1, 16):
+        item = _words(rng, n)
+        index = SeedIndex.build([7], [word_hashes(" ".join(item))])
+        for k in range(n // 5 + 2):
+            for replaced in itertools.combinations(range(n), k):
+                text = ["before", *("other" if i in replaced else w for i, w in enumerate(item)), "after"]
+                found = list(index.passages(word_hashes(" ".join(text)), 13, 0.8))
+                if k <= n // 5:
+                    assert len(found) == 1, (n, replaced)
+                    if n <= 13:
+                        assert found == [(7, 1, n, n - k)]
+                elif n <= 13:
+                    assert not found
+
+
+def test_short_items_and_scripts_without_spaces(spark, make_docs):
+    benchmark = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "中国的首都是哪里"), (3, "日本で一番高い山は何ですか"), (4, "?!")], ITEMS)
+    docs = make_docs([(1, "x who wrote faust y"), (2, "who wrote it"), (3, "请问中国的首都在哪里呢"), (4, "中国的山"), (5, "問題:日本で一番高い山は何ですか。")])
+    assert {(r.doc_id, r.item_id) for r in find_passages(docs, benchmark).collect()} == {(1, 1), (3, 2), (5, 3)}
+
+
 def test_longest_similar_stretch_matches_a_search_over_all_ranges():
     rng = random.Random(4)
     for _ in range(300):

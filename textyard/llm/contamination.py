@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ MIN_WORDS = 13
 SIMILARITY = 0.8
 BLOCK_WORDS = 1 << 20
 
+#: Items of fewer words have masks of their own, see :func:`masks_of`.
+_SHORT = 12
 _FILTER_BITS = 22
 _FOUND = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "text_key", "item_id", "first_word", "last_word", "n_equal")]
@@ -30,10 +34,19 @@ _FOUND_DDL = ", ".join(f"{name} long" for name in _FOUND.names)
 # Bytes of words, A-Z as a-z; every other ASCII character separates words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters: written without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit hash of each word: runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased."""
-    words = (text or "").encode("utf-8").translate(_WORD_BYTES).split()
+    """64-bit hash of each word: runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased.
+
+    In scripts without spaces between words, every character is a word.
+    """
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    words = text.encode("utf-8").translate(_WORD_BYTES).split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -47,6 +60,21 @@ def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return mixed
 
 
+@lru_cache
+def masks_of(n_words: int, similarity: float) -> tuple[tuple[int, ...], ...]:
+    """Masks of which one fits an item of ``n_words`` words whichever words are replaced, as far as allowed.
+
+    A short item must be there as a whole. It is cut into two parts more than
+    words may be replaced, so at least two parts stay as they are.
+    """
+    if n_words >= _SHORT:
+        return MASKS
+    replaced = int(n_words * (1 - similarity) + 1e-9)
+    parts = [part.tolist() for part in np.array_split(np.arange(n_words), replaced + 2) if len(part)]
+    kept = combinations(parts, max(1, len(parts) - replaced))
+    return tuple(tuple(offset for part in some for offset in part) for some in kept)
+
+
 def similar_stretch(equal: np.ndarray, similarity: float) -> tuple[int, int]:
     """Longest range that starts and ends on an equal word and has at least this share of equal words."""
     balance = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - similarity, -similarity))])
@@ -59,6 +87,22 @@ def similar_stretch(equal: np.ndarray, similarity: float) -> tuple[int, int]:
     return int(starts[best]), int(ends[best])
 
 
+def enclosing_stretch(equal: np.ndarray, similarity: float, least: int) -> tuple[int, int]:
+    """Like :func:`similar_stretch`, but with replaced words at its ends if it takes them to have ``least`` words."""
+    start, end = similar_stretch(equal, similarity)
+    if end - start >= least or len(equal) < least:
+        return start, end
+    balance = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - similarity, -similarity))])
+    starts = np.searchsorted(-np.minimum.accumulate(balance), -balance - 1e-9)
+    end = int(np.argmax(np.arange(len(balance)) - starts))
+    start = int(starts[end])
+    while end - start > least and not equal[end - 1]:
+        end -= 1
+    while end - start > least and not equal[start]:
+        start += 1
+    return start, end
+
+
 @dataclass(frozen=True)
 class SeedIndex:
     """Seeds of one bounded block of benchmark items, sorted by hash."""
@@ -69,10 +113,16 @@ class SeedIndex:
     item: np.ndarray
     position: np.ndarray
     present: np.ndarray
+    masks: list[tuple[int, ...]]
 
     @classmethod
-    def build(cls, item_ids: list[int], items: list[np.ndarray]) -> SeedIndex:
-        found = [(seeds(words, mask), i) for i, words in enumerate(items) for mask in MASKS]
+    def build(cls, item_ids: list[int], items: list[np.ndarray], similarity: float = SIMILARITY) -> SeedIndex:
+        masks = [masks_of(len(words), similarity) for words in items]
+        found = [
+            (seeds(words, mask)[: None if len(words) >= _SHORT else 1], i)
+            for i, words in enumerate(items)
+            for mask in masks[i]
+        ]
         hashes = np.concatenate([h for h, _ in found])
         order = np.argsort(hashes, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, bool)
@@ -84,12 +134,13 @@ class SeedIndex:
             np.concatenate([np.full(len(h), i, np.int32) for h, i in found])[order],
             np.concatenate([np.arange(len(h), dtype=np.int32) for h, _ in found])[order],
             present,
+            sorted({mask for some in masks for mask in some}),
         )
 
     def alignments(self, words: np.ndarray) -> set[tuple[int, int]]:
         """``(item, shift)`` of every seed that ``words`` share with an item."""
         found: set[tuple[int, int]] = set()
-        for mask in MASKS:
+        for mask in self.masks:
             own = seeds(words, mask)
             at = np.flatnonzero(self.present[own >> np.uint64(64 - _FILTER_BITS)])
             lo, hi = (np.searchsorted(self.hashes, own[at], side=side) for side in ("left", "right"))
@@ -104,8 +155,9 @@ class SeedIndex:
             item = self.items[i]
             lo, hi = max(0, -shift), min(len(item), len(words) - shift)
             equal = item[lo:hi] == words[lo + shift : hi + shift]
-            start, end = similar_stretch(equal, similarity)
-            if end - start >= min(min_words, len(item)):
+            least = min(min_words, len(item))
+            start, end = enclosing_stretch(equal, similarity, least)
+            if end - start >= least:
                 first = lo + shift + start
                 passage = (end - start, -first, int(equal[start:end].sum()))
                 best[i] = max(best.get(i, passage), passage)
@@ -113,20 +165,20 @@ class SeedIndex:
             yield self.item_ids[i], -first, length - first - 1, n_equal
 
 
-def _blocks(rows: Iterable, block_words: int) -> Iterator[SeedIndex]:
+def _blocks(rows: Iterable, block_words: int, similarity: float) -> Iterator[SeedIndex]:
     ids, items, size = [], [], 0
     for item_id, text in rows:
         words = word_hashes(text)
-        if item_id is None or len(words) <= MASKS[0][-1]:
+        if item_id is None or not len(words):
             continue
         if items and size + len(words) > block_words:
-            yield SeedIndex.build(ids, items)
+            yield SeedIndex.build(ids, items, similarity)
             ids, items, size = [], [], 0
         ids.append(item_id)
         items.append(words)
         size += len(words)
     if items:
-        yield SeedIndex.build(ids, items)
+        yield SeedIndex.build(ids, items, similarity)
 
 
 def find_passages(
@@ -141,7 +193,8 @@ def find_passages(
     A document holds an item if a stretch of at least ``min_words`` aligned
     words (the whole item, if shorter) has a share of ``similarity`` or more
     equal words; replaced words are allowed, and the longest stretch is given.
-    Items of fewer than five words, and NULL texts or item ids, match nothing.
+    Items of fewer than five words must be there unchanged. Items without words,
+    and NULL texts or item ids, match nothing.
 
     The benchmark's seeds are joined to the documents' where the documents are
     read, so no document is shuffled and passages that many documents share
@@ -167,7 +220,7 @@ def find_passages(
         return keyed.mapInArrow(run, _FOUND_DDL)
 
     rows = benchmark.select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator()
-    found = [scan(index) for index in _blocks(rows, block_words)]
+    found = [scan(index) for index in _blocks(rows, block_words, similarity)]
     if not found:
         return docs.sparkSession.createDataFrame([], _FOUND_DDL)
     return reduce(DataFrame.unionAll, found)
