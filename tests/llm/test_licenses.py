@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 from textyard.llm.licenses import PHRASES, TEMPLATES, contained_templates, scan_licenses
 
@@ -49,6 +50,23 @@ def test_lines_that_contain_a_template_are_all_found(spark, make_docs):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_notices_wrapped_over_lines_are_found(spark, make_docs):
+    def wrap(text, width, prefix=""):
+        return "\n".join(prefix + line for line in textwrap.wrap(text, width))
+
+    filler = "some words about nothing much " * 30
+    cases = [(t, width, prefix) for t in TEMPLATES for width, prefix in ((72, "# "), (40, " * "), (16, ""))]
+    texts = [f"{filler}\n\n{wrap(t.capitalize(), width, prefix)} {filler}" for t, width, prefix in cases]
+    # Single words of a notice, far from each other.
+    texts.append("\n".join(f"{word} {filler}" for word in "all rights reserved".split()[::-1] * 3))
+    found = scan_licenses(make_docs(list(enumerate(texts))))
+    got = {r.doc_id: (set(r.labels), set(r.base), r.score) for r in found.collect()}
+    for i, (template, _, _) in enumerate(cases):
+        labels, named, score = got[i]
+        assert labels == named | {TEMPLATES[template]} and score == 1, cases[i]
+    assert got[len(cases)] == (set(), set(), 0)
+
+
 def test_labels_scores_and_plan(spark, make_docs, capsys):
     docs = make_docs([(1, "Licensed under CC BY-NC 4.0."), (2, "free text"), (2, "free text"), (3, "All rights reserved")])
     found = scan_licenses(docs)

@@ -1,9 +1,9 @@
-"""License notices in documents: named licenses, and lines that contain a notice template."""
+"""License notices in documents: named licenses, and lines or wrapped lines that contain a notice template."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +47,18 @@ def _count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{_WORD}+"))
 
 
+def _all_words(text: Column, before: str = "") -> Column:
+    """Words in order with A-Z lower-cased, each with what matches ``before`` in front of it."""
+    return F.regexp_extract_all(F.translate(text, _UPPER, _UPPER.lower()), F.lit(f"({before}{_WORD}+)"))
+
+
 def _words_of(text: Column) -> Column:
     """Distinct words with A-Z lower-cased."""
-    return F.array_distinct(F.regexp_extract_all(F.translate(text, _UPPER, _UPPER.lower()), F.lit(f"({_WORD}+)")))
+    return F.array_distinct(_all_words(text))
+
+
+def _strings(values: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, values))
 
 
 def contained_templates(
@@ -104,6 +113,64 @@ def contained_templates(
     )
 
 
+def wrapped_templates(
+    docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = CONTAINMENT
+) -> DataFrame:
+    """``(doc_id, text_key, first_word, all)`` for every line break within a notice.
+
+    ``first_word`` is the place of the first word after the break, and ``all``
+    has ``(template, containment, wrapped)`` of the templates of which the words
+    around the break hold enough; ``wrapped`` if both sides add to that. As
+    many words are looked at on either side as the template has, and room for
+    some more in between.
+
+    Whatever holds enough of a template has one of any ``n`` of its words, if no
+    more than ``n - 1`` may be missing. The longest words, which are rare, tell
+    where to look.
+    """
+    sets = {text: sorted(set(text.split()), key=lambda w: (-len(w), w)) for text in templates}
+    least = {text: math.ceil(containment * len(words) - 1e-9) for text, words in sets.items()}
+    span = {text: math.ceil(len(text.split()) / containment) for text in templates}
+    signs = {text: words[: len(words) - least[text] + 1] for text, words in sets.items()}
+    any_sign, reach = sorted({w for words in signs.values() for w in words}), max(span.values())
+
+    # Each word is one item of either list, so places in them agree.
+    starts = F.transform(_all_words(F.col("text"), rf"(?:\n{_GAP}*+)?+"), lambda x, i: F.when(x.startswith("\n"), i))
+    parted = docs.where(F.col("text").contains("\n") & F.col("text").rlike(f"(?i){'|'.join(any_sign)}")).select(
+        "doc_id", text_key().alias("text_key"), _all_words(F.col("text")).alias("words"), starts.alias("starts")
+    )
+
+    def around(at: Column) -> Column:
+        first = F.greatest(at - reach, F.lit(0))
+        before = F.slice("words", first + 1, at - first)
+        return F.struct(at.alias("first_word"), before.alias("before"), F.slice("words", at + 1, F.lit(reach)).alias("after"))
+
+    near = F.filter(
+        F.transform(F.array_compact("starts"), around),
+        lambda x: F.arrays_overlap(x["before"], _strings(any_sign)) | F.arrays_overlap(x["after"], _strings(any_sign)),
+    )
+    # explode() would add a filter that reads all words anew at every break; what explode_outer() adds is dropped below.
+    breaks = parted.select("doc_id", "text_key", F.explode_outer(near).alias("near")).select("doc_id", "text_key", "near.*")
+    signs_there = F.array_intersect(_strings(any_sign), F.concat("before", "after"))
+
+    def held(text: str) -> Column:
+        before = F.slice("before", F.greatest(F.size("before") - span[text], F.lit(0)) + 1, F.lit(span[text]))
+        after, wanted = F.slice("after", 1, span[text]), _strings(sets[text])
+        common, *alone = (F.size(F.array_intersect(wanted, x)) for x in (F.concat(before, after), before, after))
+        found = F.struct(
+            F.lit(text).alias("template"),
+            (common / len(sets[text])).alias("containment"),
+            (F.greatest(*alone) < common).alias("wrapped"),
+        )
+        return F.when(F.arrays_overlap("signs", _strings(signs[text])) & (common >= least[text]), found)
+
+    return (
+        breaks.withColumn("signs", signs_there)
+        .select("doc_id", "text_key", "first_word", F.array_compact(F.array(*map(held, templates))).alias("all"))
+        .where(F.size("all") > 0)
+    )
+
+
 def named_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
     """``docs`` with its word count and the places of license names.
 
@@ -140,7 +207,7 @@ def scan_licenses(
     """License labels of every row of ``docs(doc_id, text)``.
 
     Returns ``doc_id``, the columns of :func:`named_licenses`, ``labels`` (those
-    of names and of contained templates) and ``score``: 1 if a license is named,
+    of names and of templates contained in a line or in wrapped lines) and ``score``: 1 if a license is named,
     else the highest containment of a template, else 0. NULL and empty texts
     have no words and no labels. Other columns of ``docs`` are not read.
     """
@@ -152,8 +219,18 @@ def scan_licenses(
         F.collect_list(F.struct("containment", label.alias("label"))).alias("all"),
     )
     best = F.filter("all", lambda x: x["containment"] == F.col("containment"))
+    in_lines = lines.select("doc_id", "text_key", "containment", F.explode(best["label"]).alias("label"))
+    highest = F.array_max(F.col("all")["containment"])
+    wrapped = F.filter("all", lambda x: x["wrapped"] & (x["containment"] == highest))
+    over_lines = (
+        wrapped_templates(docs, templates, containment)
+        .select("doc_id", "text_key", F.explode_outer(wrapped).alias("found"))
+        .where(F.col("found").isNotNull())
+        .select("doc_id", "text_key", "found.containment", "found.template")
+        .select("doc_id", "text_key", "containment", label.alias("label"))
+    )
     found = (
-        lines.select("doc_id", "text_key", "containment", F.explode(best["label"]).alias("label"))
+        in_lines.unionByName(over_lines)
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
     )
