@@ -45,6 +45,12 @@ def test_copies_follow_the_rate_and_reruns_agree(spark, make_docs):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(make_docs):
+    docs = make_docs([(i, "w " * (1 + i * i % 997), "en", f"s{i % 23}") for i in range(1000)])
+    for r in mix_sources(docs).groupBy("source").agg(F.first("target"), F.sum(F.col("size") * F.col("copies"))).collect():
+        assert r[2] == pytest.approx(r[1], rel=0.05)
+
+
 def test_runs_without_python(spark, make_docs, capsys):
     mix_sources(make_docs([(1, "a b")])).explain()
     assert "Python" not in capsys.readouterr().out

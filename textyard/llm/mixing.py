@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textyard.llm.keys import row_columns, whole_row
@@ -12,6 +12,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_RATE = 2.0
 SEED = 17
+SEEDS_TRIED = 64
 BROADCAST_SOURCES = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -52,6 +53,30 @@ def source_targets(
     return leveled.select("source", "source_size", F.least("ceiling", level * F.col("weight")).alias("target"))
 
 
+def _draw(seed: Column | int) -> Column:
+    """A number in [0, 1) from ``seed`` and the hash ``key`` of a document."""
+    return F.pmod(F.xxhash64(F.lit(seed) if isinstance(seed, int) else seed, "key"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+
+
+def _nearest_seeds(sizes: DataFrame, targets: DataFrame, seeds: range) -> DataFrame:
+    """``targets`` with the ``seed`` that brings the words of each source nearest to its target."""
+    fraction = F.col("rate") - F.floor("rate")
+    words = [F.sum(F.when(_draw(seed) < fraction, F.col("size")).otherwise(0)).alias(f"words_{seed}") for seed in seeds]
+    drawn = _with_targets(sizes, targets).groupBy("of_source").agg(*words).withColumnRenamed("of_source", "drawn_source")
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    misses = [F.struct(F.abs(F.col(f"words_{seed}") - wanted).alias("miss"), F.lit(seed).alias("seed")) for seed in seeds]
+    return targets.join(drawn, F.col("of_source").eqNullSafe(F.col("drawn_source"))).select(
+        *targets.columns, F.array_min(F.array(*misses))["seed"].alias("seed")
+    )
+
+
+def _with_targets(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    if targets.count() <= BROADCAST_SOURCES:
+        # One short row per source; the texts then stay where they are read.
+        targets = F.broadcast(targets)
+    return docs.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
@@ -63,24 +88,26 @@ def mix_sources(
 
     A source's rate is its target over its size. Each document gets
     ``floor(rate)`` copies and one more with a probability of the rate's
-    fraction, drawn from a hash of its id, text and ``seed``, so reruns agree.
+    fraction, drawn from a hash of its id, text and a seed. Few or uneven
+    documents can miss the target by far, so every source takes that of
+    ``SEEDS_TRIED`` seeds from ``seed`` on whose words come nearest; reruns agree.
     Sizes are words between ASCII white space; NULL and empty texts have size 0.
     A source without words has target 0 and rate 0. Rows that repeat an id and
     text are drawn alike. NULL is a source of its own.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    targets = source_targets(docs.select("source", size.alias("size")), weights, share, max_rate)
-    targets = targets.withColumnRenamed("source", "of_source").checkpoint()
-    if targets.count() <= BROADCAST_SOURCES:
-        # One short row per source; the texts then stay where they are read.
-        targets = F.broadcast(targets)
+    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    sizes = docs.select("source", size, key).checkpoint()
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    copies = (F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")).cast("int")
+    targets = source_targets(sizes, weights, share, max_rate).withColumn("rate", rate)
+    targets = targets.withColumnRenamed("source", "of_source").checkpoint()
+    targets = _nearest_seeds(sizes, targets, range(seed, seed + SEEDS_TRIED)).checkpoint()
+    more = _draw(F.col("seed")) < F.col("rate") - F.floor("rate")
     added = ("size", "source_size", "target", "copies")
-    keyed = docs.select(whole_row(), "source", size.alias("size"), draw.alias("draw"))
-    mixed = keyed.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("copies", copies)
-    return mixed.select(*row_columns(docs, *added), *added)
+    mixed = _with_targets(docs.select(whole_row(), "source", size, key), targets)
+    return mixed.withColumn("copies", (F.floor("rate") + more.cast("int")).cast("int")).select(
+        *row_columns(docs, *added), *added
+    )
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
