@@ -105,5 +105,8 @@ def test_passages_with_replaced_words_are_found_and_clean_documents_stay(spark,
     clean = without_passages(docs, found)
     assert clean.columns == docs.columns
     assert sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 8, 9]
+    # A short item is found, but is no reason to drop a document.
+    city = find_passages(make_docs([(1, "We went to Paris last year")]), spark.createDataFrame([(1, "Paris")], ITEMS))
+    assert city.count() == 1 and without_passages(make_docs([(1, "We went to Paris last year")]), city).count() == 1
     assert find_passages(docs, benchmark.limit(0)).count() == 0
     assert find_passages(docs.limit(0), benchmark).count() == 0

@@ -19,7 +19,7 @@ def test_learned_languages_and_texts_without_letters(spark, make_docs):
     rng = random.Random(1)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ech"], "cc": ["и", "та", "го"]}
     rows = [(i, _text(rng, sounds[lang]), lang, "s") for i, lang in enumerate(["aa"] * 200 + ["bb"] * 30 + ["cc"] * 20)]
-    odd = [(900, None, "aa", "s"), (901, "", "bb", "s"), (902, "12 %&", None, "s"), (903, _text(rng, sounds["bb"], 40_000), None, "s")]
+    odd = [(900, None, "aa", "s"), (901, "", "bb", "s"), (902, "12 ½² %&", None, "s"), (903, _text(rng, sounds["bb"], 40_000), None, "s")]
     docs = make_docs(rows + odd + rows[:3])
     found = identify(docs, learn(docs, sample_rows=90))
     assert found.columns == [*docs.columns, "lang_pred", "score"]

@@ -62,7 +62,19 @@ def test_copies_share_a_class_and_one_document_stays(spark, make_docs):
     together = (simhash(" ".join(words)) ^ simhash(" ".join(near))) % 2**64
     assert together.bit_count() <= 3
     assert classes == {9: 4, 4: 4, 6: 4, 3: 3, 8: 7, 7: 7, None: None}
-    kept = one_per_group(docs, found)
+    kept = one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 3, 4, 7]
+
+
+def test_missing_and_repeated_ids_keep_one_document_of_a_group(make_docs):
+    texts = [f"{x} " * 30 for x in ("one text", "another one here", "a third of them", "and the last")]
+    rows = [(None, texts[0]), (2, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2])]
+    rows += [(5, texts[3]), (6, texts[3]), (6, texts[2].upper()), (2, texts[2])]
+    got = sorted(((r.doc_id or 0), r.text) for r in one_per_group(make_docs(rows)).collect())
+    assert got == sorted([(2, texts[0]), (0, texts[1]), (2, texts[2]), (5, texts[3])])
+
+
+def test_no_documents(make_docs):
+    docs = make_docs([(1, "x")])
     assert near_duplicates(docs.limit(0)).count() == 0

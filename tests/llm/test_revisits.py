@@ -54,3 +54,8 @@ def test_latest_earlier_response_over_many_days(spark):
     }
     assert {r.record_id: r.refers_to for r in resolve_revisits(frame).collect()} == want
     assert resolve_revisits(frame.limit(0)).count() == 0
+
+
+def test_responses_stored_twice_answer_a_revisit_once(spark):
+    rows = [(1, "http://a.com/", _at(0), 200, {"etag": "1"}, "x")] * 2 + [(2, "http://a.com/", _at(9), 304, {"etag": "1"}, "x")]
+    assert [r.refers_to for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()] == [1]

@@ -21,6 +21,7 @@ from textyard.sources.tables import read_table
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 MIN_WORDS = 13
 SIMILARITY = 0.8
+LEAST_DROPPED = 5
 BLOCK_WORDS = 1 << 20
 
 #: Items of fewer words have masks of their own, see :func:`masks_of`.
@@ -226,8 +227,12 @@ def find_passages(
     return reduce(DataFrame.unionAll, found)
 
 
-def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which :func:`find_passages` found something."""
+def without_passages(docs: DataFrame, passages: DataFrame, least_words: int = LEAST_DROPPED) -> DataFrame:
+    """``docs`` without the documents in which :func:`find_passages` found ``least_words`` words in a row or more.
+
+    Shorter benchmark items, such as the name of a city, stand in many documents that have nothing to do with them.
+    """
+    passages = passages.where(F.col("last_word") - F.col("first_word") + 1 >= least_words)
     keyed = docs.select(whole_row(), "doc_id", text_key().alias("text_key"))
     return join_documents(keyed, passages, "left_anti").select(*row_columns(docs))
 

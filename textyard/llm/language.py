@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ UNDETERMINED = "und"
 _BUCKETS = 1 << 16
 _BATCH = 64
 _RIDGE = 1e-2
-_LETTER = re.compile(r"[^\W\d_]")
 _DRAWS = 1 << 40
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -100,7 +98,7 @@ def fit(bitmaps: list[bytes], languages: list[str], landmarks: int = LANDMARKS)
 def predict(texts: list[str | None], model: LanguageModel) -> pd.DataFrame:
     """Language and score in [0, 1] of each text; ``und`` and 0 for a text without letters."""
     found = [(UNDETERMINED, 0.0)] * len(texts)
-    told = [i for i, t in enumerate(texts) if t and model.languages and _LETTER.search(t)]
+    told = [i for i, t in enumerate(texts) if t and model.languages and any(map(str.isalpha, t))]
     for rows in _batches(told):
         present = presence([texts[i] for i in rows])
         scores = present @ model.weights / _norm(present)

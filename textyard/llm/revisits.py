@@ -81,7 +81,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     * ``changed``: the validators differ, so the body is not known. No headers.
     * ``missing``: there is no earlier full response. No headers.
 
-    Revisits with a NULL URL or time are ``missing``. The body stays with the
+    Revisits with a NULL URL or time are ``missing``, and repeated revisits are
+    answered each. A response that is stored more than once counts once. The body stays with the
     record that ``refers_to`` names. Other columns are not read.
     """
     keyed = captures.select(
@@ -96,7 +97,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     )
     known = keyed.where(F.col("site").isNotNull() & F.col("second").isNotNull() & (F.col("full") | F.col("revisit")))
     sources = latest_responses(known).withColumnsRenamed({"site": "at_site", "second": "at_second"})
-    stored = keyed.where("full").select(F.col("record_id").alias("stored_id"), F.col("headers").alias("stored"))
+    # Maps have no order, so the smallest of their sorted entries stands for a record that is stored more than once.
+    entries = F.array_sort(F.map_entries("headers"))
+    stored = keyed.where("full").groupBy(F.col("record_id").alias("stored_id")).agg(
+        F.map_from_entries(F.min(entries)).alias("stored")
+    )
     joined = (
         keyed.where("revisit")
         .join(sources, (F.col("site") == F.col("at_site")) & (F.col("second") == F.col("at_second")), "left")

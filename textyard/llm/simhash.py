@@ -97,6 +97,17 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     )
 
 
+def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``prints(doc_id, fp, ...)`` with ``component``, a fingerprint that stands for the group, and ``component_id``."""
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    parts = connected_components(close_pairs(distinct.select("fp"), max_distance))
+    placed = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("component")
+    ).checkpoint()
+    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(placed.join(smallest, "component").select("fp", "component", "component_id"), "fp")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -110,22 +121,25 @@ def near_duplicates(
     other. Other columns of ``docs`` are not read.
     """
     prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    parts = connected_components(close_pairs(distinct.select("fp"), max_distance))
-    placed = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component")
-    ).checkpoint()
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = placed.join(smallest, "component").select("fp", "component_id")
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
+    return _with_components(prints, max_distance).select("doc_id", "fp", "component_id")
 
 
-def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id represents its component; exact repeats of a row leave one."""
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    keyed = docs.select(whole_row(), "doc_id", text_key().alias("text_key"))
-    found = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return found.dropDuplicates(["doc_id", "text_key"]).select(*row_columns(docs))
+def one_per_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """``docs`` with one row of each group of :func:`near_duplicates`: that with the smallest id.
+
+    A NULL id only stands for a group without any other, and of several texts
+    under one id, one stays. Rows are matched by id and text, and travel once.
+    """
+    place = F.struct("doc_id", text_key().alias("text_key"))
+    prints = docs.select(
+        "doc_id", place.alias("place"), fingerprint(F.col("text"), shingle_words).alias("fp")
+    ).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "place"))["place"]
+    kept = _with_components(prints, max_distance).groupBy("component").agg(first.alias("kept")).select("kept")
+    found = docs.select(whole_row(), place.alias("place")).join(kept, F.col("place") == F.col("kept"), "left_semi")
+    return found.dropDuplicates(["place"]).select(*row_columns(docs))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
