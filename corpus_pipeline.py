@@ -18,7 +18,7 @@ from textyard.llm.contamination import find_passages, without_passages
 from textyard.llm.language import UNDETERMINED, identify, learn
 from textyard.llm.lines import drop_shared_lines
 from textyard.llm.mixing import mix_sources, repeat_documents
-from textyard.llm.simhash import near_duplicates, one_per_group
+from textyard.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, one_per_group
 from textyard.sources.tables import checkpoint_root, read_table
 
 
@@ -55,11 +55,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; texts without words are one group."""
-    return one_per_group(docs, near_duplicates(docs))
+    return one_per_group(docs, SHINGLE_WORDS, MAX_DISTANCE)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark; NULL and empty texts hold none."""
+    """Drop documents that hold a passage of the benchmark of five words or more; NULL and empty texts hold none."""
     return without_passages(docs, find_passages(docs, read_table(spark, data_dir, "benchmark")))
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root, lines_df, rows
 from tests.test_jobs_match_sql import assert_same_as_sql
 from textyard.operators import counts
+from textyard.sources.tables import state_location
 from textyard.streaming import jobs, queries
-from textyard.streaming.io import appended_rows, fold_batches, landing_stream, latest_rows, table_stream
+from textyard.streaming.io import appended_rows, arrivals, fold_batches, landing_stream, latest_rows, table_stream
 
 LINE_SCHEMA = "file_id long, byte_offset long, line string, loaded_at timestamp"
 T0 = dt.datetime(2026, 3, 1, 8, 0, 0)
@@ -197,3 +198,20 @@ def test_windowed_query_drops_lines_that_were_late_when_they_arrived(spark, scra
     for _ in range(2):  # a second run finds nothing new
         got = queries.windowed_line_count_watermark(spark, scratch_dir)
         assert rows(got.select("window_start", "n_lines")) == want
+
+
+def test_windowed_query_goes_on_after_a_stop_between_landing_and_reading(spark, scratch_dir):
+    day = dt.timedelta(days=1)
+    spark.createDataFrame([(1, T0), (2, T0 + 30 * day)], "file_id long, uploaded_at timestamp").write.parquet(
+        os.path.join(scratch_dir, "input_files.parquet")
+    )
+    table = os.path.join(scratch_dir, "text_lines.parquet")
+    spark.createDataFrame([(1, 0, "a", T0), (2, 0, "b", T0 + 30 * day)], LINE_SCHEMA).write.parquet(table)
+    landing = os.path.join(state_location(spark, "windowed_line_count", scratch_dir), "landing")
+    lines = spark.read.parquet(table).select("file_id", "byte_offset", "loaded_at")
+    assert len(list(arrivals(lines, "loaded_at", landing, queries.DAYS_PER_ARRIVAL))) == 2
+    # Another line of the newest time is delivered after that.
+    spark.createDataFrame([(2, 5, "c", T0 + 30 * day)], LINE_SCHEMA).write.mode("append").parquet(table)
+    for _ in range(2):
+        got = queries.windowed_line_count_watermark(spark, scratch_dir)
+        assert rows(got.select("window_start", "n_lines")) == [(T0, 1), (T0 + 30 * day, 2)]

@@ -50,19 +50,27 @@ def arrivals(table: DataFrame, time: str, landing: str, days: int) -> Iterator[s
 
     Yields after each folder of up to ``days`` days, so that the caller can
     process it as one arrival. A later call goes on after the newest row that
-    has landed.
+    has landed. It first yields ``landing`` as it is, as the run before may have
+    stopped between landing a folder and processing it.
     """
     spark = table.sparkSession
     at = F.unix_micros(time)
-    landed = read_or_empty(spark, os.path.join(landing, "*"), table.schema).agg(F.max(at)).first()[0]
-    waiting = table if landed is None else table.where(F.col(time) > F.timestamp_micros(F.lit(landed)))
+    there = read_or_empty(spark, os.path.join(landing, "*"), table.schema)
+    landed = there.agg(F.max(at)).first()[0]
+    waiting = table
+    if landed is not None:
+        yield landing
+        newest = F.timestamp_micros(F.lit(landed))
+        # Rows of the newest time may be delivered after others of that time have landed.
+        waiting = table.where(F.col(time) == newest).exceptAll(there.where(F.col(time) == newest))
+        waiting = waiting.unionByName(table.where(F.col(time) > newest))
     first, last = waiting.agg(F.min(at), F.max(at)).first()
     width = days * 86_400_000_000
     while first is not None and first <= last:
         end = first - first % width + width
         period = (F.col(time) >= F.timestamp_micros(F.lit(first))) & (F.col(time) < F.timestamp_micros(F.lit(end)))
         folder = os.path.join(landing, f"{first}-{uuid.uuid4().hex}")
-        table.where(period).write.parquet(folder)
+        waiting.where(period).write.parquet(folder)
         yield folder
         first = end
 
