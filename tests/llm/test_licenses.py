@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import textwrap
@@ -30,24 +31,53 @@ def test_names_match_a_word_by_word_search(spark, make_docs):
     assert got == {i: _named(t) for i, t in enumerate(texts)}
 
 
-def test_lines_that_contain_a_template_are_all_found(spark, make_docs):
+def _places(text):
+    """Every run of words that holds enough of a template and the words of its label."""
+    words = _words(text)
+    for template, label in TEMPLATES.items():
+        wanted, span = set(template.split()), math.ceil(len(template.split()) / 0.8)
+        for i in range(len(words)):
+            held = wanted & set(words[i : i + span])
+            if words[i] in wanted and len(held) >= 0.8 * len(wanted) - 1e-9 and wanted & set(re.split("[-.]", label)) <= held:
+                yield i, template, len(held), len(held) / len(wanted)
+
+
+def test_places_that_hold_a_template_are_all_found(spark, make_docs):
     rng = random.Random(7)
     texts = []
-    for _ in range(200):
-        words = rng.choice(list(TEMPLATES)).split()
-        kept = [w for w in words if rng.random() < 0.85] + rng.choices(["the", "of", "more", "is"], k=3)
-        rng.shuffle(kept)
-        texts.append("a line\n" + " ".join(kept))
-    found = contained_templates(make_docs([(i, t) for i, t in enumerate(texts)] + [(900, None)]))
-    want = {
-        (i, n, template)
-        for i, text in enumerate(texts)
-        for n, line in enumerate(text.split("\n"))
-        for template in TEMPLATES
-        if len(set(template.split()) & set(_words(line))) >= 0.8 * len(set(template.split())) - 1e-9
+    for _ in range(250):
+        words = rng.choices(["the", "of", "more", "is", "software"], k=rng.randint(0, 90))
+        for template in rng.choices(list(TEMPLATES), k=2):
+            kept = [w for w in template.split() if rng.random() < 0.93]
+            if rng.random() < 0.3:
+                rng.shuffle(kept)
+            words += [*kept, *rng.choices(["the", "of", "more", "is", "license"], k=rng.randint(0, 60))]
+        texts.append("".join(w + rng.choice([" ", " ", " ", "\n", ", "]) for w in words))
+    found = contained_templates(make_docs([(i, t) for i, t in enumerate(texts)] + [(900, None), (901, "")])).collect()
+    plain = {i: list(_places(t)) for i, t in enumerate(texts)}
+    got = [(r.doc_id, r.first_word, r.template, r.n_common, r.containment) for r in found]
+    assert len(got) == len(set(got)) and set(got) <= {(i, *x) for i, of in plain.items() for x in of}
+    # What is left out has a similar notice nearby that is held better.
+    by_doc = {i: [x[1:] for x in got if x[0] == i] for i in plain}
+    for i, of in plain.items():
+        for place in set(of) - set(by_doc[i]):
+            better = [o for o in by_doc[i] if abs(o[0] - place[0]) <= 34 * 4 and (o[3], o[2]) > (place[3], place[2])]
+            assert any(len(set(o[1].split()) & set(place[1].split())) >= 3 for o in better), place
+
+
+def test_similar_wording_gives_no_wrong_label(make_docs):
+    wanted = {
+        "licensed under CC BY 4.0": {"cc-by"},
+        "released under the BSD license": set(),
+        "Released under the Apache license": {"apache"},
+        "All of the animals have rights; seats are reserved": set(),
+        "Released under the MIT license.": {"mit"},
+        "Licensed under CC BY-SA 4.0": {"cc-by", "cc-by-sa-4.0"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": {"cc-by-nc-4.0"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": {"cc-by-4.0"},
     }
-    got = [(r.doc_id, r.line_no, r.template) for r in found.collect()]
-    assert len(got) == len(set(got)) and set(got) == want
+    found = scan_licenses(make_docs(list(enumerate(wanted)))).collect()
+    assert {r.doc_id: set(r.labels) for r in found} == dict(enumerate(wanted.values()))
 
 
 def test_notices_wrapped_over_lines_are_found(spark, make_docs):

@@ -1,11 +1,13 @@
-"""License notices in documents: named licenses, and lines or wrapped lines that contain a notice template."""
+"""License notices in documents: named licenses, and runs of words that contain a notice template."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textyard.llm.keys import join_documents, text_key
@@ -34,6 +36,8 @@ TEMPLATES = {
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "licensed under cc by sa 4 0": "cc-by-sa-4.0",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc-4.0",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-4.0",
     "all rights reserved": "all-rights-reserved",
 }
 CONTAINMENT = 0.8
@@ -43,132 +47,110 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
-def _count_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(f"{_WORD}+"))
-
+def _split(text: Column) -> Column:
+    """Words in order, with an empty one before a gap at the start and after a gap at the end."""
+    return F.split(text, f"{_GAP}++", -1)
 
-def _all_words(text: Column, before: str = "") -> Column:
-    """Words in order with A-Z lower-cased, each with what matches ``before`` in front of it."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _UPPER.lower()), F.lit(f"({before}{_WORD}+)"))
 
-
-def _words_of(text: Column) -> Column:
-    """Distinct words with A-Z lower-cased."""
-    return F.array_distinct(_all_words(text))
+def _count_words(text: Column) -> Column:
+    edges = F.left(text, F.lit(1)).rlike(_GAP).cast("int") + F.right(text, F.lit(1)).rlike(_GAP).cast("int")
+    return F.when(text == "", 0).otherwise(F.size(_split(text)) - edges)
 
 
 def _strings(values: Iterable[str]) -> Column:
     return F.array(*map(F.lit, values))
 
 
+def _families(sets: Mapping[str, set[str]], least: Mapping[str, int]) -> dict[str, int]:
+    """A number for each template, the same for those of which one may be found in the wording of another."""
+    family = {text: i for i, text in enumerate(sets)}
+    for a, b in combinations(sets, 2):
+        if len(sets[a] & sets[b]) >= min(least[a], least[b]):
+            family = {text: family[a] if i == family[b] else i for text, i in family.items()}
+    return family
+
+
 def contained_templates(
     docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """``(doc_id, text_key, line_no, template, containment)`` for every line that holds enough of a template.
-
-    An exact set-similarity join of the lines with the templates: a line
-    matches if it has at least ``containment`` of a template's distinct words.
-    Only template words can add to that, so lines keep just those, ordered from
-    the rarest to the most frequent over all lines. Two sets with ``n`` words in
-    common share one among all but the last ``n - 1`` of either, so only these
-    prefixes are joined; a pair is verified if the set sizes and the places of
-    the shared word leave room for ``n`` common words.
+    """``(doc_id, text_key, first_word, template, n_common, containment)`` for every place that holds enough of a template.
+
+    A place is a run of words, across line ends too, that starts with a word of
+    the template and is as long as the template and its missing share. It must
+    have at least ``containment`` of the template's distinct words, among them
+    those that the label is made of (``nc`` of ``cc-by-nc-4.0``), as notices of
+    different licenses differ in little else.
+
+    An exact set-similarity join finds them. Texts are cut into blocks in which
+    any place lies as a whole. Only template words count, so blocks keep just
+    those, ordered from the rarest to the most frequent over all blocks. Two
+    sets with ``n`` words in common share one among all but the last ``n - 1`` of
+    either, so only these prefixes are joined; a pair is verified if the set
+    sizes and the places of the shared word leave room for ``n`` common words.
     """
-    sets = {text: sorted(set(text.split())) for text in templates}
+    sets = {text: set(text.split()) for text in templates}
     least = {text: math.ceil(containment * len(words) - 1e-9) for text, words in sets.items()}
-    vocabulary = sorted({w for words in sets.values() for w in words})
-    lines = docs.select("doc_id", text_key().alias("text_key"), F.posexplode(F.split("text", "\n", -1)))
+    span = {text: math.ceil(len(text.split()) / containment) for text in templates}
+    needed = {text: sets[text] & set(label.replace(".", "-").split("-")) for text, label in templates.items()}
+    family = _families(sets, least)
+    vocabulary, reach, fewest = sorted(set().union(*sets.values())), max(span.values()), min(least.values())
+
+    # Whatever holds enough of a template has one of any n of its words, if at most n - 1 may be missing.
+    # The longest words are rare in most texts, so few texts are looked at any further.
+    longest = {text: sorted(words, key=lambda w: (-len(w), w)) for text, words in sets.items()}
+    signs = sorted({w for text, words in longest.items() for w in words[: len(words) - least[text] + 1]})
+    signed = docs.where(F.col("text").rlike(f"(?i)(?<!{_WORD})(?:{'|'.join(signs)})(?!{_WORD})"))
+    words = _split(F.translate("text", _UPPER, _UPPER.lower()))
+    starts = F.sequence(F.lit(0), F.size("all_words") - 1, F.lit(reach))
     blocks = (
-        lines.select(
-            "doc_id",
-            "text_key",
-            F.col("pos").alias("line_no"),
-            F.array_intersect(F.array(*map(F.lit, vocabulary)), _words_of(F.col("col"))).alias("words"),
-        )
-        .where(F.size("words") >= min(least.values()))
+        signed.select("doc_id", text_key().alias("text_key"), words.alias("all_words"))
+        .select("doc_id", "text_key", "all_words", F.explode(starts).alias("start"))
+        .select("doc_id", "text_key", "start", F.slice("all_words", F.col("start") + 1, F.lit(2 * reach)).alias("block"))
+        .where(F.arrays_overlap("block", _strings(signs)))
+        .withColumn("words", F.array_intersect(_strings(vocabulary), "block"))
+        .where(F.size("words") >= fewest)
         .checkpoint()
     )
     counted = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda w: (counted.get(w, 0), w))
     rank = {w: i for i, w in enumerate(order)}
-    prefixes = [
-        (words[i], i, len(words), least[text], words, text)
-        for text, words in ((t, sorted(ws, key=rank.get)) for t, ws in sets.items())
-        for i in range(len(words) - least[text] + 1)
-    ]
     postings = docs.sparkSession.createDataFrame(
-        prefixes, "word string, place int, n_words int, least int, wanted array<string>, template string"
+        [
+            (words[i], i, len(words), least[text], span[text], words, sorted(needed[text]), family[text], text)
+            for text, words in ((text, sorted(words, key=rank.get)) for text, words in sets.items())
+            for i in range(len(words) - least[text] + 1)
+        ],
+        "word string, place int, n_words int, least int, span int, wanted array<string>, needed array<string>, "
+        "family int, template string",
     )
-    ordered = blocks.withColumn("words", F.array_intersect(F.array(*map(F.lit, order)), "words"))
-    starts = ordered.select("*", F.posexplode(F.slice("words", F.lit(1), F.size("words") - min(least.values()) + 1)))
+    ordered = blocks.withColumn("words", F.array_intersect(_strings(order), "words"))
+    prefixes = ordered.select("*", F.posexplode(F.slice("words", F.lit(1), F.size("words") - fewest + 1)))
     common = F.array_intersect("wanted", "words")
-    return (
-        starts.withColumnsRenamed({"col": "word"})
-        .join(postings, "word")
+
+    def place(i: Column) -> Column:
+        run = F.slice("block", i + 1, F.col("span"))
+        held = F.size(F.array_intersect("wanted", run))
+        complete = (held >= F.col("least")) & (F.size(F.array_except("needed", run)) == 0)
+        found = F.struct((F.col("start") + i).alias("first_word"), held.alias("n_common"))
+        return F.when(F.array_contains("wanted", F.get("block", i)) & complete, found)
+
+    # A place is given out by the block that has its start in its first half.
+    inner = F.sequence(F.lit(0), F.least(F.size("block"), F.lit(reach)) - 1)
+    places = (
+        prefixes.withColumnsRenamed({"col": "word"})
+        .join(F.broadcast(postings), "word")
         .where(F.size("words") >= F.col("least"))
         .where(F.least(F.col("n_words") - F.col("place"), F.size("words") - F.col("pos")) >= F.col("least"))
         # The first common word stands for the pair, so that it is verified once.
         .where((common[0] == F.col("word")) & (F.size(common) >= F.col("least")))
-        .select("doc_id", "text_key", "line_no", "template", (F.size(common) / F.col("n_words")).alias("containment"))
-    )
-
-
-def wrapped_templates(
-    docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = CONTAINMENT
-) -> DataFrame:
-    """``(doc_id, text_key, first_word, all)`` for every line break within a notice.
-
-    ``first_word`` is the place of the first word after the break, and ``all``
-    has ``(template, containment, wrapped)`` of the templates of which the words
-    around the break hold enough; ``wrapped`` if both sides add to that. As
-    many words are looked at on either side as the template has, and room for
-    some more in between.
-
-    Whatever holds enough of a template has one of any ``n`` of its words, if no
-    more than ``n - 1`` may be missing. The longest words, which are rare, tell
-    where to look.
-    """
-    sets = {text: sorted(set(text.split()), key=lambda w: (-len(w), w)) for text in templates}
-    least = {text: math.ceil(containment * len(words) - 1e-9) for text, words in sets.items()}
-    span = {text: math.ceil(len(text.split()) / containment) for text in templates}
-    signs = {text: words[: len(words) - least[text] + 1] for text, words in sets.items()}
-    any_sign, reach = sorted({w for words in signs.values() for w in words}), max(span.values())
-
-    # Each word is one item of either list, so places in them agree.
-    starts = F.transform(_all_words(F.col("text"), rf"(?:\n{_GAP}*+)?+"), lambda x, i: F.when(x.startswith("\n"), i))
-    parted = docs.where(F.col("text").contains("\n") & F.col("text").rlike(f"(?i){'|'.join(any_sign)}")).select(
-        "doc_id", text_key().alias("text_key"), _all_words(F.col("text")).alias("words"), starts.alias("starts")
-    )
-
-    def around(at: Column) -> Column:
-        first = F.greatest(at - reach, F.lit(0))
-        before = F.slice("words", first + 1, at - first)
-        return F.struct(at.alias("first_word"), before.alias("before"), F.slice("words", at + 1, F.lit(reach)).alias("after"))
-
-    near = F.filter(
-        F.transform(F.array_compact("starts"), around),
-        lambda x: F.arrays_overlap(x["before"], _strings(any_sign)) | F.arrays_overlap(x["after"], _strings(any_sign)),
-    )
-    # explode() would add a filter that reads all words anew at every break; what explode_outer() adds is dropped below.
-    breaks = parted.select("doc_id", "text_key", F.explode_outer(near).alias("near")).select("doc_id", "text_key", "near.*")
-    signs_there = F.array_intersect(_strings(any_sign), F.concat("before", "after"))
-
-    def held(text: str) -> Column:
-        before = F.slice("before", F.greatest(F.size("before") - span[text], F.lit(0)) + 1, F.lit(span[text]))
-        after, wanted = F.slice("after", 1, span[text]), _strings(sets[text])
-        common, *alone = (F.size(F.array_intersect(wanted, x)) for x in (F.concat(before, after), before, after))
-        found = F.struct(
-            F.lit(text).alias("template"),
-            (common / len(sets[text])).alias("containment"),
-            (F.greatest(*alone) < common).alias("wrapped"),
-        )
-        return F.when(F.arrays_overlap("signs", _strings(signs[text])) & (common >= least[text]), found)
-
-    return (
-        breaks.withColumn("signs", signs_there)
-        .select("doc_id", "text_key", "first_word", F.array_compact(F.array(*map(held, templates))).alias("all"))
-        .where(F.size("all") > 0)
+        .select("doc_id", "text_key", "template", "family", "n_words", F.inline(F.array_compact(F.transform(inner, place))))
+        .withColumn("containment", F.col("n_common") / F.col("n_words"))
     )
+    # Of similar templates, those stay that a place and its surroundings hold best.
+    near = Window.partitionBy("doc_id", "text_key", "family").orderBy("first_word").rangeBetween(-reach, reach)
+    quality = F.struct("containment", "n_common")
+    best = places.withColumn("best", F.max(quality).over(near)).where(quality == F.col("best"))
+    return best.select("doc_id", "text_key", "first_word", "template", "n_common", "containment").distinct()
 
 
 def named_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
@@ -181,14 +163,17 @@ def named_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Dat
     """
     named = {label: f"(?i)(?<!{_WORD})(?={f'{_GAP}+'.join(p.split())}(?!{_WORD}))" for p, label in phrases.items()}
     any_name = "|".join(named.values())
+    # A plain search for a word of every phrase tells most texts apart at once.
+    signs = {max(p.split(), key=lambda w: (len(w), w)) for p in phrases}
+    may_name = reduce(Column.__or__, [F.lower("text").contains(w) for w in sorted(signs)])
     n_words = _count_words(F.col("text"))
     # The space keeps a name at the very start apart from the empty text before it.
     parts = F.split(F.concat(F.lit(" "), "text"), any_name, -1)
     has = F.col("has_name")
     places = sum((F.regexp_count("text", F.lit(p)) for p in named.values()), F.lit(0))
     labels = F.array_compact(F.array(*[F.when(F.col("text").rlike(p), F.lit(label)) for label, p in named.items()]))
-    named_docs = docs.withColumn("has_name", F.coalesce(F.col("text").rlike(any_name), F.lit(False)))
-    return named_docs.select(
+    has_name = F.when(may_name, F.col("text").rlike(any_name)).otherwise(False)
+    return docs.withColumn("has_name", has_name).select(
         *docs.columns,
         F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"),
         F.when(has, places).otherwise(0).cast("long").alias("n_base"),
@@ -207,32 +192,15 @@ def scan_licenses(
     """License labels of every row of ``docs(doc_id, text)``.
 
     Returns ``doc_id``, the columns of :func:`named_licenses`, ``labels`` (those
-    of names and of templates contained in a line or in wrapped lines) and ``score``: 1 if a license is named,
-    else the highest containment of a template, else 0. NULL and empty texts
-    have no words and no labels. Other columns of ``docs`` are not read.
+    of names and of :func:`contained_templates`) and ``score``: 1 if a license is
+    named, else the highest containment of a template, else 0. NULL and empty
+    texts have no words and no labels. Other columns of ``docs`` are not read.
     """
-    matches = contained_templates(docs, templates, containment)
     label = F.create_map(*[F.lit(x) for pair in templates.items() for x in pair])[F.col("template")]
-    # Of the templates that a line contains, those it contains best: similar notices differ in a word.
-    lines = matches.groupBy("doc_id", "text_key", "line_no").agg(
-        F.max("containment").alias("containment"),
-        F.collect_list(F.struct("containment", label.alias("label"))).alias("all"),
-    )
-    best = F.filter("all", lambda x: x["containment"] == F.col("containment"))
-    in_lines = lines.select("doc_id", "text_key", "containment", F.explode(best["label"]).alias("label"))
-    highest = F.array_max(F.col("all")["containment"])
-    wrapped = F.filter("all", lambda x: x["wrapped"] & (x["containment"] == highest))
-    over_lines = (
-        wrapped_templates(docs, templates, containment)
-        .select("doc_id", "text_key", F.explode_outer(wrapped).alias("found"))
-        .where(F.col("found").isNotNull())
-        .select("doc_id", "text_key", "found.containment", "found.template")
-        .select("doc_id", "text_key", "containment", label.alias("label"))
-    )
     found = (
-        in_lines.unionByName(over_lines)
+        contained_templates(docs, templates, containment)
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
+        .agg(F.collect_set(label).alias("found"), F.max("containment").alias("containment"))
     )
     named = named_licenses(docs.select("doc_id", text_key().alias("text_key"), "text")).drop("text")
     none = F.array().cast("array<string>")
