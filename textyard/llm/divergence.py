@@ -50,23 +50,32 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield give()
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``(lang, source, term, n, n_docs)``: occurrences and documents of every term in ``docs(text, lang, source)``.
-
-    Identical texts of a language are folded into one with its number of copies
-    per source, and split into terms once; copies then add to both numbers as
-    often as they occur.
+def common_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``(lang, term, n_lang, source, n)``: occurrences of the terms that ``min_docs`` documents of a language hold.
+
+    Identical texts of ``docs(text, lang, source)`` are folded per language into
+    one with its number of copies per source, and split into terms once; copies
+    then add to documents and occurrences as often as they occur. Counts of part
+    of the texts are shuffled by term once, summed per source and then per
+    language, so that rare terms go before anything else is done with them.
     """
     keyed = docs.where(F.col("text") != "").select("lang", "source", "text", F.md5("text").alias("digest"))
     copies = keyed.groupBy("lang", "digest", "source").agg(F.count("*").alias("copies"))
     sources = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
     texts = keyed.groupBy("lang", "digest").agg(F.first("text").alias("text"))
-    partial = texts.join(sources, ["lang", "digest"]).select("lang", "text", "sources")
-    return (
-        partial.mapInArrow(_count_terms, _COUNTED_DDL)
-        .groupBy("lang", "source", "term")
+    folded = texts.join(sources, ["lang", "digest"]).select("lang", "text", "sources")
+    by_source = (
+        folded.mapInArrow(_count_terms, _COUNTED_DDL)
+        .repartition("lang", "term")
+        .groupBy("lang", "term", "source")
         .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
     )
+    return (
+        by_source.groupBy("lang", "term")
+        .agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n_lang"), F.collect_list(F.struct("source", "n")).alias("of"))
+        .where(F.col("n_docs") >= min_docs)
+        .select("lang", "term", "n_lang", F.inline("of"))
+    )
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -105,15 +114,8 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     both sources have are then corrected.
     """
     filled = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counted = term_counts(filled).checkpoint()
-    in_lang = (
-        counted.groupBy("lang", "term")
-        .agg(F.sum("n").alias("n_lang"), F.sum("n_docs").alias("n_docs"))
-        .where(F.col("n_docs") >= min_docs)
-        .drop("n_docs")
-    )
-    kept = counted.drop("n_docs").join(in_lang, ["lang", "term"]).checkpoint()
-
+    kept = common_terms(filled, min_docs).checkpoint()
+    in_lang = kept.groupBy("lang", "term").agg(F.first("n_lang").alias("n_lang"))
     langs = in_lang.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("n_lang").alias("lang_size"))
     sizes = kept.groupBy("lang", "source").agg(F.sum("n").alias("size"), F.count("*").alias("n_own"))
     groups = (
