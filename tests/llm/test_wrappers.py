@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from textyard.llm.wrappers import align, article_slots, extract_text, main_text, page_items, pattern, template_texts
 
 ARTICLE = """<html><head><title>No</title><style>p{}</style><script>x="</p><article>no</article>"</script></head><body>
@@ -89,3 +91,29 @@ def test_article_text_that_all_pages_of_a_host_share_is_kept(spark):
     want = {i: f"One title\n\nThe only paragraph of this article.\n\n{i} views" for i in range(6)}
     want |= {10 + i: f"Cake {i}\n\nAbout cake {i}\n\nSteps\n\nBake cake {i}" for i in range(6)}
     assert {r.id: r.text for r in extract_text(pages).collect()} == want
+
+
+def test_pages_filled_into_a_template_come_out_as_they_went_in(spark):
+    rng = random.Random(11)
+    words = "related search social notice banner header sidebar comments weather river stone Ärger".split()
+
+    def text(n):
+        return " ".join(rng.choices(words, k=n))
+
+    rows, wanted = [], {}
+    for i in range(60):
+        parts, html = [], []
+        for _ in range(rng.randint(1, 45)):
+            tag, part = rng.choice(["h2", "p", "p", "li", "blockquote"]), text(rng.randint(1, 12))
+            mark = rng.choice(["", f' id="{part.lower().replace(" ", "-")}"', ' class="notice-period"'])
+            html.append(f"<{tag}{mark}>{part}</{tag}>")
+            parts.append(part)
+        title = text(4)
+        wanted[i] = "\n\n".join([title, *parts])
+        rows.append(
+            (i, f"http://{rng.choice('ab')}.com/{i}",
+             f'<body><nav><a href="/">Home</a></nav><div class="ad">{text(5)}</div><article><div class="post-header"><h1>{title}</h1></div>'
+             f'{"".join(html)}<div class="comments"><p>{text(6)}</p></div></article><footer><p>{text(3)}</p></footer></body>')
+        )
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == wanted

@@ -24,7 +24,6 @@ from textyard.sources.tables import read_table
 MIN_PAGES = 3
 LONGEST_GROUP = 6
 BROADCAST_BYTES = 32 << 20
-_LONGEST_BLOCKS = 32
 _HOSTS_HELD = 2_000
 _MERGE_WIDTH = 64
 _DEPTH = 60
@@ -49,6 +48,8 @@ _BLOCKS = frozenset(
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 _CLOSES |= {"th": _CLOSES["td"], "option": {"option"}}
 _IN_ARTICLE = ("main:", "covered:")
+# Their classes and ids say what a text is about, as generated ids of headings do.
+_TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd blockquote pre figcaption".split())
 _LISTS = frozenset("ul ol dl table select menu".split())
 
 # Elements and words of class, id and role that mark what is not the article.
@@ -126,8 +127,9 @@ def blocks(html: str | None) -> list[Block]:
                 while names[keep] != name:
                     keep -= 1
         elif name != "hr":
-            for i in range(keep - 1, max(keep - _DEPTH, 0) - 1, -1):
-                if names[i] == "p" or names[i] in _CLOSES.get(name, ()):
+            closes = _CLOSES.get(name, ())
+            for i in range(keep - 1, -1, -1) if n_open["p"] or any(n_open[x] for x in closes) else ():
+                if names[i] == "p" or names[i] in closes:
                     keep = i
                 elif names[i] in _LISTS or name not in _CLOSES:
                     break
@@ -162,6 +164,8 @@ def _enter(place: Place, key: str) -> Place:
     if name in ("html", "body"):
         # Their words describe the layout of the page.
         return place
+    if name in _TEXTS:
+        words = [w for w in words if w == "[hidden]"]
     marks = {name, *words}
     if _ABOUT_LAYOUT & set(words):
         marks &= {name, "[hidden]"}
@@ -174,7 +178,7 @@ def _enter(place: Place, key: str) -> Place:
     if name == "article" or "main" in words and "role" not in words:
         # An article ends a menu or form that was never closed.
         return place._replace(area="main", layout=place.layout and "lifted")
-    if marks & _AROUND and not (name == "header" and place.area == "main"):
+    if marks & _AROUND - ({"header"} if place.area == "main" else set()):
         return place._replace(area="aside")
     return place
 
@@ -332,10 +336,9 @@ def template_texts(wrapper: Iterable[Item]) -> list[int]:
     ]
 
 
-def _longest(found: list[Block]) -> dict[int, int]:
-    """Digest and length of the longest texts of a page that may be its article."""
-    texts = {b.text for b in found if not shape(b.path, b.linked).startswith("aside:")}
-    return {_digest(x): len(x) for x in sorted(texts, key=lambda x: (-len(x), x))[:_LONGEST_BLOCKS]}
+def _article_texts(found: list[Block]) -> dict[int, int]:
+    """Digest and length of the texts of a page that may be its article."""
+    return {_digest(b.text): len(b.text) for b in found if not shape(b.path, b.linked).startswith("aside:")}
 
 
 def different(articles: Iterable[dict[int, int]]) -> list[dict[int, int]]:
@@ -392,7 +395,7 @@ def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             page = _page_items(found)
             wrapper, pages, articles = held.get(host, (page, 0, []))
             if len(articles) < MIN_PAGES:
-                articles = different([*articles, _longest(found)])
+                articles = different([*articles, _article_texts(found)])
             held[host] = align(wrapper, page), pages + 1, articles
             if len(held) >= _HOSTS_HELD:
                 yield give()
@@ -418,7 +421,7 @@ def _merge_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper, pages, articles)``: the template of every host, from all of its pages in ``pages(host, html)``.
 
-    ``articles`` has the longest texts of up to ``MIN_PAGES`` :func:`different` pages.
+    ``articles`` has the texts of up to ``MIN_PAGES`` :func:`different` pages.
 
     Wrappers are merged inside each partition first, then in groups of
     partitions, then per host; so a host with a large share of all pages costs
