@@ -29,7 +29,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textyard.operators.records import accepted_counts, rejected_counts
-from textyard.plans import arrivals, corpus, current, documents, estimates, files, folders, history, incremental, records, runs
+from textyard.plans import (
+    arrivals,
+    corpus,
+    current,
+    documents,
+    estimates,
+    files,
+    folders,
+    history,
+    incremental,
+    phrases,
+    records,
+    runs,
+    storage,
+    vocabulary,
+)
 from textyard.sources.files import write_kv
 from textyard.streaming import queries as streams
 
@@ -156,6 +171,11 @@ for _name, _plan in {
     "file_version_changes": history.file_version_changes,
     "corpus_size_history": history.corpus_size_history,
     "word_length_trend": history.word_length_trend,
+    "folder_disk_usage": storage.folder_disk_usage,
+    "misspelled_words": vocabulary.misspelled_words,
+    "phrase_positions": phrases.phrase_positions,
+    "word_bursts": vocabulary.word_bursts,
+    "word_pair_association": vocabulary.word_pair_association,
     "words_per_run_diff": runs.words_per_run_diff,
     "streaming_late_line_alerts": streams.streaming_late_line_alerts,
     "top_words_per_file": files.top_words_per_file,
