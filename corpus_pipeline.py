@@ -22,6 +22,16 @@ from textyard.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, one_per_group
 from textyard.sources.tables import checkpoint_root, read_table
 
 
+#: Texts that go to Python at once; long ones may come together, and the workers of an executor share its memory.
+BATCH_TEXTS = 1_000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_TEXTS`` rows; the setting acts when a stage is written."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, str(min(BATCH_TEXTS, int(spark.conf.get(name)))))
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Id and text, and all other columns as one, so that none can clash with those that an operator adds."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
@@ -39,6 +49,7 @@ def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     NULL, empty and letterless texts go, and so does every text if no document has a ``lang`` to learn from.
     """
+    _bound_batches(spark)
     told = identify(_packed(docs), learn(docs)).where(F.col("lang_pred") != UNDETERMINED)
     return _unpacked(told, docs, lang=F.col("lang_pred"))
 
@@ -48,6 +59,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     ``n_chars`` follows the text. NULL and empty texts stay as they are.
     """
+    _bound_batches(spark)
     left = drop_shared_lines(_packed(docs)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
     return _unpacked(left, docs, n_chars=n_chars)
@@ -55,11 +67,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; texts without words are one group."""
+    _bound_batches(spark)
     return one_per_group(docs, SHINGLE_WORDS, MAX_DISTANCE)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark of five words or more; NULL and empty texts hold none."""
+    _bound_batches(spark)
     return without_passages(docs, find_passages(docs, read_table(spark, data_dir, "benchmark")))
 
 
