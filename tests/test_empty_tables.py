@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from tests.conftest import data_root
-from textyard.plans import corpus, estimates, records
+from textyard.plans import corpus, estimates, records, vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,9 @@ def empty_dir(spark):
         (corpus.top_words_whitespace, []),
         (estimates.approx_line_length_quantiles, []),
         (records.approx_salary_quantiles, []),
+        (vocabulary.misspelled_words, []),
+        (vocabulary.word_bursts, []),
+        (vocabulary.word_pair_association, []),
     ],
     ids=lambda v: getattr(v, "__name__", ""),
 )

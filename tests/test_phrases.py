@@ -39,3 +39,10 @@ def test_a_word_is_looked_up_in_its_bucket_only(spark, scratch_dir, capsys):
     look_up(spark, table, "two").explain("formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(word,two)" in plan
+
+
+def test_an_index_without_words_can_be_searched(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "index")
+    lines = spark.createDataFrame([(1, 0, " - ", 0)], "file_id long, byte_offset long, line string, chunk long")
+    store_index(word_positions(lines), table)
+    assert find_phrase(spark, table, "one two").count() == 0

@@ -21,6 +21,7 @@ from textyard.sources.lines import LINE_KEY, join_files
 from textyard.sources.tables import read_table, state_location
 
 BUCKETS = 256
+_INDEX = "word string, file_id long, byte_offset long, positions array<long>, bucket int"
 
 
 def _bucket(word: Column) -> Column:
@@ -60,7 +61,7 @@ def store_index(positions: DataFrame, table: str) -> None:
 def look_up(spark: SparkSession, table: str, word: str) -> DataFrame:
     """The index rows of one word, given as it is stored (lower-cased, without punctuation)."""
     bucket = spark.range(1).select(_bucket(F.lit(word))).first()[0]
-    return spark.read.parquet(table).where((F.col("bucket") == bucket) & (F.col("word") == word)).drop("bucket")
+    return spark.read.schema(_INDEX).parquet(table).where((F.col("bucket") == bucket) & (F.col("word") == word)).drop("bucket")
 
 
 def find_phrase(spark: SparkSession, table: str, phrase: str) -> DataFrame:
@@ -85,7 +86,7 @@ def phrase_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "text_lines", [*LINE_KEY, "line"]).where("line IS NOT NULL")
     table = os.path.join(state_location(spark, "phrase_positions", data_dir), uuid.uuid4().hex)
     store_index(word_positions(join_files(lines, current).distinct()), table)
-    return spark.read.parquet(table).select("word", *LINE_KEY, "positions")
+    return spark.read.schema(_INDEX).parquet(table).select("word", *LINE_KEY, "positions")
 
 
 PHRASE_POSITIONS_SQL = f"""WITH current AS (
