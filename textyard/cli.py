@@ -39,6 +39,7 @@ from textyard.plans import (
     folders,
     history,
     incremental,
+    moves,
     phrases,
     records,
     runs,
@@ -169,6 +170,7 @@ for _name, _plan in {
     "word_count_run_audit": runs.word_count_run_audit,
     "word_relevance_by_file": arrivals.word_relevance_by_file,
     "file_version_changes": history.file_version_changes,
+    "moved_line_blocks": moves.moved_line_blocks,
     "corpus_size_history": history.corpus_size_history,
     "word_length_trend": history.word_length_trend,
     "folder_disk_usage": storage.folder_disk_usage,

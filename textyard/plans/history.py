@@ -18,11 +18,13 @@ from textyard.sources.lines import LINE_KEY, distinct_lines, join_files
 from textyard.sources.tables import read_or_empty, read_table, state_location
 
 
-def _by_upload() -> WindowSpec:
+def by_upload() -> WindowSpec:
+    """The versions of each path in the order of their upload."""
     return Window.partitionBy("path").orderBy("uploaded_at", "file_id")
 
 
-def _text_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, file_id, uploaded_at)`` of all versions of text files."""
     files = read_table(spark, data_dir, "input_files", ["path", "file_id", "kind", "uploaded_at"])
     return files.where("kind = 'text' AND uploaded_at IS NOT NULL").drop("kind").distinct()
 
@@ -34,11 +36,11 @@ def file_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     is counted once per version and then set against both neighbours, so the
     text is compared in one aggregation instead of a join of versions.
     """
-    versions = _text_versions(spark, data_dir).select(
+    versions = text_versions(spark, data_dir).select(
         "path",
         "file_id",
-        F.lag("file_id").over(_by_upload()).alias("previous_file_id"),
-        F.lead("file_id").over(_by_upload()).alias("next_file_id"),
+        F.lag("file_id").over(by_upload()).alias("previous_file_id"),
+        F.lead("file_id").over(by_upload()).alias("next_file_id"),
     )
     compared = versions.where("previous_file_id IS NOT NULL OR next_file_id IS NOT NULL")
     lines = read_table(spark, data_dir, "text_lines", [*LINE_KEY, "line"]).where("line IS NOT NULL")
@@ -74,8 +76,8 @@ def corpus_size_history(spark: SparkSession, data_dir: str) -> DataFrame:
     and the totals are running sums over days.
     """
     day = utc_date("uploaded_at")
-    versions = _text_versions(spark, data_dir).select(
-        "file_id", day.alias("start"), F.lead(day).over(_by_upload()).alias("end")
+    versions = text_versions(spark, data_dir).select(
+        "file_id", day.alias("start"), F.lead(day).over(by_upload()).alias("end")
     )
     lines = read_table(spark, data_dir, "text_lines", [*LINE_KEY, "line", "loaded_at"]).where("loaded_at IS NOT NULL")
     words = F.coalesce(token_count("line", "whitespace"), F.lit(0))
