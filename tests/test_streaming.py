@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -215,3 +216,34 @@ def test_windowed_query_goes_on_after_a_stop_between_landing_and_reading(spark,
     for _ in range(2):
         got = queries.windowed_line_count_watermark(spark, scratch_dir)
         assert rows(got.select("window_start", "n_lines")) == [(T0, 1), (T0 + 30 * day, 2)]
+
+
+def test_stalled_loads_are_told_once_as_lines_arrive(spark, scratch_dir):
+    draw = random.Random(3)
+    minute = dt.timedelta(minutes=1)
+    files, lines = [], []
+    for file_id in range(60):
+        uploaded = T0 + draw.randrange(600) * minute
+        offset, loaded = 0, uploaded
+        for _ in range(draw.randrange(12)):
+            text = None if draw.random() < 0.3 else "é" * draw.randrange(9)
+            loaded += draw.choice([0, 1, 20, 59, 60, 61, 200]) * minute
+            late = draw.choice([0, 0, 0, 300]) * minute
+            if draw.random() < 0.9:
+                lines.append((file_id, offset, text, loaded + late))
+            offset += draw.randrange(1, 9) if text is None else len(text.encode()) + 1
+        size = draw.choice([offset, offset, offset + 5, None])
+        files.append((file_id, f"/f{file_id % 50}", "text" if file_id % 2 else "records", size, uploaded))
+    lines += draw.sample(lines, 20)  # delivered twice
+    lines.sort(key=lambda line: line[3])
+    schema = "file_id long, path string, kind string, size_bytes long, uploaded_at timestamp"
+    spark.createDataFrame(files, schema).write.parquet(os.path.join(scratch_dir, "input_files.parquet"))
+    told = []
+    for part in (lines[:100], lines[100:110], lines[110:250], lines[250:], []):
+        for name, odd in (("text_lines", 1), ("salary_lines", 0)):
+            arrived = spark.createDataFrame([line for line in part if line[0] % 2 == odd], LINE_SCHEMA)
+            arrived.write.mode("append").parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+        alerts = queries.stalled_load_alerts(spark, scratch_dir)
+        assert_same_as_sql(alerts, queries.STALLED_LOAD_ALERTS_SQL, scratch_dir)
+        told.append(alerts.count())
+    assert 0 < told[0] < told[2] <= told[3] == told[4]

@@ -180,6 +180,7 @@ for _name, _plan in {
     "word_pair_association": vocabulary.word_pair_association,
     "words_per_run_diff": runs.words_per_run_diff,
     "streaming_late_line_alerts": streams.streaming_late_line_alerts,
+    "stalled_load_alerts": streams.stalled_load_alerts,
     "top_words_per_file": files.top_words_per_file,
     "file_text_profile": files.file_text_profile,
     "longest_line_per_file": files.longest_line_per_file,

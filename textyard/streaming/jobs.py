@@ -18,12 +18,14 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from textyard.functions.records import count_line_fields, salary_fields
 from textyard.operators import counts
-from textyard.streaming.io import batch_writer, run_available
+from textyard.operators.loads import stalled_loads
+from textyard.streaming.io import BATCH_COL, batch_writer, run_available
 from textyard.sources.lines import LINE_KEY
+from textyard.sources.tables import read_or_empty
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
 LINE_COUNT_SCHEMA = StructType(
@@ -174,6 +176,55 @@ def late_line_alert_stream(
     return run_available(alerts, checkpoint, batch_writer({out: lambda b: b}), output_mode="append")
 
 
+STALLED_LOAD_SCHEMA = StructType(
+    [StructField("file_id", LongType()), StructField("path", StringType()), StructField("alert_at", TimestampType()),
+     StructField("n_lines", LongType()), StructField("missing_bytes", LongType())]
+)
+LOADED_LINE_SCHEMA = StructType(
+    [StructField("file_id", LongType()), StructField("byte_offset", LongType()), StructField("n_bytes", LongType()),
+     StructField("loaded_at", TimestampType())]
+)
+_CLOCK = "micros long"
+
+
+def stalled_load_stream(lines: DataFrame, landed: DataFrame, files: DataFrame, root: str, checkpoint: str):
+    """Append one alert for every file whose load stops before all its bytes have arrived.
+
+    ``landed`` reads what the stream ``lines`` has been given so far, copies of
+    lines included; its newest delivery is the time up to which stalls are told.
+    Under ``root``, every micro-batch writes its new lines, its alerts and that
+    time. It only reads what earlier batches wrote, so a batch that runs again
+    writes the same.
+    """
+    spark = landed.sparkSession
+    kept, alerts, clocks = paths(root, "lines", "alerts", "clocks")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def earlier(path: str, schema: StructType | str) -> DataFrame:
+            return read_or_empty(spark, path, schema).where(F.col(BATCH_COL) < batch_id)
+
+        def put(rows: DataFrame, path: str) -> None:
+            rows.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
+
+        put(batch, kept)
+        so_far = read_or_empty(spark, kept, _with_batch(LOADED_LINE_SCHEMA)).where(F.col(BATCH_COL) <= batch_id)
+        before = earlier(clocks, f"{_CLOCK}, {BATCH_COL} int").agg(F.max("micros")).first()[0]
+        since = None if before is None else F.timestamp_micros(F.lit(before))
+        newer = landed if since is None else landed.where(F.col("loaded_at") > since)
+        newest = newer.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        clock = before if newest is None else newest
+        until = F.timestamp_micros(F.lit(clock))
+        told = earlier(alerts, _with_batch(STALLED_LOAD_SCHEMA)).select("file_id")
+        put(stalled_loads(so_far.drop(BATCH_COL), files, until, since).join(told, "file_id", "left_anti"), alerts)
+        put(spark.createDataFrame([(clock,)], _CLOCK).coalesce(1), clocks)
+
+    return run_available(first_deliveries(lines), checkpoint, write, output_mode="append")
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(BATCH_COL, IntegerType())])
+
+
 def paths(root: str, *names: str) -> list[str]:
     """Output folders of one job under ``root``."""
     return [os.path.join(root, n) for n in names]

@@ -23,6 +23,8 @@ from textyard.streaming import jobs
 from textyard.streaming.io import appended_rows, arrivals, fold_batches, landing_stream, latest_rows, table_stream
 
 DAYS_PER_ARRIVAL = 28
+# Stalls are told by delivery times, however many days a micro-batch holds.
+DAYS_PER_LOAD = 365
 
 
 def _root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -92,6 +94,26 @@ def streaming_late_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended_rows(spark, out, jobs.LATE_LINE_SCHEMA)
 
 
+def stalled_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for every uploaded file whose load stops for an hour before all its bytes have arrived.
+
+    Lines of text and of records files are handed to the stream by delivery time.
+    """
+    root = _root(spark, "stalled_load_alerts", data_dir)
+    landing, alerts, ck = jobs.paths(root, "landing", "alerts", "checkpoint")
+    n_bytes = F.octet_length("line").cast("long").alias("n_bytes")
+    text, records = (
+        read_table(spark, data_dir, name).select(*LINE_KEY, n_bytes, "loaded_at") for name in ("text_lines", "salary_lines")
+    )
+    files = read_table(spark, data_dir, "input_files", ["file_id", "path", "size_bytes", "uploaded_at"]).distinct()
+    for _ in arrivals(text.unionByName(records), "loaded_at", landing, DAYS_PER_LOAD):
+        folders = os.path.join(landing, "*")
+        stream = landing_stream(spark, folders, jobs.LOADED_LINE_SCHEMA)
+        landed = spark.read.schema(jobs.LOADED_LINE_SCHEMA).parquet(folders)
+        jobs.stalled_load_stream(stream, landed, files, root, ck)
+    return appended_rows(spark, alerts, jobs.STALLED_LOAD_SCHEMA)
+
+
 # The final state of each stream equals a batch computation over the whole table.
 STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL
 
@@ -110,3 +132,27 @@ SELECT f.file_id, f.byte_offset, i.path, f.loaded_at,
        CAST(floor((epoch_us(f.loaded_at) - epoch_us(i.uploaded_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM first f JOIN input_files i ON f.file_id = i.file_id
 WHERE epoch_us(f.loaded_at) - epoch_us(i.uploaded_at) > 86400000000"""
+
+STALLED_LOAD_ALERTS_SQL = """WITH delivered AS (
+  SELECT file_id, byte_offset, line, loaded_at FROM text_lines
+  UNION ALL SELECT file_id, byte_offset, line, loaded_at FROM salary_lines
+), l AS (
+  SELECT file_id, byte_offset, any_value(strlen(line)) AS n_bytes, min(loaded_at) AS loaded_at FROM delivered GROUP BY 1, 2
+), f AS (SELECT DISTINCT file_id, path, size_bytes, uploaded_at FROM input_files WHERE size_bytes IS NOT NULL),
+m AS (
+  SELECT file_id, uploaded_at AS moment FROM f
+  UNION SELECT l.file_id, loaded_at FROM l JOIN f ON l.file_id = f.file_id WHERE loaded_at > uploaded_at
+), p AS (
+  SELECT * FROM m WHERE moment + INTERVAL 1 HOUR <= (SELECT max(loaded_at) FROM delivered) AND NOT EXISTS (
+    SELECT 1 FROM l WHERE l.file_id = m.file_id AND loaded_at > moment AND loaded_at <= moment + INTERVAL 1 HOUR)
+), c AS (
+  SELECT p.file_id, moment, byte_offset, n_bytes,
+         lead(byte_offset) OVER (PARTITION BY p.file_id, moment ORDER BY byte_offset) AS following
+  FROM p LEFT JOIN l ON l.file_id = p.file_id AND loaded_at <= moment
+), s AS (
+  SELECT c.file_id, path, moment, count(byte_offset) AS n_lines, size_bytes - coalesce(
+    sum(coalesce(n_bytes + 1, coalesce(following, size_bytes) - byte_offset)), 0) AS missing_bytes
+  FROM c JOIN f ON c.file_id = f.file_id GROUP BY c.file_id, path, moment, size_bytes
+)
+SELECT file_id, path, moment + INTERVAL 1 HOUR AS alert_at, n_lines, missing_bytes::BIGINT AS missing_bytes
+FROM s WHERE missing_bytes > 0 QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY moment) = 1"""
