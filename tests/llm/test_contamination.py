@@ -110,3 +110,18 @@ def test_passages_with_replaced_words_are_found_and_clean_documents_stay(spark,
     assert city.count() == 1 and without_passages(make_docs([(1, "We went to Paris last year")]), city).count() == 1
     assert find_passages(docs, benchmark.limit(0)).count() == 0
     assert find_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_items_that_begin_alike_are_only_aligned_where_more_is_equal():
+    rng = random.Random(2)
+    frame = _words(rng, 9)
+    items = [frame + _words(rng, rng.randint(6, 30)) for _ in range(10_000)]
+    index = SeedIndex.build(list(range(len(items))), [word_hashes(" ".join(item)) for item in items])
+    text = ["before"]
+    for i in (17, 4_000, 9_999):
+        text += [*items[i], "between", *frame, "other", "words"]
+    words = word_hashes(" ".join(text))
+    found = list(index.passages(words, 13, 0.8))
+    assert [(i, n_equal) for i, _, _, n_equal in found] == [(i, len(items[i])) for i in (17, 4_000, 9_999)]
+    assert all(text[first : last + 1] == items[i] for i, first, last, _ in found)
+    assert len(index.alignments(words, 13, 0.8)) == 3

@@ -27,6 +27,9 @@ BLOCK_WORDS = 1 << 20
 #: Items of fewer words have masks of their own, see :func:`masks_of`.
 _SHORT = 12
 _FILTER_BITS = 22
+#: Seed hits, or words of items, that are compared at once.
+_AT_ONCE = 1 << 20
+_SHIFT_BITS = 40
 _FOUND = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "text_key", "item_id", "first_word", "last_word", "n_equal")]
 )
@@ -104,12 +107,30 @@ def enclosing_stretch(equal: np.ndarray, similarity: float, least: int) -> tuple
     return start, end
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
+def _portions(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Slices of ``sizes`` that sum up to ``most`` or hold a single size."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield slice(start, stop)
+        start = stop
+
+
 @dataclass(frozen=True)
 class SeedIndex:
     """Seeds of one bounded block of benchmark items, sorted by hash."""
 
     item_ids: list[int]
     items: list[np.ndarray]
+    words: np.ndarray
+    starts: np.ndarray
     hashes: np.ndarray
     item: np.ndarray
     position: np.ndarray
@@ -131,6 +152,8 @@ class SeedIndex:
         return cls(
             item_ids,
             items,
+            np.concatenate(items),
+            np.cumsum([0, *map(len, items)]),
             hashes[order],
             np.concatenate([np.full(len(h), i, np.int32) for h, i in found])[order],
             np.concatenate([np.arange(len(h), dtype=np.int32) for h, _ in found])[order],
@@ -138,21 +161,45 @@ class SeedIndex:
             sorted({mask for some in masks for mask in some}),
         )
 
-    def alignments(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """``(item, shift)`` of every seed that ``words`` share with an item."""
+    def alignments(self, words: np.ndarray, min_words: int, similarity: float) -> set[tuple[int, int]]:
+        """``(item, shift)`` of the seeds that ``words`` share with an item, if enough words are equal there.
+
+        Many items may begin with the same phrase. So all that share a seed are
+        compared together, and only those with enough equal words are returned.
+        """
         found: set[tuple[int, int]] = set()
         for mask in self.masks:
             own = seeds(words, mask)
             at = np.flatnonzero(self.present[own >> np.uint64(64 - _FILTER_BITS)])
             lo, hi = (np.searchsorted(self.hashes, own[at], side=side) for side in ("left", "right"))
-            for p, a, b in zip(at[hi > lo].tolist(), lo[hi > lo].tolist(), hi[hi > lo].tolist()):
-                found.update(zip(self.item[a:b].tolist(), (p - self.position[a:b]).tolist()))
+            hits = hi > lo
+            at, lo, sizes = at[hits], lo[hits], (hi - lo)[hits]
+            for some in _portions(sizes, _AT_ONCE):
+                entries = _ranges(lo[some], sizes[some])
+                shifts = np.repeat(at[some], sizes[some]) - self.position[entries]
+                pairs = np.unique((self.item[entries].astype(np.int64) << _SHIFT_BITS) + shifts + (1 << _SHIFT_BITS - 1))
+                found.update(self._close(words, pairs, min_words, similarity))
         return found
 
+    def _close(self, words: np.ndarray, pairs: np.ndarray, min_words: int, similarity: float) -> Iterator[tuple[int, int]]:
+        item = pairs >> _SHIFT_BITS
+        shift = (pairs & (1 << _SHIFT_BITS) - 1) - (1 << _SHIFT_BITS - 1)
+        length = self.starts[item + 1] - self.starts[item]
+        lo = np.maximum(0, -shift)
+        sizes = np.minimum(length, len(words) - shift) - lo
+        needed = similarity * np.minimum(min_words, length) - 1e-6
+        for some in _portions(sizes, _AT_ONCE):
+            equal = self.words[_ranges((self.starts[item] + lo)[some], sizes[some])] == words[
+                _ranges((lo + shift)[some], sizes[some])
+            ]
+            n_equal = np.add.reduceat(equal, np.cumsum(sizes[some]) - sizes[some], dtype=np.int64)
+            close = n_equal >= needed[some]
+            yield from zip(item[some][close].tolist(), shift[some][close].tolist())
+
     def passages(self, words: np.ndarray, min_words: int, similarity: float) -> Iterator[tuple[int, int, int, int]]:
         """``(item_id, first_word, last_word, n_equal)``: each item's longest verified passage in ``words``."""
         best: dict[int, tuple[int, int, int]] = {}
-        for i, shift in self.alignments(words):
+        for i, shift in self.alignments(words, min_words, similarity):
             item = self.items[i]
             lo, hi = max(0, -shift), min(len(item), len(words) - shift)
             equal = item[lo:hi] == words[lo + shift : hi + shift]
