@@ -87,7 +87,8 @@ def stalled_loads(lines: DataFrame, files: DataFrame, until: Column, since: Colu
     # Bytes covered only ever grow, unless a line arrives late behind one that could not be decoded.
     order = F.row_number().over(Window.partitionBy("file_id").orderBy("moment"))
     pauses = ended.withColumn("order", order).where("order = 1 OR has_null").select("file_id", "moment")
-    pauses = pauses.join(files.select("file_id", "path", "size_bytes"), "file_id")
+    # A few rows per file, which are needed twice.
+    pauses = pauses.join(files.select("file_id", "path", "size_bytes"), "file_id").checkpoint()
     covered = _covered(lines, pauses.drop("path"))
     none = F.lit(0).cast("long")
     stalls = pauses.join(covered, ["file_id", "moment"], "left").select(
