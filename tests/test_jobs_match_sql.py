@@ -10,10 +10,10 @@ import duckdb
 import pytest
 
 from tests.conftest import data_root
-from textyard.plans import arrivals, corpus, documents, files, history, incremental, moves, phrases, records, runs, storage, vocabulary
+from textyard.plans import arrivals, corpus, documents, files, history, incremental, moves, phrases, records, related, runs, storage, vocabulary
 from textyard.streaming import queries as streams
 
-MODULES = [corpus, records, runs, arrivals, files, documents, history, incremental, storage, vocabulary, phrases, moves, streams]
+MODULES = [corpus, records, runs, arrivals, files, documents, history, incremental, storage, vocabulary, phrases, moves, related, streams]
 TABLES = ["text_lines", "salary_lines", "count_lines", "job_runs", "input_files", "documents"]
 
 

@@ -42,6 +42,7 @@ from textyard.plans import (
     moves,
     phrases,
     records,
+    related,
     runs,
     storage,
     vocabulary,
@@ -178,6 +179,7 @@ for _name, _plan in {
     "phrase_positions": phrases.phrase_positions,
     "word_bursts": vocabulary.word_bursts,
     "word_pair_association": vocabulary.word_pair_association,
+    "related_files": related.related_files,
     "words_per_run_diff": runs.words_per_run_diff,
     "streaming_late_line_alerts": streams.streaming_late_line_alerts,
     "stalled_load_alerts": streams.stalled_load_alerts,
