@@ -39,3 +39,11 @@ def test_equals_all_pairs(spark, block_words, block_files):
 
 def test_no_files(spark):
     assert rows(most_similar(spark.createDataFrame([], "file_id long, word string, weight double"))) == []
+
+
+def test_blocks_are_not_sent_around_for_every_comparison(spark, capsys):
+    weights = spark.range(60).selectExpr("id AS file_id", "concat('w', id % 7) AS word", "1.0 AS weight")
+    most_similar(weights, 3, block_files=5).explain()
+    plan = capsys.readouterr().out
+    # The links found are all that is shuffled; the files are read where they are stored.
+    assert plan.count("Exchange") == 1 and "CartesianProduct" in plan and "explode" not in plan
