@@ -46,3 +46,11 @@ def test_an_index_without_words_can_be_searched(spark, scratch_dir):
     lines = spark.createDataFrame([(1, 0, " - ", 0)], "file_id long, byte_offset long, line string, chunk long")
     store_index(word_positions(lines), table)
     assert find_phrase(spark, table, "one two").count() == 0
+
+
+def test_no_word_is_sent_anywhere_before_it_is_stored(spark, capsys):
+    lines = spark.createDataFrame([(1, 0, "b a b", 0), (1, 6, " ", 0), (1, 8, "a", 0)], "file_id long, byte_offset long, line string, chunk long")
+    found = word_positions(lines)
+    assert rows(found) == [("a", 1, 0, [2]), ("a", 1, 8, [4]), ("b", 1, 0, [1, 3])]
+    found.explain()
+    assert "hashpartitioning(word" not in capsys.readouterr().out

@@ -28,24 +28,47 @@ def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
+def _first_places(words: str) -> Column:
+    """Where another word begins in sorted ``words(word, position)``, from 0."""
+    begins = F.transform(words, lambda x, i: F.when((i == 0) | (x.word != F.get(words, i - 1).word), i))
+    return F.filter(begins, lambda i: i.isNotNull())
+
+
+def _gathered(words: str, firsts: str) -> Column:
+    """``(word, positions)`` of each distinct word of sorted ``words``, which begin at ``firsts``."""
+
+    def one(first: Column, i: Column) -> Column:
+        end = F.coalesce(F.get(firsts, i + 1), F.size(words))
+        return F.struct(F.get(words, first).word.alias("word"), F.slice(words, first + 1, end - first).position.alias("positions"))
+
+    return F.transform(firsts, one)
+
+
 def word_positions(lines: DataFrame) -> DataFrame:
     """``(word, file_id, byte_offset, positions)`` from ``lines(file_id, byte_offset, line, chunk)``, each line once.
 
     Words are numbered from 1 through the whole file, so neighbours have
     neighbouring numbers across line ends too. The numbers are summed up per
     chunk of a file first, so a file with very many lines is spread over tasks.
+    The places of a word are gathered within its line, so no word is sent
+    anywhere before the index is stored.
     """
-    counted = lines.select(*LINE_KEY, "chunk", plain_words().alias("words")).where(F.size("words") > 0)
+    counted = lines.select(*LINE_KEY, "chunk", plain_words().alias("words"))
     sizes = counted.groupBy("file_id", "chunk").agg(F.sum(F.size("words")).alias("n_words"))
     before = Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file_id", "chunk", F.coalesce(F.sum("n_words").over(before), F.lit(0)).alias("chunk_start"))
     above = Window.partitionBy("file_id", "chunk").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
     placed = counted.withColumn("above", F.coalesce(F.sum(F.size("words")).over(above), F.lit(0)))
+    start = F.col("chunk_start") + F.col("above") + 1
+    numbered = F.transform("words", lambda word, i: F.struct(word.alias("word"), (start + i).alias("position")))
+    # inline() without _outer would evaluate all of this once more, to leave out lines without words.
     return (
         placed.join(starts, ["file_id", "chunk"])
-        .select(*LINE_KEY, (F.col("chunk_start") + F.col("above") + 1).alias("start"), F.posexplode("words").alias("at", "word"))
-        .groupBy("word", *LINE_KEY)
-        .agg(F.array_sort(F.collect_list(F.col("start") + F.col("at"))).alias("positions"))
+        .select(*LINE_KEY, F.array_sort(numbered).alias("sorted"))
+        .select("*", _first_places("sorted").alias("firsts"))
+        .select(*LINE_KEY, F.inline_outer(_gathered("sorted", "firsts")))
+        .where("word IS NOT NULL")
+        .select("word", *LINE_KEY, "positions")
     )
 
 
@@ -55,7 +78,7 @@ def store_index(positions: DataFrame, table: str) -> None:
     # Words of one bucket may be many, so the files of a bucket are cut by word and file.
     bucketed.repartitionByRange("bucket", "word", "file_id").sortWithinPartitions("bucket", "word", "file_id", "byte_offset").write.partitionBy(
         "bucket"
-    ).parquet(table)
+    ).parquet(table, compression="zstd")
 
 
 def look_up(spark: SparkSession, table: str, word: str) -> DataFrame:
