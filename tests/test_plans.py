@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from textyard.plans import arrivals, corpus, documents, files, records, runs
+from textyard.plans import arrivals, corpus, documents, files, records, runs, vocabulary
 from textyard.sources.lines import join_files
 
 
@@ -121,3 +121,8 @@ def test_lines_of_one_file_are_joined_in_many_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r["count"] for r in per_task) == 4900
     assert len(per_task) == 8 and max(r["count"] for r in per_task) < 1500
+
+
+def test_word_pairs_are_counted_once(spark, sf):
+    text = plan(vocabulary.word_pair_association(spark, sf))
+    assert "regexp_extract_all" not in text and "Scan parquet" not in text

@@ -43,15 +43,18 @@ def word_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring words that stand together far more often than chance: names, terms and set phrases.
 
     Pairs are counted inside the tasks before anything is shuffled, so pairs of
-    frequent words cost a row per task.
+    frequent words cost a row per task. The counts are stored once, and the
+    totals of each word are summed up from them.
     """
     lines = distinct_lines(read_table(spark, data_dir, "text_lines", _LINE))
-    words = lines.select(plain_words().alias("words")).where(F.size("words") > 1)
-    rest = F.size("words") - 1
+    words = lines.select(plain_words().alias("words"))
+    rest = F.greatest(F.size("words") - 1, F.lit(0))
     neighbours = F.arrays_zip(
         F.slice("words", F.lit(1), rest).alias("first_word"), F.slice("words", F.lit(2), rest).alias("second_word")
     )
-    pairs = words.select(F.inline(neighbours)).groupBy("first_word", "second_word").agg(F.count("*").alias("n"))
+    # A filter on the number of words, or inline() without _outer, would split every line into words once more.
+    pairs = words.select(F.inline_outer(neighbours)).where("second_word IS NOT NULL")
+    pairs = pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("n")).checkpoint()
     starts = pairs.groupBy("first_word").agg(F.sum("n").alias("n_first"))
     ends = pairs.groupBy("second_word").agg(F.sum("n").alias("n_second"))
     known = pairs.where("n > 1").join(starts, "first_word").join(ends, "second_word")
