@@ -94,6 +94,18 @@ def test_relevance_ignores_punctuation_and_counts_files_with_words(spark, data):
     ]
 
 
+def test_relevance_of_odd_lines(spark, scratch_dir):
+    # Made up: one file under two paths, two texts and no text under one key, and files without a word.
+    files = [(1, "/a", "text", 9, _t()), (1, "/b", "text", 9, _t()), (2, "/c", "text", 9, _t()), (3, "/d", "text", 9, _t())]
+    lines = [(1, 0, "x y", _t()), (1, 0, "x z", _t()), (1, 0, None, _t()), (2, 0, "?! ", _t()), (3, 0, "x", _t()), (9, 0, "x", _t())]
+    for name, values in (("input_files", files), ("text_lines", lines)):
+        spark.createDataFrame(values, TABLES[name][0]).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    rare = pytest.approx(math.log(2) / 4)
+    assert rows(arrivals.word_relevance_by_file(spark, scratch_dir)) == [
+        (1, "x", 2, 2, 0.0), (1, "y", 1, 1, rare), (1, "z", 1, 1, rare), (3, "x", 1, 2, 0.0)
+    ]
+
+
 def test_broken_versions_are_held_back(spark, data, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     command = ["run", "publish_verified_word_counts", "--data", data, "--out", out]

@@ -126,3 +126,15 @@ def test_lines_of_one_file_are_joined_in_many_tasks(spark):
 def test_word_pairs_are_counted_once(spark, sf):
     text = plan(vocabulary.word_pair_association(spark, sf))
     assert "regexp_extract_all" not in text and "Scan parquet" not in text
+
+
+def test_word_relevance_splits_lines_into_words_once(spark, many_parts, sf):
+    files = spark.read.parquet(os.path.join(sf, "input_files.parquet"))
+    files.write.mode("ignore").parquet(os.path.join(many_parts, "input_files.parquet"))
+    # Without adaptive execution, the plan tells beforehand which shuffles are used again.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(arrivals.word_relevance_by_file(spark, many_parts))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("Arguments: explode(") == 1

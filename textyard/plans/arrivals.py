@@ -95,15 +95,17 @@ def word_relevance_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     current = versions.current_text_files(read_table(spark, data_dir, "input_files")).select("file_id")
     tl = read_table(spark, data_dir, "text_lines", ["file_id", "byte_offset", "line"])
-    lines = join_files(tl.where(F.col("line").isNotNull()), current).distinct()
-    per_file = counts.word_count(lines, "no_punct", by=["file_id"])
-    sizes = per_file.groupBy("file_id").agg(F.sum("n").alias("size"))
-    spread = per_file.groupBy("word").agg(F.count("*").alias("n_files"))
-    files = sizes.agg(F.count("*")).scalar()
-    score = F.col("n") / F.col("size") * F.ln(files / F.col("n_files"))
-    return per_file.join(sizes, "file_id").join(spread, "word").select(
-        "file_id", "word", "n", "n_files", score.alias("score")
-    )
+    # The digest keeps lines apart that share a key and a number of words.
+    n_words = distinct_lines(tl, token_count("line", "no_punct").alias("n_words"), F.xxhash64("line").alias("digest"))
+    sizes = n_words.groupBy("file_id").agg(F.sum("n_words").alias("size")).where("size > 0")
+    files = current.distinct().join(sizes, "file_id")
+    # Each line brings the size of its file along, so that the counts of all words need not be joined with the files.
+    lines = join_files(tl.where(F.col("line").isNotNull()), files).distinct()
+    per_file = counts.word_count(lines, "no_punct", by=["file_id", "size"])
+    # With count(*), this would not need n, and Spark would count the words of all lines once more without it.
+    spread = per_file.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("n_files"))
+    score = F.col("n") / F.col("size") * F.ln(files.agg(F.count("*")).scalar() / F.col("n_files"))
+    return per_file.join(spread, "word").select("file_id", "word", "n", "n_files", score.alias("score"))
 
 
 def hourly_line_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
