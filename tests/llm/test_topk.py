@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from textyard.llm.topk import nearest
+from textyard.llm.topk import FEW, _best, nearest
 
 SCHEMA = "vec_id long, vector array<double>, rank string"
 
@@ -50,3 +51,13 @@ def test_ids_stored_more_than_once_are_asked_and_listed_once(spark):
     for shard_rows in (16_384, 10):
         got = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 7 == 0, 5, shard_rows).collect()
         assert sorted(map(tuple, got)) == wanted
+
+
+def test_best_columns_of_rows_with_many_equal_scores():
+    rng = np.random.default_rng(5)
+    scores = np.where(rng.random((40, 60)) < 0.5, 0, rng.integers(-3, 4, (40, 60)))
+    for kind in (np.int64, np.float64):
+        for k in (1, 5, FEW, FEW + 1, 59, 60, 70):
+            found = sorted(zip(*(x.tolist() for x in _best(scores.astype(kind), k))))
+            ranked = [sorted(range(60), key=lambda c: (-row[c], c))[:k] for row in scores]
+            assert found == [(r, c) for r, columns in enumerate(ranked) for c in sorted(columns)]

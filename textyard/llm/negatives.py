@@ -69,9 +69,8 @@ def _leading_negatives(top: int, window: tuple[int, int]) -> Callable:
                 # Python's integers, as a percentage of a 64-bit score may need more bits on the way.
                 [(-(-window[0] * p[i] // 100), window[1] * p[i] // 100) if i < len(p) else (1, 0) for p in positives]
             ).T[:, :, None]
-            masked = np.where((others >= low) & (others <= high), others, _NONE)
-            row, column = _best(masked, top)
-            there = masked[row, column] > _NONE
+            row, column = _best(np.where(others <= high, others, _NONE), top)
+            there = (others[row, column] >= low[row, 0]) & (others[row, column] <= high[row, 0])
             yield row[there], column[there]
 
     return select

@@ -15,6 +15,8 @@ TOP = 5
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 32_768
 MERGE_WIDTH = 64
+#: So many best scores are found one after the other.
+FEW = 16
 _CHUNK = 256
 _EXACT = 2**53
 
@@ -31,6 +33,14 @@ def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     n = scores.shape[1]
     if k >= n:
         return np.divmod(np.arange(scores.size), n)
+    if k <= FEW:
+        # Reading a row for its maximum is quick, while a partition takes long over many equal scores.
+        rest, rows = scores.copy(), np.arange(len(scores))
+        columns = np.empty((len(scores), k), int)
+        for i in range(k):
+            columns[:, i] = rest.argmax(axis=1)
+            rest[rows, columns[:, i]] = -(2**63)
+        return np.repeat(rows, k), columns.ravel()
     least = np.partition(scores, n - k, axis=1)[:, n - k : n - k + 1]
     above, level = scores > least, scores == least
     room = k - above.sum(1, keepdims=True)
