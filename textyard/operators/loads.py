stalled_load_alerts: compare groups of lines with pauses instead of every line

Symptom: stalled_load_alerts spilled 215 MB to disk on 98 MB of stored lines, and its largest task held 554 MB.
Evidence: In files with a line that could not be decoded, every line was repeated for each later pause of the load and then sorted: the join made 32.3 million rows out of 1.7 million lines, and grew faster than the input.
Fix: Each line is joined with the first pause that finds it loaded, and neighbouring lines of the same pause are summed up. Only these sums are repeated for later pauses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1034 -> 486 s, shuffle 0.58 -> 0.59 GB, spill 3.10 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 69 -> 18 s, peak JVM execution memory of a task 1754 -> 651 MB; at 6 GB of input CPU 5115 -> 2048 s, shuffle 3.50 -> 3.55 GB, spill 21.95 -> 0.00 GB, read 11.63 -> 11.63 GB, longest task 290 -> 108 s, peak JVM execution memory of a task 1749 -> 1249 MB; with hot keys, at 1 GB of input CPU 906 -> 542 s, shuffle 0.58 -> 0.59 GB, spill 3.20 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 1217 -> 651 MB.

@@ -37,26 +37,49 @@ def _pauses(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _landmarks(lines: DataFrame, pauses: DataFrame) -> DataFrame:
+    """Lines loaded by some pause, summed up as far as every pause finds them loaded together.
+
+    ``order`` is the first pause that finds a line loaded. Neighbouring lines
+    that share it are all there or all missing at any pause. So only two kinds
+    keep their ``byte_offset``: the first of such lines, and an ``open`` one,
+    which could not be decoded and ends at a line that another pause finds first.
+    """
+    there = join_files(lines, pauses).where("loaded_at <= moment AND (earlier IS NULL OR loaded_at > earlier)")
+    place = Window.partitionBy("file_id", "chunk").orderBy("byte_offset")
+    to_next = F.when(F.lead("order").over(place) == F.col("order"), F.lead("byte_offset").over(place) - F.col("byte_offset"))
+    # A file that is listed with two sizes has each line twice.
+    joined = (F.lag("order").over(place) == F.col("order")) & (F.lag("size_bytes").over(place) == F.col("size_bytes"))
+    return (
+        there.withColumn("covers", F.coalesce(F.col("n_bytes") + 1, to_next))
+        .withColumn("joined", F.coalesce(joined, F.lit(False)))
+        .withColumn("open", F.col("covers").isNull())
+        .withColumn("byte_offset", F.when(F.col("open") | ~F.col("joined"), F.col("byte_offset")))
+        .groupBy("file_id", "size_bytes", "chunk", "order", "last", "byte_offset", "open")
+        .agg(F.count("*").alias("n_lines"), F.sum("covers").alias("covers"))
+    )
+
+
 def _covered(lines: DataFrame, pauses: DataFrame) -> DataFrame:
-    """``(file_id, moment, n_lines, covered)``: lines loaded by each pause, and the bytes that they cover.
+    """``(file_id, order, n_lines, covered)``: lines loaded by each pause, and the bytes that they cover.
 
     A line covers its bytes and its line feed. One that could not be decoded
     covers all up to the next line, which may lie in a later chunk of the file.
     """
-    there = join_files(lines, pauses).where("loaded_at <= moment")
-    following = F.lead("byte_offset").over(Window.partitionBy("file_id", "moment", "chunk").orderBy("byte_offset"))
-    covers = F.coalesce(F.col("n_bytes") + 1, following - F.col("byte_offset"))
-    chunks = there.withColumn("covers", covers).groupBy("file_id", "moment", "size_bytes", "chunk").agg(
-        F.count("*").alias("n_lines"),
+    there = _landmarks(lines, pauses).withColumn("order", F.explode(F.sequence("order", "last")))
+    following = F.lead("byte_offset").over(Window.partitionBy("file_id", "order", "chunk").orderBy("byte_offset", "open"))
+    covers = F.coalesce("covers", following - F.col("byte_offset"))
+    chunks = there.withColumn("covers", covers).groupBy("file_id", "order", "size_bytes", "chunk").agg(
+        F.sum("n_lines").alias("n_lines"),
         F.coalesce(F.sum("covers"), F.lit(0)).alias("covers"),
         F.min("byte_offset").alias("first"),
         F.max(F.when(F.col("covers").isNull(), F.col("byte_offset"))).alias("open"),
     )
-    next_chunk = F.lead("first").over(Window.partitionBy("file_id", "moment").orderBy("chunk"))
+    next_chunk = F.lead("first").over(Window.partitionBy("file_id", "order").orderBy("chunk"))
     rest = F.greatest(F.coalesce(next_chunk, "size_bytes") - F.col("open"), F.lit(0))
     return (
         chunks.withColumn("covers", F.col("covers") + F.when(F.col("open").isNull(), 0).otherwise(rest))
-        .groupBy("file_id", "moment")
+        .groupBy("file_id", "order")
         .agg(F.sum("n_lines").alias("n_lines"), F.sum("covers").alias("covered"))
     )
 
@@ -85,13 +108,20 @@ def stalled_loads(lines: DataFrame, files: DataFrame, until: Column, since: Colu
     if since is not None:
         ended = ended.where(alert_at > since)
     # Bytes covered only ever grow, unless a line arrives late behind one that could not be decoded.
-    order = F.row_number().over(Window.partitionBy("file_id").orderBy("moment"))
-    pauses = ended.withColumn("order", order).where("order = 1 OR has_null").select("file_id", "moment")
+    in_file = Window.partitionBy("file_id")
+    order = F.row_number().over(in_file.orderBy("moment"))
+    pauses = ended.withColumn("order", order).where("order = 1 OR has_null").select(
+        "file_id",
+        "moment",
+        "order",
+        F.lag("moment").over(in_file.orderBy("moment")).alias("earlier"),
+        F.max("order").over(in_file).alias("last"),
+    )
     # A few rows per file, which are needed twice.
     pauses = pauses.join(files.select("file_id", "path", "size_bytes"), "file_id").checkpoint()
     covered = _covered(lines, pauses.drop("path"))
     none = F.lit(0).cast("long")
-    stalls = pauses.join(covered, ["file_id", "moment"], "left").select(
+    stalls = pauses.join(covered, ["file_id", "order"], "left").select(
         "file_id",
         "path",
         alert_at.alias("alert_at"),
