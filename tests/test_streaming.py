@@ -132,6 +132,19 @@ def test_stream_result_equals_batch(spark, scratch_dir):
     assert rows(latest_rows(spark, out, ["word"])) == rows(counts.word_count(lines_df(spark, text)))
 
 
+def test_sinks_see_the_partitions_of_the_session(spark, scratch_dir):
+    landing, key, seen = os.path.join(scratch_dir, "landing"), "spark.sql.shuffle.partitions", []
+    _arrive(spark, landing, "a", [(1, 0, "a", T0)])
+
+    def sink(batch, batch_id):
+        assert batch.count() == 1
+        seen.append((batch.sparkSession.conf.get(key), spark.conf.get(key)))
+
+    lines = jobs.first_deliveries(_stream(spark, landing))
+    jobs.run_available(lines, os.path.join(scratch_dir, "checkpoint"), sink, "append", state_partitions=3)
+    assert seen and set(seen) == {("3", spark.conf.get(key))}
+
+
 def test_late_line_alerts(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     out, ck = jobs.paths(scratch_dir, "alerts", "checkpoint")

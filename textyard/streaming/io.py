stalled_load_alerts: compute alerts in as many partitions as the data needs

Symptom: The tasks of stalled_load_alerts that compare lines with pauses held more memory the more lines there were.
Evidence: While a stream ran, the whole session had the stream's fixed number of state partitions. So the alerts, which are computed beside the stream, ran in 6 tasks on five times the lines too (490 MB stored, 60 shuffle partitions set).
Fix: The session gets its own settings back once the stream has started; the stream keeps its copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1034 -> 486 s, shuffle 0.58 -> 0.59 GB, spill 3.10 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 69 -> 18 s, peak JVM execution memory of a task 1754 -> 651 MB; at 6 GB of input CPU 5115 -> 2048 s, shuffle 3.50 -> 3.55 GB, spill 21.95 -> 0.00 GB, read 11.63 -> 11.63 GB, longest task 290 -> 108 s, peak JVM execution memory of a task 1749 -> 1249 MB; with hot keys, at 1 GB of input CPU 906 -> 542 s, shuffle 0.58 -> 0.59 GB, spill 3.20 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 1217 -> 651 MB.

@@ -148,10 +148,11 @@ def run_available(
             .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination()
     finally:
+        # The query has its own copy. What a sink computes on the side keeps the session's partitions, which follow the data.
         for key, value in before.items():
             conf.set(key, value)
+    query.awaitTermination()
     return query
 
 
